@@ -56,20 +56,31 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
+# Leading word of schema_of_variant -> JSON type name. Anything else
+# (DOUBLE, DECIMAL, FLOAT, DATE, ...) is a non-integer number.
+_TYPE_OF_SCHEMA = {
+    "ABSENT": "absent",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "TINYINT": "integer",
+    "SMALLINT": "integer",
+    "INT": "integer",
+    "BIGINT": "integer",
+}
+
+
+def _literal_map(d: dict) -> Column:
+    return F.create_map(*[F.lit(x) for kv in d.items() for x in kv])
+
+
 def json_type(v: Column) -> Column:
     """JSON type name of a variant: absent, null, object, array, string,
-    integer, number or boolean."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(is_object(v), F.lit("object"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
+    integer, number or boolean. ``schema_of_variant`` is evaluated once."""
+    head = F.regexp_extract(F.coalesce(F.schema_of_variant(v), F.lit("ABSENT")), r"^[A-Z]+", 0)
+    return F.coalesce(F.element_at(_literal_map(_TYPE_OF_SCHEMA), head), F.lit("number"))
 
 
 @dataclass(frozen=True)
@@ -98,28 +109,16 @@ class RecordCheck:
 
         reason is ``missing`` for an absent key (which includes keys below a
         parent that is not an object) and ``type`` for a value of another
-        JSON type.
+        JSON type. Each rule maps the JSON type of its value through a literal
+        map to '' (passes), 'missing' or 'type', so every key is typed once
+        and the expression stays linear in the number of rules.
         """
-        result = F.lit(None).cast("struct<field:string,reason:string>")
-        # Build the CASE from the last rule backwards so the first rule wins.
-        for rule in reversed(self.rules):
-            t = json_type(vget(rec, rule.path))
-            missing = t == "absent"
-            if not rule.required:
-                missing = F.lit(False)
-                wrong = (t != "absent") & ~t.isin(*rule.allowed)
-            else:
-                wrong = ~missing & ~t.isin(*rule.allowed)
-            applies = F.lit(True) if rule.only_if is None else rule.only_if(rec)
-            result = (
-                F.when(
-                    applies & missing,
-                    F.struct(F.lit(rule.path).alias("field"), F.lit("missing").alias("reason")),
-                )
-                .when(
-                    applies & wrong,
-                    F.struct(F.lit(rule.path).alias("field"), F.lit("type").alias("reason")),
-                )
-                .otherwise(result)
-            )
-        return result
+        items = []
+        for rule in self.rules:
+            outcome = {t: "" for t in rule.allowed}
+            outcome["absent"] = "missing" if rule.required else ""
+            reason = F.coalesce(F.element_at(_literal_map(outcome), json_type(vget(rec, rule.path))), F.lit("type"))
+            if rule.only_if is not None:
+                reason = F.when(rule.only_if(rec), reason).otherwise(F.lit(""))
+            items.append(F.struct(F.lit(rule.path).alias("field"), reason.alias("reason")))
+        return F.get(F.filter(F.array(*items), lambda x: x["reason"] != ""), 0)

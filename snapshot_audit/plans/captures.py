@@ -101,3 +101,8 @@ def resolve_sides(pages: DataFrame, source: str | None = None, target: str | Non
     """
     latest = latest_by_workspace(pages)
     return _pick(latest, source, SOURCE_PREFIX), _pick(latest, target, TARGET_PREFIX)
+
+
+def resolve_capture(pages: DataFrame, workspace: str | None, prefix: str) -> Capture:
+    """Latest capture of ``workspace``, or of the one workspace named with ``prefix``."""
+    return _pick(latest_by_workspace(pages), workspace, prefix)
