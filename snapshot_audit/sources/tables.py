@@ -47,7 +47,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema.
+
+    Pins the session time zone to UTC: day, week, month and hour buckets and
+    the report text of timestamps are all defined in UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
