@@ -350,3 +350,39 @@ def approx_top_writers(history: DataFrame, threshold: float = 0.01) -> DataFrame
 
 def run_approx_top_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_writers(scan_commit_history(read_txn_log_lines(spark, data_dir)))
+
+
+# -- anomalies -------------------------------------------------------------------------
+
+
+def commit_rate_anomalies(history: DataFrame, z_threshold: float = 3.0, min_commits: int = 3) -> DataFrame:
+    """Days on which a table committed far more often than its own usual daily rate.
+
+    A table's pattern is learned from its own log: the mean and standard
+    deviation of its commits per UTC day over every day between its first
+    and last commit (days without commits count as zero). A day is flagged
+    when its count is at least ``min_commits`` and lies more than
+    ``z_threshold`` standard deviations above the mean. Two aggregates and
+    one equi-join by table; no table's days are gathered in one place.
+    """
+    daily = history.groupBy(*TABLE, F.to_date("commit_ts").alias("day")).agg(F.count(F.lit(1)).alias("commits"))
+    stats = daily.groupBy(*TABLE).agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("commits").alias("total"),
+        F.sum(F.col("commits") * F.col("commits")).alias("sq"),
+    )
+    span = F.datediff("last_day", "first_day") + 1
+    mean = F.col("total") / span
+    std = F.sqrt(F.greatest(F.col("sq") / span - mean * mean, F.lit(0.0)))
+    stats = stats.select(*TABLE, mean.alias("mean_daily"), std.alias("stddev_daily"))
+    j = daily.join(stats, TABLE)
+    z = (F.col("commits") - F.col("mean_daily")) / F.col("stddev_daily")
+    return j.where((F.col("stddev_daily") > 0) & (F.col("commits") >= min_commits) & (z > z_threshold)).select(
+        *TABLE, "day", "commits", F.col("mean_daily").cast("double"), F.col("stddev_daily").cast("double"),
+        z.cast("double").alias("z_score"),
+    )
+
+
+def run_commit_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commit_rate_anomalies(scan_commit_history(read_txn_log_lines(spark, data_dir)))

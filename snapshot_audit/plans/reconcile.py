@@ -217,8 +217,13 @@ def validate_migration(pages: DataFrame, source: Capture, target: Capture) -> Da
     (check, compared row) that yields both the per-row surplus and the
     quarantine count, then one small aggregate by check.
     """
-    spark = pages.sparkSession
-    eff = capture_pages(pages, [source, target])
+    return verdicts_from_effective(capture_pages(pages, [source, target]), source, target)
+
+
+def verdicts_from_effective(eff: DataFrame, source: Capture, target: Capture) -> DataFrame:
+    """The verdict table from effective pages (as ``effective_pages`` returns them)."""
+    spark = eff.sparkSession
+    eff = eff.where(source.predicate() | target.predicate())
     page_checks, record_rows = check_contributions(eff)
     is_src, is_tgt = source.predicate(), target.predicate()
     per_row = record_rows.groupBy("check_name", "key").agg(
