@@ -83,8 +83,9 @@ def effective_pages(pages: DataFrame) -> DataFrame:
 def require_no_failed(eff: DataFrame, what: str) -> DataFrame:
     """Make the query fail at run time when any page in ``eff`` is failed.
 
-    ``raise_error`` sits in a filter, so it fires even when the consumer only
-    counts rows; a projection could be pruned away.
+    The assertion becomes the ``failed`` column itself: every consumer
+    filters on it, so it is evaluated for every page even when the consumer
+    only counts rows, and no other filter can drop failed pages first.
     """
     message = F.format_string(
         f"{what}: page without a successful fetch: %s %s %s %s page %s",
@@ -94,7 +95,8 @@ def require_no_failed(eff: DataFrame, what: str) -> DataFrame:
         F.coalesce(F.col("listed_path"), F.lit("-")),
         F.col("page_no").cast("string"),
     )
-    return eff.where(F.when(F.col("failed"), F.raise_error(message)).isNull())
+    checked = F.coalesce(F.assert_true(~F.col("failed"), message).cast("boolean"), F.lit(False))
+    return eff.withColumn("failed", checked)
 
 
 def envelope_records(doc: Column, kind: Column) -> Column:
