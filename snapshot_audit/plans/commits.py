@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.functions.text import report_text
+from snapshot_audit.operators.partitioning import spread_small_input
 from snapshot_audit.operators.scalar import attach_scalars
 from snapshot_audit.operators.sequence import with_previous
 from snapshot_audit.sources import read_txn_log_lines
@@ -36,13 +37,22 @@ COMMIT_COLUMNS = ["db_name", "table_name", "version", "commit_ts", "operation",
 
 
 def commit_lines(lines: DataFrame) -> DataFrame:
-    """Lines of commit files with db_name, table_name, version and the parsed action."""
-    m = F.regexp_extract
-    path = F.col("log_file")
-    return lines.where(path.rlike(COMMIT_FILE)).select(
-        m(path, COMMIT_FILE, 1).alias("db_name"),
-        m(path, COMMIT_FILE, 2).alias("table_name"),
-        m(path, COMMIT_FILE, 3).cast("bigint").alias("version"),
+    """Lines of commit files with db_name, table_name, version and the parsed action.
+
+    The path is split on '/' instead of matched with one long regular
+    expression: the last part must be 20 digits and '.json', the one before
+    it '_delta_log', and the two before that name the database and table.
+    """
+    parts = F.split(F.col("log_file"), "/")
+    n = F.size(parts)
+    name = F.element_at(parts, -1)
+    is_commit = (n >= 4) & (F.element_at(parts, -2) == "_delta_log") & name.rlike(r"^[0-9]{20}\.json$")
+    located = spread_small_input(lines.where(is_commit))
+    parts = F.split(F.col("log_file"), "/")
+    return located.select(
+        F.element_at(parts, -4).alias("db_name"),
+        F.element_at(parts, -3).alias("table_name"),
+        F.substring(F.element_at(parts, -1), 1, 20).cast("bigint").alias("version"),
         "log_file",
         "line_no",
         "file_modified_at",

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_audit.functions.json import parse_object
+from snapshot_audit.operators.partitioning import spread_small_input
 from snapshot_audit.plans.captures import Capture, captures_predicate
 from snapshot_audit.plans.kinds import KINDS, KindSpec
 from snapshot_audit.sources import read_listing_pages
@@ -55,7 +56,7 @@ def effective_pages(pages: DataFrame) -> DataFrame:
     ``first_fetched_at`` over all fetches of the page.
     """
     doc = F.when(F.col("status") == 200, parse_object(F.col("body")))
-    fetches = pages.select(*PAGE_KEY, "page_id", "fetched_at", "status", doc.alias("doc"))
+    fetches = spread_small_input(pages).select(*PAGE_KEY, "page_id", "fetched_at", "status", doc.alias("doc"))
     ok = F.col("doc").isNotNull()
     agg = fetches.groupBy(*PAGE_KEY).agg(
         F.max_by(
