@@ -26,17 +26,19 @@ def row_json(columns: list[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def named_rows(pages: DataFrame, captures: list[Capture] | None = None) -> DataFrame:
+def named_rows(pages: DataFrame, captures: list[Capture] | None = None, with_listed_path: bool = False) -> DataFrame:
     """(workspace, captured_at, kind, name, row_json, fields) for all seven kinds.
 
     ``fields`` is array<struct<field, value>> of the columns as text.
-    Failed pages are skipped.
+    ``row_json`` leaves out listed_path of object rows unless
+    ``with_listed_path``. Failed pages are skipped.
     """
     eff = effective_pages(select_pages(pages, list(KINDS), captures))
     recs = page_records(eff)
     per_kind = []
     for spec in KINDS.values():
-        rows = normalize(recs, spec, keep=CAP)
+        extra = ["listed_path"] if (with_listed_path and spec.kind == "objects") else []
+        rows = normalize(recs, spec, keep=CAP + extra)
         fields = F.array(*[
             F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in spec.column_names
         ])
@@ -44,7 +46,7 @@ def named_rows(pages: DataFrame, captures: list[Capture] | None = None) -> DataF
             *CAP,
             F.lit(spec.kind).alias("kind"),
             F.col(spec.name_column).cast("string").alias("name"),
-            row_json(spec.column_names).alias("row_json"),
+            row_json(extra + spec.column_names).alias("row_json"),
             fields.alias("fields"),
         ))
     return bag_union(per_kind)
@@ -110,10 +112,10 @@ HISTORY_SCHEMA = "workspace string, kind string, name string, valid_from timesta
 def capture_versions(pages: DataFrame, captures: list[Capture] | None = None) -> DataFrame:
     """(workspace, captured_at, kind, name, version_json) per named resource and capture.
 
-    A version is the bag of the resource's rows, as a JSON array of row
-    objects sorted by their text.
+    A version is the bag of the resource's normalized rows (object rows with
+    their listed path), as a JSON array of row objects sorted by their text.
     """
-    rows = named_rows(pages, captures).where(F.col("name").isNotNull())
+    rows = named_rows(pages, captures, with_listed_path=True).where(F.col("name").isNotNull())
     return rows.groupBy(*CAP, "kind", "name").agg(
         F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_list("row_json")), ","), F.lit("]"))
         .alias("version_json")
