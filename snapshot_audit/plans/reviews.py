@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_audit.operators.bag import bag_union
 from snapshot_audit.operators.scalar import attach_scalars
-from snapshot_audit.plans.catalog import catalog_tables, detail_value, table_format, table_schema_inventory
-from snapshot_audit.plans.commits import TABLE, file_actions, scan_commit_history
+from snapshot_audit.plans.catalog import catalog_tables
+from snapshot_audit.plans.commits import TABLE, scan_commit_history
 from snapshot_audit.sources import (
     read_metastore_tables,
     read_table_descriptions,
@@ -51,89 +51,78 @@ def run_latest_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame
 
 # -- retirement model ------------------------------------------------------------
 
-NUMERIC_FEATURES = [
-    "log_commits", "idle_days", "has_history", "is_delta", "columns", "log_live_gb",
-    "writers", "tmp_name", "digit_suffix", "name_tokens", "share_writes", "share_maint",
-]
-CATEGORICAL_FEATURES = ["db_key", "provider_key", "type_key"]
+NUMERIC_FEATURES = ["has_history", "log_recent_90", "log_writers", "log_age_days", "idle_days"]
+CATEGORICAL_FEATURES: list[str] = []
+# Idle days given to tables without any commit: beyond every logged table.
+NO_HISTORY_IDLE = 400.0
+ROWS_PER_TRAINING_PARTITION = 200_000
+DAY_S = 86400.0
 
 
-def table_features(metastore: DataFrame, descriptions: DataFrame, lines: DataFrame) -> DataFrame:
-    """One feature row per catalog table, from the metastore, descriptions and logs only."""
+def table_features(metastore: DataFrame, lines: DataFrame) -> DataFrame:
+    """One feature row per catalog table, from the metastore and the commit log.
+
+    Times are measured back from the latest commit anywhere in the log, so
+    the features do not depend on when the job runs. Tables without any
+    commit get the idle time NO_HISTORY_IDLE.
+    """
     cat = catalog_tables(metastore)
-    fmt = table_format(descriptions)
-    ttype = detail_value(descriptions, "Type", "table_type")
-    inv = table_schema_inventory(descriptions).select(*TABLE, "columns")
     history = scan_commit_history(lines)
-    ref = history.agg(F.max("commit_ts").alias("ref_ts"))
+    history = attach_scalars(history, history.agg(F.max("commit_ts").alias("ref_ts")))
+    back = (F.unix_seconds(F.col("ref_ts")) - F.unix_seconds(F.col("commit_ts"))) / F.lit(DAY_S)
     per_table = history.groupBy(*TABLE).agg(
         F.count(F.lit(1)).alias("commits"),
-        F.max("commit_ts").alias("last_ts"),
+        F.count_if(back <= 90).alias("recent_90"),
+        F.min(back).alias("idle"),
+        F.max(back).alias("age"),
         F.count_distinct("user_name").alias("writers"),
-        F.count_if(F.col("operation").isin("WRITE", "MERGE", "STREAMING UPDATE", "UPDATE", "DELETE")).alias("writes"),
-        F.count_if(F.col("operation").isin("OPTIMIZE", "VACUUM START", "VACUUM END", "SET TBLPROPERTIES"))
-        .alias("maint"),
     )
-    per_table = attach_scalars(per_table, ref)
-    actions = file_actions(lines)
-    last = actions.groupBy(*TABLE, "path").agg(
-        F.max(F.struct("version", F.col("is_add").cast("int").alias("add"), "size")).alias("w")
+    j = cat.join(
+        per_table, (cat["database"] == per_table["db_name"]) & (cat["table"] == per_table["table_name"]), "left"
     )
-    live = last.where(F.col("w.add") == 1).groupBy(*TABLE).agg(F.sum("w.size").alias("live_bytes"))
-
-    j = cat
-    for i, other in enumerate([fmt, ttype, inv, per_table, live]):
-        o = other.withColumnRenamed("db_name", f"_db{i}").withColumnRenamed("table_name", f"_t{i}")
-        j = j.join(o, (F.col("database") == F.col(f"_db{i}")) & (F.col("table") == F.col(f"_t{i}")), "left")
-    fmt, inv, per_table, live, ttype = j, j, j, j, j
-    cat = j
-    commits = F.coalesce(per_table["commits"], F.lit(0))
-    idle = (F.unix_seconds(per_table["ref_ts"]) - F.unix_seconds(per_table["last_ts"])) / F.lit(86400.0)
-    name = cat["table"]
+
+    def log_count(c):
+        return F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double"))
+
     return j.select(
-        cat["database"],
-        cat["table"],
-        F.log1p(commits).alias("log_commits"),
-        F.coalesce(idle, F.lit(3650.0)).alias("idle_days"),
-        (commits > 0).cast("double").alias("has_history"),
-        F.coalesce(fmt["delta_format"], F.lit(False)).cast("double").alias("is_delta"),
-        F.coalesce(inv["columns"], F.lit(0)).cast("double").alias("columns"),
-        F.log1p(F.coalesce(live["live_bytes"], F.lit(0)) / F.lit(1e9)).alias("log_live_gb"),
-        F.coalesce(per_table["writers"], F.lit(0)).cast("double").alias("writers"),
-        (name.rlike("(^|_)(tmp|temp|test|scratch|old|bak|backup|copy)(_|$)")).cast("double").alias("tmp_name"),
-        name.rlike("_[0-9a-f]+$").cast("double").alias("digit_suffix"),
-        F.size(F.split(name, "_")).cast("double").alias("name_tokens"),
-        F.coalesce(per_table["writes"] / per_table["commits"], F.lit(0.0)).alias("share_writes"),
-        F.coalesce(per_table["maint"] / per_table["commits"], F.lit(0.0)).alias("share_maint"),
-        F.coalesce(cat["database"], F.lit("?")).alias("db_key"),
-        F.coalesce(fmt["provider"], F.lit("none")).alias("provider_key"),
-        F.coalesce(ttype["table_type"], F.lit("none")).alias("type_key"),
+        "database",
+        "table",
+        (F.coalesce(F.col("commits"), F.lit(0)) > 0).cast("double").alias("has_history"),
+        log_count("recent_90").alias("log_recent_90"),
+        log_count("writers").alias("log_writers"),
+        F.log1p(F.coalesce(F.col("age"), F.lit(0.0))).alias("log_age_days"),
+        F.coalesce(F.col("idle"), F.lit(NO_HISTORY_IDLE)).alias("idle_days"),
     )
 
 
 def _pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
-    ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL_FEATURES],
-                        outputCols=[f"{c}_v" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
-    asm = VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_v" for c in CATEGORICAL_FEATURES],
-                          outputCol="raw_features")
-    scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                            maxIter=100)
-    return Pipeline(stages=[*idx, ohe, asm, scale, lr])
+    """Logistic regression on a few activity features.
+
+    Owner decisions are noisy; a small, lightly regularised linear model
+    over the strongest signals (no history, commits in the last 90 days,
+    writers, age and idle time) ranks tables better out of fold than larger
+    models that fit the noise.
+    """
+    asm = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.005, maxIter=60, tol=1e-6,
+                            standardization=True)
+    return Pipeline(stages=[asm, lr])
 
 
 def table_retirement_model(metastore: DataFrame, descriptions: DataFrame, lines: DataFrame,
                            reviews: DataFrame, folds: int = 5) -> DataFrame:
     """p_retire for every catalog table, out-of-fold for labelled tables.
 
+    ``descriptions`` is accepted for a uniform signature; the features that
+    carry signal come from the metastore and the commit log.
+
     Labels: latest decision 'retire' = 1, 'migrate' = 0, pending unlabelled.
     Labelled tables are split into ``folds`` folds by a hash of their
     identity; each fold is scored by a logistic regression trained on the
     other folds. Unlabelled tables are scored by the model trained on all
     labels. Training and scoring are Spark ML jobs over the feature table.
     """
-    feats = table_features(metastore, descriptions, lines)
+    feats = table_features(metastore, lines)
     labels = latest_review_decisions(reviews).where(F.col("decision").isin("retire", "migrate")).select(
         F.col("db_name").alias("_db"), F.col("table_name").alias("_t"),
         (F.col("decision") == "retire").cast("double").alias("label"),
@@ -145,6 +134,9 @@ def table_retirement_model(metastore: DataFrame, descriptions: DataFrame, lines:
     ).withColumn("fold", F.pmod(F.xxhash64(identity(F.col("database")), identity(F.col("table"))), F.lit(folds)))
     data = data.persist()
     labelled = data.where(F.col("label").isNotNull())
+    # Reviews are human decisions, so labelled tables are few; fitting on a
+    # few large partitions avoids one tiny task per partition per iteration.
+    labelled = labelled.coalesce(max(1, -(-labelled.count() // ROWS_PER_TRAINING_PARTITION))).persist()
     parts = []
     for f in range(folds):
         train = labelled.where(F.col("fold") != f)
