@@ -11,6 +11,9 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
     ``one_row`` must be a global aggregate (``df.agg(...)`` without grouping),
     which always has exactly one row, so broadcasting it is bounded by
-    construction and no row of ``df`` is paired with more than one other row.
+    construction. The join is an equi-join on a constant key: a broadcast
+    hash join in which every row of ``df`` finds the single build row.
     """
-    return df.join(F.broadcast(one_row), how="inner")
+    key = "_scalar_key"
+    right = F.broadcast(one_row.withColumn(key, F.lit(0)))
+    return df.withColumn(key, F.lit(0)).join(right, key).drop(key)
