@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of ``one_row`` to every row of ``df``.
 
     ``one_row`` must be a global aggregate (``df.agg(...)`` without grouping),
-    which always has exactly one row, so broadcasting it is bounded by
-    construction. The join is an equi-join on a constant key: a broadcast
-    hash join in which every row of ``df`` finds the single build row.
+    which always has exactly one row. Each of its columns becomes a scalar
+    subquery: Spark computes it once and uses the value as a constant, so no
+    join and no broadcast is planned.
     """
-    key = "_scalar_key"
-    right = F.broadcast(one_row.withColumn(key, F.lit(0)))
-    return df.withColumn(key, F.lit(0)).join(right, key).drop(key)
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
