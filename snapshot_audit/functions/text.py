@@ -16,8 +16,3 @@ def report_text(ts: Column) -> Column:
     micros = F.pmod(F.unix_micros(ts), F.lit(1000000))
     frac = F.rtrim(F.lpad(micros.cast("string"), 6, "0"), F.lit("0"))
     return F.when(ts.isNotNull(), F.concat(base, F.when(micros != 0, F.concat(F.lit("."), frac)).otherwise(F.lit(""))))
-
-
-def normalized_name(name: Column) -> Column:
-    """Name with white space trimmed at both ends and lower-cased."""
-    return F.lower(F.trim(name))

@@ -33,7 +33,6 @@ ACTION_SCHEMA = (
     "remove struct<path: string>"
 )
 TABLE = ["db_name", "table_name"]
-COMMIT_COLUMNS = ["db_name", "table_name", "version", "commit_ts", "operation", "user_name"]
 
 
 def commit_lines(lines: DataFrame) -> DataFrame:

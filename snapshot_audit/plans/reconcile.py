@@ -163,12 +163,16 @@ def check_contributions(eff: DataFrame, init_path: str = INIT_SCRIPTS_PATH) -> t
     """
     objects = eff.where(F.col("kind") == "objects")
     homes = homes_from(objects, USERS_ROOT).distinct()
-    flagged = eff.join(
+    # Only object pages can be home listings, so only they meet the homes
+    # table; Spark broadcasts it when its measured size allows.
+    object_pages = objects.join(
         homes,
-        [eff["workspace"] == homes["workspace"], eff["captured_at"] == homes["captured_at"],
-         eff["listed_path"] == homes["home"]],
+        [objects["workspace"] == homes["workspace"], objects["captured_at"] == homes["captured_at"],
+         objects["listed_path"] == homes["home"]],
         "left",
-    ).select(eff["*"], homes["home"].isNotNull().alias("in_home"))
+    ).select(objects["*"], homes["home"].isNotNull().alias("in_home"))
+    other_pages = eff.where(F.col("kind") != "objects").withColumn("in_home", F.lit(False))
+    flagged = object_pages.unionByName(other_pages)
     object_checks = F.filter(
         F.array(
             F.when(F.col("listed_path") == init_path, F.lit("init_scripts")),

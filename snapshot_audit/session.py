@@ -26,11 +26,6 @@ def build_session(master: str | None = None, app_name: str = "snapshot-audit", *
     return builder.getOrCreate()
 
 
-def apply_audit_conf(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; the report formats depend on it."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
     value = spark.sparkContext.getCheckpointDir()

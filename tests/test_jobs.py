@@ -108,3 +108,29 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, small_dir):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     scan = [line for line in _plan(reconcile.check_diff(pages, "jobs", src, tgt)).splitlines() if "PushedFilters" in line]
     assert scan and all("kind" in line and "workspace" in line for line in scan)
+
+
+def test_written_tables(spark, small_dir, scratch):
+    pages = read_listing_pages(spark, small_dir)
+    src, tgt = resolve_sides(pages)
+    verdicts = reconcile.write_validation(pages, src, tgt, os.path.join(scratch, "validation"))
+    assert sorted(tuple(r) for r in verdicts.collect()) == sorted(
+        tuple(r) for r in reconcile.validate_migration(pages, src, tgt).collect())
+    missing = {r["check_name"]: r["missing_rows"] for r in verdicts.collect()}
+    for check in reconcile.CHECKS:
+        written = spark.read.parquet(os.path.join(scratch, "validation", "missing", check.name)).count()
+        if missing[check.name] is not None:
+            assert written == missing[check.name]
+    quarantine = spark.read.parquet(os.path.join(scratch, "validation", "quarantine")).count()
+    assert quarantine == listings.quarantine(listings.listing_records(pages, list(KINDS), [src, tgt])).count()
+    lines = read_txn_log_lines(spark, small_dir)
+    commits.write_commit_history(lines, os.path.join(scratch, "history"))
+    assert spark.read.parquet(os.path.join(scratch, "history")).count() == commits.scan_commit_history(lines).count()
+    from snapshot_audit.plans import catalog
+
+    catalog.write_last_used_report(spark, small_dir, os.path.join(scratch, "last_used"))
+    assert spark.read.parquet(os.path.join(scratch, "last_used")).count() == catalog.run_last_used_report(
+        spark, small_dir).count()
+    plan = sync.plan_pool_sync(pages, src, tgt.workspace)
+    sync.write_sync_plan(plan, os.path.join(scratch, "plan"))
+    assert spark.read.parquet(os.path.join(scratch, "plan")).count() == plan.count()
