@@ -17,6 +17,11 @@ SQL_NAMES = (
     "commit_version_gaps", "commit_clock_skew", "commit_file_lag", "table_write_volume",
     "live_files_snapshot", "last_used_report", "stale_tables", "provider_mix",
     "dropped_from_report", "orphan_logs", "table_schema_inventory", "latest_review_decisions",
+    "effective_pages", "listing_records", "listing_quality_report", "latest_captures",
+    "normalize_users", "normalize_groups", "normalize_secret_scopes", "normalize_instance_pools",
+    "normalize_clusters", "normalize_jobs", "normalize_workspace_objects", "user_homes", "user_home_files",
+    "diff_jobs", "diff_users", "diff_clusters", "diff_instance_pools", "diff_secret_scopes",
+    "missing_groups", "diff_init_scripts", "diff_user_notebooks",
 )
 
 
@@ -28,7 +33,7 @@ def _raw(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The SQL of ``name`` with its sub-queries inlined."""
     text = _raw(name)
-    for other in SQL_NAMES:
+    for other in sorted(SQL_NAMES, key=len, reverse=True):
         token = "{" + other + "}"
         if token in text:
             text = text.replace(token, reference_sql(other))

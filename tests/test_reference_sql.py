@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import assert_same_bag
-from snapshot_audit.plans import catalog, commits, oracle, reviews
+from snapshot_audit.plans.captures import resolve_sides
+from snapshot_audit.plans.listings import effective_pages, select_pages
+from snapshot_audit.sources import read_listing_pages
+from snapshot_audit.plans import catalog, commits, listings, objects, oracle, quality, reconcile, reviews
 
 REPORTS = {
     "catalog_tables": catalog.run_catalog_tables,
@@ -28,11 +33,46 @@ REPORTS = {
     "orphan_logs": catalog.run_orphan_logs,
     "table_schema_inventory": catalog.run_table_schema_inventory,
     "latest_review_decisions": reviews.run_latest_review_decisions,
+    "listing_quality_report": quality.run_listing_quality_report,
+    "normalize_users": listings.run_normalize_users,
+    "normalize_groups": listings.run_normalize_groups,
+    "normalize_secret_scopes": listings.run_normalize_secret_scopes,
+    "normalize_instance_pools": listings.run_normalize_instance_pools,
+    "normalize_clusters": listings.run_normalize_clusters,
+    "normalize_jobs": listings.run_normalize_jobs,
+    "normalize_workspace_objects": listings.run_normalize_workspace_objects,
+    "user_homes": objects.run_user_homes,
+    "user_home_files": objects.run_user_home_files,
+    "diff_jobs": reconcile.run_diff_jobs,
+    "diff_users": reconcile.run_diff_users,
+    "diff_clusters": reconcile.run_diff_clusters,
+    "diff_instance_pools": reconcile.run_diff_instance_pools,
+    "diff_secret_scopes": reconcile.run_diff_secret_scopes,
+    "missing_groups": reconcile.run_missing_groups,
+    "diff_init_scripts": reconcile.run_diff_init_scripts,
+    "diff_user_notebooks": reconcile.run_diff_user_notebooks,
 }
 
 
+FAILING_ON_FAILED_PAGES = {name for name in REPORTS if name.startswith("diff_") or name == "missing_groups"}
+
+
+def _latest_captures_have_failed_pages(spark, data_dir) -> bool:
+    pages = read_listing_pages(spark, data_dir)
+    src, tgt = resolve_sides(pages)
+    eff = effective_pages(select_pages(pages, captures=[src, tgt]))
+    return eff.where(F.col("failed")).count() > 0
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_report_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
-    assert_same_bag(REPORTS[name](spark, data_dir), data_dir, oracle.reference_sql(name))
+    try:
+        assert_same_bag(REPORTS[name](spark, data_dir), data_dir, oracle.reference_sql(name))
+    except Exception as exc:
+        # A check must fail when a page it reads never succeeded; SQL cannot say that.
+        if name in FAILING_ON_FAILED_PAGES and "page without a successful fetch" in str(exc):
+            assert _latest_captures_have_failed_pages(spark, data_dir)
+        else:
+            raise
