@@ -57,13 +57,19 @@ def expand_surplus(df: DataFrame, count_col: str = "surplus", chunk: int = CHUNK
     )
 
 
-def bag_difference(left: DataFrame, right: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def bag_difference(left: DataFrame, right: DataFrame, columns: list[str] | None = None,
+                   ignore: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``left`` not matched one-for-one in ``right`` (EXCEPT ALL).
 
+    Works on any two tables: the compared columns are ``columns`` (default:
+    all of ``left``'s) minus ``ignore`` (for example the workspace label).
     ``right`` is aligned to ``left`` by column name, so column order on the
-    right does not matter.
+    right does not matter. Map columns cannot be compared and are rejected.
     """
-    columns = list(left.columns) if columns is None else list(columns)
+    columns = [c for c in (list(left.columns) if columns is None else list(columns)) if c not in ignore]
+    maps = [f.name for f in left.schema.fields if f.name in columns and f.dataType.typeName() == "map"]
+    if maps:
+        raise ValueError(f"map columns cannot be compared as bags: {maps}")
     return expand_surplus(bag_surplus(left, right, columns))
 
 

@@ -21,7 +21,7 @@ SQL_NAMES = (
     "normalize_users", "normalize_groups", "normalize_secret_scopes", "normalize_instance_pools",
     "normalize_clusters", "normalize_jobs", "normalize_workspace_objects", "user_homes", "user_home_files",
     "diff_jobs", "diff_users", "diff_clusters", "diff_instance_pools", "diff_secret_scopes",
-    "missing_groups", "diff_init_scripts", "diff_user_notebooks",
+    "missing_groups", "diff_init_scripts", "diff_user_notebooks", "validate_migration",
 )
 
 

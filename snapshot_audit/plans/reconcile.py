@@ -264,6 +264,21 @@ def verdicts_from_effective(eff: DataFrame, source: Capture, target: Capture) ->
     )
 
 
+def validation_summary(diffs: dict[str, DataFrame]) -> DataFrame:
+    """(check_name, missing_rows, matched) for named diff tables, one row each.
+
+    A check matches when its diff is empty. Each count is a global aggregate,
+    which gives 0 for an empty diff.
+    """
+    rows = [
+        diff.agg(F.count(F.lit(1)).cast("bigint").alias("missing_rows")).select(
+            F.lit(name).alias("check_name"), "missing_rows"
+        )
+        for name, diff in diffs.items()
+    ]
+    return bag_union(rows).withColumn("matched", F.col("missing_rows") == 0)
+
+
 def run_validate_migration(spark: SparkSession, data_dir: str, source: str | None = None,
                            target: str | None = None) -> DataFrame:
     pages = read_listing_pages(spark, data_dir)

@@ -76,3 +76,19 @@ def test_reachable_handles_cycles_and_depth(spark):
     closure = sorted(tuple(r) for r in pair_closure(pairs, edges, ["cap"]).collect())
     assert ("c", "a", "d", 3) in closure and ("c", "d", "d", 0) in closure
     assert not any(r[1] == "d" and r[2] != "d" for r in closure)
+
+
+def test_bag_difference_on_any_table_with_ignored_columns(spark):
+    a = spark.createDataFrame([("s", 1, "x"), ("s", 1, "x"), ("s", 2, None)], "workspace string, k int, v string")
+    b = spark.createDataFrame([("t", 1, "x"), ("t", 2, None)], "workspace string, k int, v string")
+    got = sorted(tuple(r) for r in bag_difference(a, b, ignore=("workspace",)).collect())
+    assert got == [(1, "x")]
+
+
+def test_validation_summary(spark):
+    from snapshot_audit.plans.reconcile import validation_summary
+
+    empty = spark.createDataFrame([], "k int")
+    two = spark.createDataFrame([(1,), (1,)], "k int")
+    got = sorted(tuple(r) for r in validation_summary({"a": empty, "b": two}).collect())
+    assert got == [("a", 0, True), ("b", 2, False)]
