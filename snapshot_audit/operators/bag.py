@@ -33,6 +33,30 @@ def bag_counts(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFra
     )
 
 
+def bag_counts_by_side(rows: DataFrame, columns: list[str], is_left, is_right) -> DataFrame:
+    """Like ``bag_counts`` for two sides held in one frame, told apart by predicates.
+
+    One pass over ``rows``: when both sides come from the same scan, the
+    scan, parse and normalisation run once instead of once per side.
+    """
+    tagged = rows.where(is_left | is_right).select(
+        *columns,
+        F.when(is_left, F.lit(1)).otherwise(F.lit(0)).alias("_l"),
+        F.when(is_right, F.lit(1)).otherwise(F.lit(0)).alias("_r"),
+    )
+    return tagged.groupBy(*columns).agg(
+        F.sum("_l").cast("bigint").alias("left_count"),
+        F.sum("_r").cast("bigint").alias("right_count"),
+    )
+
+
+def surplus_of(counts: DataFrame, columns: list[str]) -> DataFrame:
+    """(columns..., surplus) from bag counts, for rows the left holds more often."""
+    return counts.where(F.col("left_count") > F.col("right_count")).select(
+        *columns, (F.col("left_count") - F.col("right_count")).alias("surplus")
+    )
+
+
 def bag_surplus(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """(columns..., surplus) for each distinct row the left holds more often."""
     counts = bag_counts(left, right, columns)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapshot_audit.operators.bag import bag_counts, bag_union
+from snapshot_audit.operators.bag import bag_counts_by_side, bag_union
 from snapshot_audit.plans.captures import Capture, list_captures, resolve_sides
 from snapshot_audit.plans.kinds import JOBS, KINDS
 from snapshot_audit.plans.listings import effective_pages, normalize, page_records, select_pages
@@ -56,8 +56,7 @@ def drift_by_name(pages: DataFrame, source: Capture, target: Capture) -> DataFra
     """missing / extra / changed / same for every (kind, name) on either side."""
     rows = named_rows(pages, [source, target])
     cols = ["kind", "name", "row_json"]
-    counts = bag_counts(rows.where(source.predicate()).select(*cols), rows.where(target.predicate()).select(*cols),
-                        cols)
+    counts = bag_counts_by_side(rows, cols, source.predicate(), target.predicate())
     g = counts.groupBy("kind", "name").agg(
         F.sum("left_count").cast("bigint").alias("source_rows"),
         F.sum("right_count").cast("bigint").alias("target_rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_audit.functions.json import vget, vstr
-from snapshot_audit.operators.bag import bag_surplus
+from snapshot_audit.operators.bag import bag_counts_by_side, surplus_of
 from snapshot_audit.operators.closure import pair_closure
 from snapshot_audit.plans.captures import Capture, resolve_sides
 from snapshot_audit.plans.kinds import GROUPS
@@ -196,8 +196,7 @@ def home_coverage(pages: DataFrame, source: Capture, target: Capture) -> DataFra
         F.count_if(target.predicate()).alias("target_files"),
     )
     cols = ["file_name", "file_path", "file_type"]
-    surplus = bag_surplus(files.where(source.predicate()).select(*cols), files.where(target.predicate()).select(*cols),
-                          cols)
+    surplus = surplus_of(bag_counts_by_side(files, cols, source.predicate(), target.predicate()), cols)
     parent = F.expr("substring(file_path, 1, length(file_path) - length(file_name) - 1)")
     missing = surplus.groupBy(parent.alias("home")).agg(F.sum("surplus").alias("missing"))
     listed = select_pages(pages, ["objects"], [target]).select(F.col("listed_path").alias("home")).distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_audit.operators.bag import bag_difference
+from snapshot_audit.operators.bag import bag_counts_by_side, expand_surplus, surplus_of
 from snapshot_audit.operators.closure import reachable
 from snapshot_audit.plans.captures import Capture, resolve_sides
 from snapshot_audit.plans.kinds import OBJECTS
@@ -129,9 +129,8 @@ def tree_files(pages: DataFrame, captures: list[Capture], root: str = USERS_ROOT
 def notebook_tree_diff(pages: DataFrame, source: Capture, target: Capture, root: str = USERS_ROOT) -> DataFrame:
     """Files at any depth under the homes that the target lacks (bag difference)."""
     files = tree_files(pages, [source, target], root)
-    src = files.where(source.predicate()).select(*FILE_COLUMNS)
-    tgt = files.where(target.predicate()).select(*FILE_COLUMNS)
-    return bag_difference(src, tgt, FILE_COLUMNS)
+    counts = bag_counts_by_side(files, FILE_COLUMNS, source.predicate(), target.predicate())
+    return expand_surplus(surplus_of(counts, FILE_COLUMNS))
 
 
 def run_notebook_tree_diff(spark: SparkSession, data_dir: str, source: str | None = None,

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_audit.functions.json import vstr
-from snapshot_audit.operators.bag import bag_surplus, bag_union, expand_surplus
+from snapshot_audit.operators.bag import bag_counts_by_side, bag_union, expand_surplus, surplus_of
 from snapshot_audit.plans.captures import SOURCE_PREFIX, Capture, list_captures, resolve_capture, resolve_sides
 from snapshot_audit.plans.kinds import KINDS
 from snapshot_audit.plans.listings import (
@@ -95,13 +95,12 @@ def check_rows(read: DataFrame, check: Check) -> DataFrame:
 def _missing_rows(rows: DataFrame, check: Check, source: Capture, target: Capture) -> DataFrame:
     """Missing rows with a ``surplus`` count (bag checks) or one row per source row (groups)."""
     cols = list(check.columns)
-    src = rows.where(source.predicate()).select(*cols)
-    tgt = rows.where(target.predicate()).select(*cols)
+    counts = bag_counts_by_side(rows, cols, source.predicate(), target.predicate())
     if check.membership:
-        names = tgt.select(F.col(cols[0]).alias("_t")).distinct()
-        missing = src.join(names, src[cols[0]].eqNullSafe(names["_t"]), "left_anti")
-        return missing.withColumn("surplus", F.lit(1).cast("bigint"))
-    return bag_surplus(src, tgt, cols)
+        # One target copy covers every source copy; a missing name repeats
+        # once per source copy.
+        return counts.where(F.col("right_count") == 0).select(*cols, F.col("left_count").alias("surplus"))
+    return surplus_of(counts, cols)
 
 
 def check_diff(pages: DataFrame, check_name: str, source: Capture, target: Capture,
@@ -115,7 +114,7 @@ def check_diff(pages: DataFrame, check_name: str, source: Capture, target: Captu
     read = require_no_failed(check_pages(eff, check, init_path), f"check {check.name}")
     missing = _missing_rows(check_rows(read, check), check, source, target)
     if check.membership:
-        return missing.select(F.col(check.columns[0]).alias("missing_group"))
+        return expand_surplus(missing).select(F.col(check.columns[0]).alias("missing_group"))
     return expand_surplus(missing)
 
 
@@ -318,11 +317,9 @@ def write_validation(pages: DataFrame, source: Capture, target: Capture, out_dir
         for check in CHECKS:
             read = check_pages(eff, check).where(~F.col("failed"))
             missing = _missing_rows(check_rows(read, check), check, source, target)
-            table = (
-                missing.select(F.col(check.columns[0]).alias("missing_group"))
-                if check.membership
-                else expand_surplus(missing)
-            )
+            table = expand_surplus(missing)
+            if check.membership:
+                table = table.select(F.col(check.columns[0]).alias("missing_group"))
             table.write.mode("overwrite").parquet(f"{out_dir}/missing/{check.name}")
         validate_migration(pages, source, target).write.mode("overwrite").parquet(f"{out_dir}/verdicts")
     finally:
@@ -407,9 +404,8 @@ def snapshot_diff(pages: DataFrame, a: Capture, b: Capture) -> DataFrame:
         rows = normalize(recs, spec, keep=CAP)
         per_kind.append(rows.select(*CAP, F.lit(spec.kind).alias("kind"), row_json(spec.column_names).alias("row_json")))
     rows = bag_union(per_kind)
-    left = rows.where(a.predicate()).select("kind", "row_json")
-    right = rows.where(b.predicate()).select("kind", "row_json")
-    return bag_surplus(left, right, ["kind", "row_json"])
+    return surplus_of(bag_counts_by_side(rows, ["kind", "row_json"], a.predicate(), b.predicate()),
+                      ["kind", "row_json"])
 
 
 def run_snapshot_diff(spark: SparkSession, data_dir: str, source: str | None = None,
