@@ -187,16 +187,20 @@ def quarantine(records: DataFrame, kinds: list[str] | None = None) -> DataFrame:
 # -- queries ---------------------------------------------------------------
 
 
-def scan_listing(pages: DataFrame, kind: str) -> DataFrame:
-    """Records of the effective pages of one kind, as JSON text, repeats kept."""
-    recs = listing_records(pages, [kind])
+def scan_listing(pages: DataFrame, kind: str | None) -> DataFrame:
+    """Records of the effective pages of one kind (every kind for None), as JSON text.
+
+    Repeats on one page or across pages are kept; failed pages yield nothing.
+    """
+    recs = listing_records(pages, list(KINDS) if kind is None else [kind])
     return recs.select(
         "page_id", "workspace", "captured_at", "kind", "listed_path", "page_no",
         F.to_json("rec").alias("record"),
     )
 
 
-def run_scan_listing(spark: SparkSession, data_dir: str, kind: str = "jobs") -> DataFrame:
+def run_scan_listing(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
+    """Records of one kind, or of every kind when ``kind`` is not given."""
     return scan_listing(read_listing_pages(spark, data_dir), kind)
 
 
