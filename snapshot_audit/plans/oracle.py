@@ -22,6 +22,8 @@ SQL_NAMES = (
     "normalize_clusters", "normalize_jobs", "normalize_workspace_objects", "user_homes", "user_home_files",
     "diff_jobs", "diff_users", "diff_clusters", "diff_instance_pools", "diff_secret_scopes",
     "missing_groups", "diff_init_scripts", "diff_user_notebooks", "validate_migration",
+    "pool_capacity_by_node_type", "cluster_runtime_inventory", "object_counts_by_root", "unlisted_directories",
+    "orphan_homes", "inactive_user_homes", "table_owner_status", "dangling_references", "approx_missing_counts",
 )
 
 

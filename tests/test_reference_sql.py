@@ -10,7 +10,18 @@ from compare import assert_same_bag
 from snapshot_audit.plans.captures import resolve_sides
 from snapshot_audit.plans.listings import effective_pages, select_pages
 from snapshot_audit.sources import read_listing_pages
-from snapshot_audit.plans import catalog, commits, listings, objects, oracle, quality, reconcile, reviews
+from snapshot_audit.plans import (
+    catalog,
+    commits,
+    identity,
+    inventory,
+    listings,
+    objects,
+    oracle,
+    quality,
+    reconcile,
+    reviews,
+)
 
 REPORTS = {
     "catalog_tables": catalog.run_catalog_tables,
@@ -52,6 +63,15 @@ REPORTS = {
     "diff_init_scripts": reconcile.run_diff_init_scripts,
     "diff_user_notebooks": reconcile.run_diff_user_notebooks,
     "validate_migration": reconcile.run_validate_migration,
+    "pool_capacity_by_node_type": inventory.run_pool_capacity_by_node_type,
+    "cluster_runtime_inventory": inventory.run_cluster_runtime_inventory,
+    "object_counts_by_root": objects.run_object_counts_by_root,
+    "unlisted_directories": objects.run_unlisted_directories,
+    "orphan_homes": identity.run_orphan_homes,
+    "inactive_user_homes": identity.run_inactive_user_homes,
+    "table_owner_status": catalog.run_table_owner_status,
+    "dangling_references": inventory.run_dangling_references,
+    "approx_missing_counts": reconcile.run_approx_missing_counts,
 }
 
 
