@@ -66,19 +66,31 @@ def bag_surplus(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFr
 
 
 def expand_surplus(df: DataFrame, count_col: str = "surplus", chunk: int = CHUNK) -> DataFrame:
-    """Repeat each row ``count_col`` times and drop the count column."""
+    """Repeat each row ``count_col`` times and drop the count column.
+
+    Rows repeated at most ``chunk`` times expand where they are. Rows with
+    larger counts are first cut into chunks, the chunks are spread over tasks
+    by a shuffle, and only then expanded, so one hot row never produces all
+    its copies in a single task. The shuffle only moves the chunk rows of the
+    hot rows.
+    """
     columns = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
-    chunks = df.where(n > 0).select(
+
+    def repeat(frame: DataFrame, times) -> DataFrame:
+        return frame.select(*columns, F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("_k")).select(
+            *columns
+        )
+
+    small = repeat(df.where((n > 0) & (n <= chunk)), n)
+    chunks = df.where(n > chunk).select(
         *columns,
         n.alias("_n"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))).alias("_c"),
     )
-    spread = chunks.repartition("_c", *columns)
     size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_c") * chunk)
-    return spread.select(*columns, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_k")).select(
-        *columns
-    )
+    large = repeat(chunks.repartition("_c", *columns), size)
+    return small.unionByName(large)
 
 
 def bag_difference(left: DataFrame, right: DataFrame, columns: list[str] | None = None,
