@@ -36,12 +36,17 @@ FILE_KEY = [*TABLE, "version"]
 
 
 def start_commit_file_stream(spark: SparkSession, source_path: str, root: str, available_now: bool = True,
-                             max_files_per_trigger: int | None = None):
-    """Start the per-commit-file aggregation; returns the streaming query."""
+                             max_files_per_trigger: int | None = None, on_batch=None):
+    """Start the per-commit-file aggregation; returns the streaming query.
+
+    ``on_batch(spark, root)`` runs after each batch's file states are written.
+    """
     files = commit_files(stream_input(spark, source_path, TXN_LOG_LINES_SCHEMA, max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/files", batch_id)
+        if on_batch is not None:
+            on_batch(batch.sparkSession, root)
 
     writer = (
         files.writeStream.outputMode("update")
@@ -78,15 +83,29 @@ def hourly_commits_from_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_last_commit(spark: SparkSession, root: str) -> None:
+    """Rewrite ``<root>/last_commit`` from the file states seen so far."""
+    last_commit_from_state(spark, root).write.mode("overwrite").parquet(f"{root}/last_commit")
+
+
+def refresh_hourly_commits(spark: SparkSession, root: str) -> None:
+    """Rewrite ``<root>/hourly_commits`` from the file states seen so far."""
+    hourly_commits_from_state(spark, root).write.mode("overwrite").parquet(f"{root}/hourly_commits")
+
+
 def stream_last_commit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run the stream over everything available, then each table's latest commit."""
+    """Run the stream over everything available, keeping the per-table table current
+    after every batch; returns each table's latest commit."""
     root = state_root(spark, "stream_last_commit", data_dir, state_dir)
-    run_to_end(start_commit_file_stream(spark, table_path(data_dir, "txn_log_lines"), root))
+    run_to_end(start_commit_file_stream(spark, table_path(data_dir, "txn_log_lines"), root,
+                                        on_batch=refresh_last_commit))
     return last_commit_from_state(spark, root)
 
 
 def stream_hourly_commits(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run the stream over everything available, then commits per table and UTC hour."""
+    """Run the stream over everything available, keeping the hourly window counts
+    current after every batch; returns commits per table and UTC hour."""
     root = state_root(spark, "stream_hourly_commits", data_dir, state_dir)
-    run_to_end(start_commit_file_stream(spark, table_path(data_dir, "txn_log_lines"), root))
+    run_to_end(start_commit_file_stream(spark, table_path(data_dir, "txn_log_lines"), root,
+                                        on_batch=refresh_hourly_commits))
     return hourly_commits_from_state(spark, root)

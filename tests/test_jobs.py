@@ -33,13 +33,16 @@ def test_commit_stream_survives_restart(spark, small_dir, scratch):
     src = os.path.join(scratch, "lines")
     _split_table(os.path.join(small_dir, "txn_log_lines.parquet"), src, 6)
     root = os.path.join(scratch, "state")
-    q = stream_commits.start_commit_file_stream(spark, src, root, max_files_per_trigger=2)
+    q = stream_commits.start_commit_file_stream(spark, src, root, max_files_per_trigger=2,
+                                                on_batch=stream_commits.refresh_last_commit)
     run_to_end(q)
+    written = sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "last_commit")).collect())
     # A second run over the same folder resumes and finds nothing new.
     run_to_end(stream_commits.start_commit_file_stream(spark, src, root, max_files_per_trigger=2))
     got = sorted(tuple(r) for r in stream_commits.last_commit_from_state(spark, root).collect())
     want = sorted(tuple(r) for r in commits.run_table_last_commit(spark, small_dir).collect())
     assert got == want
+    assert written == want
     hourly = stream_commits.hourly_commits_from_state(spark, root)
     direct = commits.run_scan_commit_history(spark, small_dir).groupBy(
         "db_name", "table_name", F.window("commit_ts", "1 hour").start.alias("window_start")
