@@ -29,6 +29,7 @@ def reachable(start: DataFrame, edges: DataFrame, keys: list[str], with_depth: b
     visited = start.select(*keys, "node").distinct().withColumn("depth", F.lit(0))
     frontier = visited
     depth = 0
+    held: list[DataFrame] = []
     while True:
         depth += 1
         step = frontier.alias("f").join(
@@ -37,15 +38,28 @@ def reachable(start: DataFrame, edges: DataFrame, keys: list[str], with_depth: b
         ).select(*[F.col(f"f.{k}").alias(k) for k in keys], F.col("e.dst").alias("node"))
         new = step.distinct().join(visited.select(*keys, "node"), [*keys, "node"], "left_anti")
         new = new.withColumn("depth", F.lit(depth)).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(new)
         if new.isEmpty():
             break
         visited = visited.unionByName(new)
         if depth % CHECKPOINT_EVERY == 0:
             visited = cut_lineage(visited)
         frontier = new
+    visited = _release(visited, held)
     return visited if with_depth else visited.drop("depth")
 
 
+def _release(result: DataFrame, held: list[DataFrame]) -> DataFrame:
+    """Checkpoint the result and unpersist the per-round frames, when a shared
+    checkpoint folder is configured; otherwise keep them (the result still
+    reads from them)."""
+    cut = cut_lineage(result)
+    if cut is not result:
+        for frame in held:
+            frame.unpersist()
+    return cut
+
+
 def pair_closure(pairs: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
     """Transitive closure from every root: (keys..., root, node, depth).
 
@@ -58,6 +72,7 @@ def pair_closure(pairs: DataFrame, edges: DataFrame, keys: list[str]) -> DataFra
     visited = start.distinct().withColumn("depth", F.lit(0))
     frontier = visited
     depth = 0
+    held: list[DataFrame] = []
     while True:
         depth += 1
         step = frontier.alias("f").join(
@@ -69,10 +84,12 @@ def pair_closure(pairs: DataFrame, edges: DataFrame, keys: list[str]) -> DataFra
         )
         new = step.distinct().join(visited.select(*keys, "node"), [*keys, "node"], "left_anti")
         new = new.withColumn("depth", F.lit(depth)).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(new)
         if new.isEmpty():
             break
         visited = visited.unionByName(new)
         if depth % CHECKPOINT_EVERY == 0:
             visited = cut_lineage(visited)
         frontier = new
+    visited = _release(visited, held)
     return visited.select(*keys, F.col("node.root").alias("root"), F.col("node.node").alias("node"), "depth")

@@ -110,12 +110,14 @@ def reachable_listing_rows(rows: DataFrame, root: str = USERS_ROOT) -> DataFrame
     edges = rows.where(F.col("file_type") == "DIRECTORY").select(
         *CAP, F.col("listed_path").alias("src"), F.col("file_path").alias("dst")
     )
-    nodes = reachable(homes, edges, CAP)
-    cond = [
-        rows["workspace"] == nodes["workspace"],
-        rows["captured_at"] == nodes["captured_at"],
-        rows["listed_path"] == nodes["node"],
-    ]
+    nodes = reachable(homes, edges, CAP).select(
+        F.col("workspace").alias("_ws"), F.col("captured_at").alias("_cap"), F.col("node").alias("_node")
+    )
+    cond = (
+        (F.col("workspace") == F.col("_ws"))
+        & (F.col("captured_at") == F.col("_cap"))
+        & (F.col("listed_path") == F.col("_node"))
+    )
     return rows.join(nodes, cond, "left_semi")
 
 
