@@ -72,15 +72,36 @@ _TYPE_OF_SCHEMA = {
 }
 
 
-def _literal_map(d: dict) -> Column:
-    return F.create_map(*[F.lit(x) for kv in d.items() for x in kv])
+def sql_map(d: dict) -> str:
+    """SQL text of a literal map<string,string>."""
+    return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in d.items()) + ")"
+
+
+def sql_path(path: str) -> str:
+    """Dotted key path as a variant path literal: ``a.b`` -> ``'$.a.b'``."""
+    return "'$'" if path in ("", "$") else f"'$.{path}'"
+
+
+def get_sql(rec: str, path: str, type_: str = "variant") -> str:
+    """SQL text: value at ``path`` of the variant column ``rec`` (NULL when absent)."""
+    if type_ == "variant":
+        return f"variant_get({rec}, {sql_path(path)}, 'variant')"
+    return f"try_variant_get({rec}, {sql_path(path)}, '{type_}')"
+
+
+def json_type_sql(v: str) -> str:
+    """SQL text of the JSON type name of a variant expression: absent, null,
+    object, array, string, integer, number or boolean. ``schema_of_variant``
+    is evaluated once."""
+    head = f"regexp_extract(coalesce(schema_of_variant({v}), 'ABSENT'), '^[A-Z]+', 0)"
+    return f"coalesce(element_at({sql_map(_TYPE_OF_SCHEMA)}, {head}), 'number')"
 
 
 def json_type(v: Column) -> Column:
-    """JSON type name of a variant: absent, null, object, array, string,
-    integer, number or boolean. ``schema_of_variant`` is evaluated once."""
+    """JSON type name of a variant column (see ``json_type_sql``)."""
     head = F.regexp_extract(F.coalesce(F.schema_of_variant(v), F.lit("ABSENT")), r"^[A-Z]+", 0)
-    return F.coalesce(F.element_at(_literal_map(_TYPE_OF_SCHEMA), head), F.lit("number"))
+    lookup = F.create_map(*[F.lit(x) for kv in _TYPE_OF_SCHEMA.items() for x in kv])
+    return F.coalesce(F.element_at(lookup, head), F.lit("number"))
 
 
 @dataclass(frozen=True)
@@ -88,8 +109,8 @@ class FieldRule:
     """One key of a strict record check.
 
     ``allowed`` lists the JSON types the value may have. ``required`` means an
-    absent key fails. ``only_if`` limits the rule to records where the given
-    condition (a function of the record) holds.
+    absent key fails. ``only_if`` limits the rule to records where a condition
+    holds: a function from the record column's name to SQL text.
     """
 
     path: str
@@ -104,8 +125,8 @@ class RecordCheck:
 
     rules: tuple[FieldRule, ...] = field(default_factory=tuple)
 
-    def failure(self, rec: Column) -> Column:
-        """struct<field string, reason string> of the first failing rule, or NULL.
+    def failure_sql(self, rec: str = "rec") -> str:
+        """SQL text of struct<field string, reason string> of the first failing rule, or NULL.
 
         reason is ``missing`` for an absent key (which includes keys below a
         parent that is not an object) and ``type`` for a value of another
@@ -117,8 +138,12 @@ class RecordCheck:
         for rule in self.rules:
             outcome = {t: "" for t in rule.allowed}
             outcome["absent"] = "missing" if rule.required else ""
-            reason = F.coalesce(F.element_at(_literal_map(outcome), json_type(vget(rec, rule.path))), F.lit("type"))
+            reason = f"coalesce(element_at({sql_map(outcome)}, {json_type_sql(get_sql(rec, rule.path))}), 'type')"
             if rule.only_if is not None:
-                reason = F.when(rule.only_if(rec), reason).otherwise(F.lit(""))
-            items.append(F.struct(F.lit(rule.path).alias("field"), reason.alias("reason")))
-        return F.get(F.filter(F.array(*items), lambda x: x["reason"] != ""), 0)
+                reason = f"CASE WHEN {rule.only_if(rec)} THEN {reason} ELSE '' END"
+            items.append(f"named_struct('field', '{rule.path}', 'reason', {reason})")
+        return f"get(filter(array({', '.join(items)}), x -> x.reason <> ''), 0)"
+
+    def failure(self, rec: str = "rec") -> Column:
+        """The first failing rule as a column (one expression parsed by Spark)."""
+        return F.expr(self.failure_sql(rec))

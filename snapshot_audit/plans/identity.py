@@ -33,7 +33,7 @@ def direct_members(pages: DataFrame, captures: list[Capture] | None = None) -> D
     Groups failing the groups check are left out; unresolved members too.
     """
     recs = listing_records(pages, ["users", "groups"], captures)
-    groups = recs.where((F.col("kind") == "groups") & GROUPS.check.failure(F.col("rec")).isNull()).select(
+    groups = recs.where((F.col("kind") == "groups") & GROUPS.check.failure("rec").isNull()).select(
         *CAP, _id(F.col("rec")).alias("gid"), vstr(F.col("rec"), "displayName").alias("group_name"), "rec"
     )
     users = recs.where(F.col("kind") == "users").select(

@@ -32,7 +32,7 @@ def run_pool_capacity_by_node_type(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def cluster_runtime_inventory(pages: DataFrame) -> DataFrame:
-    recs = listing_records(pages, ["clusters"]).where(CLUSTERS.check.failure(F.col("rec")).isNull())
+    recs = listing_records(pages, ["clusters"]).where(CLUSTERS.check.failure("rec").isNull())
     rows = recs.select(
         *CAP,
         F.try_variant_get(F.col("rec"), "$['spark_version']", "string").alias("dbr_version"),
@@ -62,13 +62,13 @@ def dangling_references(pages: DataFrame) -> DataFrame:
     pool_ids = recs.where(F.col("kind") == "instance_pools").select(
         *CAP, _string_at("instance_pool_id").alias("id")
     ).where(F.col("id").isNotNull()).distinct()
-    jobs = recs.where((F.col("kind") == "jobs") & JOBS.check.failure(F.col("rec")).isNull()).select(
+    jobs = recs.where((F.col("kind") == "jobs") & JOBS.check.failure("rec").isNull()).select(
         *CAP,
         F.lit("job").alias("referrer_kind"),
         F.try_variant_get(F.col("rec"), "$['settings']['name']", "string").alias("referrer_name"),
         _string_at("settings.existing_cluster_id").alias("missing_id"),
     )
-    clusters = recs.where((F.col("kind") == "clusters") & CLUSTERS.check.failure(F.col("rec")).isNull()).select(
+    clusters = recs.where((F.col("kind") == "clusters") & CLUSTERS.check.failure("rec").isNull()).select(
         *CAP,
         F.lit("cluster").alias("referrer_kind"),
         F.try_variant_get(F.col("rec"), "$['cluster_name']", "string").alias("referrer_name"),

@@ -8,13 +8,12 @@ drift reports and the migration checks are all driven by these specs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapshot_audit.functions.json import FieldRule, RecordCheck, is_object, vget, vstr
+from snapshot_audit.functions.json import FieldRule, RecordCheck, get_sql
 
 STR = ("string", "null")
 INT = ("integer", "null")
@@ -29,12 +28,21 @@ class KindSpec:
     kind: str
     envelope: str
     check: RecordCheck
-    # (output column, SQL type, expression of the record variant), in order.
-    columns: tuple[tuple[str, str, Callable[[Column], Column]], ...]
+    # (output column, SQL type, SQL template of the value; {rec} is the record column), in order.
+    columns: tuple[tuple[str, str, str], ...]
     name_column: str
 
-    def output_columns(self, rec: Column) -> list[Column]:
-        return [expr(rec).cast(type_).alias(name) for name, type_, expr in self.columns]
+    def column_sql(self, rec: str = "rec") -> list[str]:
+        """SQL text of each output value, cast to its type."""
+        return [f"CAST({tmpl.format(rec=rec)} AS {type_})" for _, type_, tmpl in self.columns]
+
+    def output_columns(self, rec: str = "rec") -> list[Column]:
+        return [F.expr(sql).alias(name) for sql, (name, _, _) in zip(self.column_sql(rec), self.columns)]
+
+    def row_json_sql(self, rec: str = "rec") -> str:
+        """SQL text of the normalized row as a JSON object, columns in order, nulls written."""
+        fields = ", ".join(f"'{name}', {sql}" for sql, (name, _, _) in zip(self.column_sql(rec), self.columns))
+        return f"to_json(named_struct({fields}), map('ignoreNullFields', 'false'))"
 
     @property
     def column_names(self) -> list[str]:
@@ -45,22 +53,26 @@ class KindSpec:
         return ", ".join(f"{name} {type_}" for name, type_, _ in self.columns)
 
 
-def _is_keyvault(rec: Column) -> Column:
-    return F.coalesce(vstr(rec, "backend_type") == "AZURE_KEYVAULT", F.lit(False))
+def _is_keyvault(rec: str) -> str:
+    return f"coalesce({get_sql(rec, 'backend_type', 'string')} = 'AZURE_KEYVAULT', false)"
+
+
+def _schedule_is_object(rec: str) -> str:
+    return f"try_variant_get({rec}, '$.settings.schedule', 'struct<>') IS NOT NULL"
 
 
-def _schedule_is_object(rec: Column) -> Column:
-    return is_object(vget(rec, "settings.schedule"))
+def _text(path: str, type_: str = "string") -> str:
+    # SQL template of a field value; {rec} is filled in with the record column.
+    return "try_variant_get({rec}, '$." + path + "', '" + type_ + "')"
 
 
-def _flag(rec: Column, backend: str) -> Column:
+def _flag(backend: str) -> str:
     # Booleans held as text, as the migration report has always shown them.
-    return F.when(vstr(rec, "backend_type") == backend, F.lit("true")).otherwise(F.lit("false"))
+    return "CASE WHEN " + _text("backend_type") + f" = '{backend}' THEN 'true' ELSE 'false' END"
 
 
-def _base_name(path: Column) -> Column:
-    # Text after the last '/', the whole path without one, '' after a trailing '/'.
-    return F.substring_index(path, "/", -1)
+def _keyvault_only(path: str) -> str:
+    return "CASE WHEN coalesce(" + _text("backend_type") + " = 'AZURE_KEYVAULT', false) THEN " + _text(path) + " END"
 
 
 USERS = KindSpec(
@@ -72,9 +84,9 @@ USERS = KindSpec(
         FieldRule("displayName", STR, required=False),
     )),
     columns=(
-        ("displayName", "string", lambda r: vstr(r, "displayName")),
-        ("userName", "string", lambda r: vstr(r, "userName")),
-        ("active", "boolean", lambda r: vstr(r, "active", "boolean")),
+        ("displayName", "string", _text("displayName")),
+        ("userName", "string", _text("userName")),
+        ("active", "boolean", _text("active", "boolean")),
     ),
     name_column="userName",
 )
@@ -83,7 +95,7 @@ GROUPS = KindSpec(
     kind="groups",
     envelope="Resources",
     check=RecordCheck((FieldRule("displayName", STR),)),
-    columns=(("displayName", "string", lambda r: vstr(r, "displayName")),),
+    columns=(("displayName", "string", _text("displayName")),),
     name_column="displayName",
 )
 
@@ -98,13 +110,11 @@ SECRET_SCOPES = KindSpec(
         FieldRule("keyvault_metadata.dns_name", STR, only_if=_is_keyvault),
     )),
     columns=(
-        ("name", "string", lambda r: vstr(r, "name")),
-        ("databricks_scope", "string", lambda r: _flag(r, "DATABRICKS")),
-        ("azure_keyvault_scope", "string", lambda r: _flag(r, "AZURE_KEYVAULT")),
-        ("keyvault_resource_id", "string",
-         lambda r: F.when(_is_keyvault(r), vstr(r, "keyvault_metadata.resource_id"))),
-        ("keyvault_dns_name", "string",
-         lambda r: F.when(_is_keyvault(r), vstr(r, "keyvault_metadata.dns_name"))),
+        ("name", "string", _text("name")),
+        ("databricks_scope", "string", _flag("DATABRICKS")),
+        ("azure_keyvault_scope", "string", _flag("AZURE_KEYVAULT")),
+        ("keyvault_resource_id", "string", _keyvault_only("keyvault_metadata.resource_id")),
+        ("keyvault_dns_name", "string", _keyvault_only("keyvault_metadata.dns_name")),
     ),
     name_column="name",
 )
@@ -122,13 +132,12 @@ INSTANCE_POOLS = KindSpec(
         FieldRule("enable_elastic_disk", BOOL),
     )),
     columns=(
-        ("name", "string", lambda r: vstr(r, "instance_pool_name")),
-        ("min_idle_instances", "bigint", lambda r: vstr(r, "min_idle_instances", "bigint")),
-        ("node_type_id", "string", lambda r: vstr(r, "node_type_id")),
-        ("autotermination_minutes", "bigint",
-         lambda r: vstr(r, "idle_instance_autotermination_minutes", "bigint")),
-        ("instance_availability", "string", lambda r: vstr(r, "azure_attributes.availability")),
-        ("elastic_disk_enabled", "boolean", lambda r: vstr(r, "enable_elastic_disk", "boolean")),
+        ("name", "string", _text("instance_pool_name")),
+        ("min_idle_instances", "bigint", _text("min_idle_instances", "bigint")),
+        ("node_type_id", "string", _text("node_type_id")),
+        ("autotermination_minutes", "bigint", _text("idle_instance_autotermination_minutes", "bigint")),
+        ("instance_availability", "string", _text("azure_attributes.availability")),
+        ("elastic_disk_enabled", "boolean", _text("enable_elastic_disk", "boolean")),
     ),
     name_column="name",
 )
@@ -146,12 +155,12 @@ CLUSTERS = KindSpec(
         FieldRule("node_type_id", STR),
     )),
     columns=(
-        ("cluster_name", "string", lambda r: vstr(r, "cluster_name")),
-        ("dbr_version", "string", lambda r: vstr(r, "spark_version")),
-        ("first_on_demand", "bigint", lambda r: vstr(r, "azure_attributes.first_on_demand", "bigint")),
-        ("availability", "string", lambda r: vstr(r, "azure_attributes.availability")),
-        ("autotermination_minutes", "bigint", lambda r: vstr(r, "autotermination_minutes", "bigint")),
-        ("instance_type", "string", lambda r: vstr(r, "node_type_id")),
+        ("cluster_name", "string", _text("cluster_name")),
+        ("dbr_version", "string", _text("spark_version")),
+        ("first_on_demand", "bigint", _text("azure_attributes.first_on_demand", "bigint")),
+        ("availability", "string", _text("azure_attributes.availability")),
+        ("autotermination_minutes", "bigint", _text("autotermination_minutes", "bigint")),
+        ("instance_type", "string", _text("node_type_id")),
     ),
     name_column="cluster_name",
 )
@@ -170,12 +179,12 @@ JOBS = KindSpec(
         FieldRule("settings.schedule.timezone_id", STR, only_if=_schedule_is_object),
     )),
     columns=(
-        ("job_name", "string", lambda r: vstr(r, "settings.name")),
-        ("job_type", "string", lambda r: vstr(r, "job_type")),
-        ("job_format", "string", lambda r: vstr(r, "settings.format")),
-        ("cron_schedule", "string", lambda r: vstr(r, "settings.schedule.quartz_cron_expression")),
-        ("timezone", "string", lambda r: vstr(r, "settings.schedule.timezone_id")),
-        ("timeout_seconds", "bigint", lambda r: vstr(r, "settings.timeout_seconds", "bigint")),
+        ("job_name", "string", _text("settings.name")),
+        ("job_type", "string", _text("job_type")),
+        ("job_format", "string", _text("settings.format")),
+        ("cron_schedule", "string", _text("settings.schedule.quartz_cron_expression")),
+        ("timezone", "string", _text("settings.schedule.timezone_id")),
+        ("timeout_seconds", "bigint", _text("settings.timeout_seconds", "bigint")),
     ),
     name_column="job_name",
 )
@@ -188,9 +197,10 @@ OBJECTS = KindSpec(
         FieldRule("object_type", STR),
     )),
     columns=(
-        ("file_name", "string", lambda r: _base_name(vstr(r, "path"))),
-        ("file_path", "string", lambda r: vstr(r, "path")),
-        ("file_type", "string", lambda r: vstr(r, "object_type")),
+        # Text after the last '/', the whole path without one, '' after a trailing '/'.
+        ("file_name", "string", "substring_index(" + _text("path") + ", '/', -1)"),
+        ("file_path", "string", _text("path")),
+        ("file_type", "string", _text("object_type")),
     ),
     name_column="file_path",
 )

@@ -132,24 +132,28 @@ def listing_records(
     return page_records(eff)
 
 
-def record_failure(rec: Column, kind: Column, kinds: list[str] | None = None) -> Column:
-    """First failing rule of the kind's strict check, or NULL for a good record."""
-    expr = None
-    for name in kinds or list(KINDS):
-        fail = KINDS[name].check.failure(rec)
-        expr = F.when(kind == name, fail) if expr is None else expr.when(kind == name, fail)
-    return expr.cast(FAILURE_TYPE)
+def record_failure_sql(kinds: list[str] | None = None, rec: str = "rec", kind: str = "kind") -> str:
+    """SQL text: the first failing rule of the record's kind, or NULL for a good record."""
+    branches = " ".join(
+        f"WHEN {kind} = '{name}' THEN {KINDS[name].check.failure_sql(rec)}" for name in (kinds or list(KINDS))
+    )
+    return f"CAST(CASE {branches} END AS {FAILURE_TYPE})"
+
+
+def record_failure(kinds: list[str] | None = None, rec: str = "rec", kind: str = "kind") -> Column:
+    """First failing rule of the kind's strict check, or NULL (one parsed expression)."""
+    return F.expr(record_failure_sql(kinds, rec, kind))
 
 
 def with_failure(records: DataFrame, kinds: list[str] | None = None) -> DataFrame:
-    return records.withColumn("failure", record_failure(F.col("rec"), F.col("kind"), kinds))
+    return records.withColumn("failure", record_failure(kinds))
 
 
 def normalize(records: DataFrame, spec: KindSpec, keep: list[str] | None = None) -> DataFrame:
     """Typed rows of the records that pass the kind's strict check."""
     keep = ["workspace", "captured_at"] if keep is None else keep
-    checked = records.where(F.col("kind") == spec.kind).where(spec.check.failure(F.col("rec")).isNull())
-    return checked.select(*keep, *spec.output_columns(F.col("rec")))
+    checked = records.where(F.col("kind") == spec.kind).where(spec.check.failure("rec").isNull())
+    return checked.select(*keep, *spec.output_columns("rec"))
 
 
 def normalized(

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_audit.functions.json import vstr
 from snapshot_audit.operators.bag import bag_counts_by_side, bag_union, expand_surplus, surplus_of
 from snapshot_audit.plans.captures import SOURCE_PREFIX, Capture, list_captures, resolve_capture, resolve_sides
 from snapshot_audit.plans.kinds import KINDS
@@ -187,19 +186,17 @@ def check_contributions(eff: DataFrame, init_path: str = INIT_SCRIPTS_PATH) -> t
         "workspace", "captured_at", "kind", "check_name", "in_home",
         F.explode(envelope_records(F.col("doc"), F.col("kind"))).alias("rec"),
     )
-    rec = F.col("rec")
-    key = None
+    file_type = "try_variant_get(rec, '$.object_type', 'string')"
+    branches = []
     for check in CHECKS:
-        spec = KINDS[check.kind]
-        k = F.to_json(F.struct(*spec.output_columns(rec)), {"ignoreNullFields": "false"})
+        row = KINDS[check.kind].row_json_sql("rec")
         if check.name == "user_notebooks":
-            file_type = vstr(rec, "object_type")
-            k = F.when(F.col("in_home") & file_type.isNotNull() & (file_type != "DIRECTORY"), k)
-        cond = F.col("check_name") == check.name
-        key = F.when(cond, k) if key is None else key.when(cond, k)
+            row = f"CASE WHEN in_home AND {file_type} IS NOT NULL AND {file_type} <> 'DIRECTORY' THEN {row} END"
+        branches.append(f"WHEN check_name = '{check.name}' THEN {row}")
+    key = F.expr("CASE " + " ".join(branches) + " END")
     record_rows = (
         recs.select("workspace", "captured_at", "check_name", "in_home", "rec",
-                    record_failure(rec, F.col("kind")).isNotNull().alias("bad"))
+                    record_failure().isNotNull().alias("bad"))
         .select("workspace", "captured_at", "check_name", "bad", F.when(~F.col("bad"), key).alias("key"))
     )
     return page_checks.select("workspace", "captured_at", "check_name", "failed"), record_rows

@@ -40,7 +40,7 @@ def config_json(config: Column) -> Column:
 def pool_create_configs(pages: DataFrame, captures: list[Capture] | None = None) -> DataFrame:
     """(workspace, captured_at, config) for every pool record passing the strict check."""
     recs = listing_records(pages, ["instance_pools"], captures)
-    good = recs.where(INSTANCE_POOLS.check.failure(F.col("rec")).isNull())
+    good = recs.where(INSTANCE_POOLS.check.failure("rec").isNull())
     return good.select(*CAP, pool_config(F.col("rec")).alias("config"))
 
 

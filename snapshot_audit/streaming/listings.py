@@ -61,8 +61,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         recs = page_records(eff).persist()
         for kind, spec in KINDS.items():
             keep = ["page_id", "workspace", "captured_at"] + (["listed_path"] if kind == "objects" else [])
-            checked = recs.where(F.col("kind") == kind).where(spec.check.failure(F.col("rec")).isNull())
-            typed = checked.select(*keep, *spec.output_columns(F.col("rec")))
+            checked = recs.where(F.col("kind") == kind).where(spec.check.failure("rec").isNull())
+            typed = checked.select(*keep, *spec.output_columns("rec"))
             write_batch(typed, f"{root}/typed/{kind}", batch_id, ["workspace", "captured_at"])
         write_batch(quarantine(recs), f"{root}/quarantine", batch_id)
         recs.unpersist()
