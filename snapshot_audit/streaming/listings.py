@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from snapshot_audit.functions.json import parse_object
 from snapshot_audit.plans.captures import SOURCE_PREFIX, TARGET_PREFIX, Capture
 from snapshot_audit.plans.kinds import KINDS
-from snapshot_audit.plans.listings import PAGE_KEY, effective_pages, page_records, quarantine
+from snapshot_audit.plans.listings import PAGE_KEY, effective_pages, envelope_records, page_records, quarantine
 from snapshot_audit.plans.reconcile import verdicts_from_effective
 from snapshot_audit.sources.tables import LISTING_PAGES_SCHEMA, table_path
 from snapshot_audit.streaming.common import read_batches, run_to_end, state_root, stream_input, write_batch
 
-FETCH_SCHEMA = LISTING_PAGES_SCHEMA + ", valid boolean"
+FETCH_SCHEMA = LISTING_PAGES_SCHEMA + ", valid boolean, n_records int"
 QUARANTINE_SCHEMA = (
     "page_id bigint, workspace string, captured_at timestamp, kind string, field string, reason string, "
     "record string"
@@ -39,9 +39,16 @@ LISTING_PAGES_SCHEMA_COLUMNS = [c.split()[0] for c in LISTING_PAGES_SCHEMA.split
 
 
 def _fetch_rows(batch: DataFrame) -> DataFrame:
-    valid = (F.col("status") == 200) & parse_object(F.col("body")).isNotNull()
-    return batch.withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(
-        "body", F.when(F.col("valid"), F.col("body"))
+    """Fetch rows with ``valid`` and ``n_records`` (records in a valid body), parsing each body once."""
+    doc = F.when(F.col("status") == 200, parse_object(F.col("body")))
+    parsed = batch.withColumn("_doc", doc)
+    valid = F.col("_doc").isNotNull()
+    return parsed.select(
+        *[c for c in batch.columns if c != "body"],
+        F.when(valid, F.col("body")).alias("body"),
+        valid.alias("valid"),
+        F.when(valid, F.coalesce(F.size(envelope_records(F.col("_doc"), F.col("kind"))), F.lit(0)))
+        .cast("int").alias("n_records"),
     )
 
 
@@ -54,7 +61,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch of raw fetch rows into the ingest tables."""
     fetches = _fetch_rows(batch).persist()
     try:
-        write_batch(fetches.select(*LISTING_PAGES_SCHEMA_COLUMNS, "valid"), f"{root}/fetches", batch_id)
+        write_batch(fetches.select(*LISTING_PAGES_SCHEMA_COLUMNS, "valid", "n_records"), f"{root}/fetches", batch_id)
         eff = fetches.where(F.col("valid")).select(
             *PAGE_KEY, "page_id", "fetched_at", parse_object(F.col("body")).alias("doc"), F.lit(False).alias("failed")
         )
@@ -66,8 +73,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             write_batch(typed, f"{root}/typed/{kind}", batch_id, ["workspace", "captured_at"])
         write_batch(quarantine(recs), f"{root}/quarantine", batch_id)
         recs.unpersist()
-        log = read_batches(batch.sparkSession, f"{root}/fetches", FETCH_SCHEMA)
-        failed = effective_pages(log).where(F.col("failed")).select(*PAGE_KEY, "fetches", "error_fetches")
+        failed = page_states(batch.sparkSession, root).where(F.col("failed")).select(*PAGE_KEY, "fetches")
         failed.write.mode("overwrite").parquet(f"{root}/failed_pages")
     finally:
         fetches.unpersist()
@@ -88,20 +94,39 @@ def start_ingest(spark: SparkSession, source_path: str, root: str, available_now
     return writer.start()
 
 
+def page_states(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: the effective fetch's page_id and record count, from the stored
+    flags of the fetch log (no body is parsed)."""
+    log = read_batches(spark, f"{root}/fetches", FETCH_SCHEMA)
+    agg = log.groupBy(*PAGE_KEY).agg(
+        F.max_by(F.struct("page_id", "n_records"), F.when(F.col("valid"), F.struct("fetched_at", "page_id")))
+        .alias("eff"),
+        F.count(F.lit(1)).alias("fetches"),
+    )
+    return agg.select(
+        *PAGE_KEY,
+        F.col("eff.page_id").alias("page_id"),
+        F.col("eff.n_records").alias("n_records"),
+        F.col("eff").isNull().alias("failed"),
+        "fetches",
+    )
+
+
 def effective_from_log(spark: SparkSession, root: str) -> DataFrame:
-    """Effective pages over every fetch ingested so far."""
-    log = read_batches(spark, f"{root}/fetches", FETCH_SCHEMA).drop("batch_id", "valid")
+    """Effective pages over every fetch ingested so far, with parsed bodies."""
+    log = read_batches(spark, f"{root}/fetches", FETCH_SCHEMA).drop("batch_id", "valid", "n_records")
     return effective_pages(log)
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per (workspace, captured_at, kind): pages, failed pages, records, loaded, quarantined."""
-    eff = effective_from_log(spark, root).persist()
-    pages = eff.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("failed")).alias("failed_pages")
+    states = page_states(spark, root).persist()
+    pages = states.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("failed")).alias("failed_pages"),
+        F.sum("n_records").alias("records"),
     )
-    current = eff.where(~F.col("failed")).select("page_id")
-    records = page_records(eff).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("records"))
+    current = states.where(~F.col("failed")).select("page_id")
     loaded_parts = []
     for kind in KINDS:
         typed = read_batches(spark, f"{root}/typed/{kind}", typed_schema(kind))
@@ -113,7 +138,7 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     loaded = loaded_parts[0]
     for part in loaded_parts[1:]:
         loaded = loaded.unionByName(part)
-    j = pages.join(records, GROUP, "left").join(loaded, GROUP, "left")
+    j = pages.join(loaded, GROUP, "left")
     rec = F.coalesce(F.col("records"), F.lit(0))
     load = F.coalesce(F.col("loaded"), F.lit(0))
     return j.select(
@@ -129,7 +154,7 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 def current_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined records of the current effective fetches."""
     q = read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    current = effective_from_log(spark, root).where(~F.col("failed")).select("page_id")
+    current = page_states(spark, root).where(~F.col("failed")).select("page_id")
     return q.join(current, "page_id", "left_semi").drop("batch_id")
 
 
