@@ -13,6 +13,7 @@ from snapshot_audit.sources import read_listing_pages
 from snapshot_audit.plans import (
     catalog,
     commits,
+    drift,
     identity,
     inventory,
     listings,
@@ -72,6 +73,8 @@ REPORTS = {
     "table_owner_status": catalog.run_table_owner_status,
     "dangling_references": inventory.run_dangling_references,
     "approx_missing_counts": reconcile.run_approx_missing_counts,
+    "drift_by_name": drift.run_drift_by_name,
+    "field_drift": drift.run_field_drift,
 }
 
 
