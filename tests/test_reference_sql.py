@@ -22,7 +22,10 @@ from snapshot_audit.plans import (
     quality,
     reconcile,
     reviews,
+    sync,
 )
+from snapshot_audit.streaming import commits as stream_commits
+from snapshot_audit.streaming import listings as stream_listings
 
 REPORTS = {
     "catalog_tables": catalog.run_catalog_tables,
@@ -76,7 +79,16 @@ REPORTS = {
     "drift_by_name": drift.run_drift_by_name,
     "field_drift": drift.run_field_drift,
     "snapshot_diff": reconcile.run_snapshot_diff,
+    "union_listings": reconcile.run_union_listings,
+    "export_pool_configs": sync.run_export_pool_configs,
+    "plan_pool_sync": sync.run_plan_pool_sync,
+    "approx_top_writers": commits.run_approx_top_writers,
+    "stream_hourly_commits": stream_commits.stream_hourly_commits,
+    "stream_last_commit": stream_commits.stream_last_commit,
+    "stream_migration_monitor": stream_listings.stream_migration_monitor,
 }
+# Queries whose result equals another query's reference SQL.
+SQL_OF = {"stream_last_commit": "table_last_commit", "stream_migration_monitor": "validate_migration"}
 
 
 FAILING_ON_FAILED_PAGES = {name for name in REPORTS if name.startswith("diff_") or name == "missing_groups"}
@@ -94,7 +106,7 @@ def _latest_captures_have_failed_pages(spark, data_dir) -> bool:
 def test_report_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     try:
-        assert_same_bag(REPORTS[name](spark, data_dir), data_dir, oracle.reference_sql(name))
+        assert_same_bag(REPORTS[name](spark, data_dir), data_dir, oracle.reference_sql(SQL_OF.get(name, name)))
     except Exception as exc:
         # A check must fail when a page it reads never succeeded; SQL cannot say that.
         if name in FAILING_ON_FAILED_PAGES and "page without a successful fetch" in str(exc):
