@@ -25,7 +25,8 @@ SQL_NAMES = (
     "pool_capacity_by_node_type", "cluster_runtime_inventory", "object_counts_by_root", "unlisted_directories",
     "orphan_homes", "inactive_user_homes", "table_owner_status", "dangling_references", "approx_missing_counts",
     "named_rows", "drift_by_name", "field_drift", "snapshot_diff", "stream_hourly_commits", "union_listings",
-    "pool_configs", "export_pool_configs", "plan_pool_sync", "approx_top_writers",
+    "pool_configs", "export_pool_configs", "plan_pool_sync", "approx_top_writers", "pool_sync_missing_only",
+    "commit_rate_anomalies", "ingest_listing_pages", "notebook_tree_diff",
 )
 
 
