@@ -52,26 +52,26 @@ def _encoder(tokenizer_file: str):
     known = sys.modules.setdefault("_known_words", types.ModuleType("_known_words")).__dict__
     if known.get("path") != path:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known.update(path=path, tokenizer=Tokenizer.from_file(path), words=pa.array([], pa.large_string()), ends=np.zeros(1, np.int64), ids=np.zeros(0, np.uint32))
+        known.update(path=path, tokenizer=Tokenizer.from_file(path), words=pa.array([], pa.large_string()), ends=np.zeros(1, np.int64), ids=np.zeros(0, np.uint16))
 
     def learn(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         coded = known["tokenizer"].encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        ids, of = np.array(coded.ids, np.uint32), np.array([w for w in coded.word_ids], np.int64)
-        return ids, np.bincount(of, minlength=len(words)) if len(of) else np.zeros(len(words), np.int64)
+        if max(coded.ids, default=0) >= 1 << 16:
+            raise ValueError(f"{path} has ids of more than 16 bits")
+        return np.array(coded.ids, np.uint16), np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
         at = pc.index_in(words.dictionary, value_set=known["words"])
+        is_new = pc.is_null(at).to_numpy(zero_copy_only=False)
         new = words.dictionary.filter(pc.is_null(at))
-        new = new.filter(pc.not_equal(new, ""))
-        ids, sizes = learn(new) if len(new) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        ids, sizes = learn(new)
         ends = np.concatenate([known["ends"], known["ends"][-1] + np.cumsum(sizes)])
         all_ids = np.concatenate([known["ids"], ids])
         all_words = pa.concat_arrays([known["words"], new.cast(pa.large_string())])
-        at = pc.index_in(words.dictionary, value_set=all_words)
-        begin = pc.fill_null(pc.take(pa.array(ends[:-1]), at), 0).to_numpy(zero_copy_only=False)
-        size = pc.fill_null(pc.take(pa.array(np.diff(ends)), at), 0).to_numpy(zero_copy_only=False)
+        at = np.where(is_new, len(known["words"]) + np.cumsum(is_new) - 1, pc.fill_null(at, 0).to_numpy(zero_copy_only=False))
+        begin, size = ends[at], np.diff(ends)[at]
         if len(all_words) <= MEMORY_WORDS:
             known.update(words=all_words, ends=ends, ids=all_ids)
         codes = words.indices.to_numpy()
@@ -84,7 +84,7 @@ def _encoder(tokenizer_file: str):
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str = TOKENIZER, end_id: int = END_ID, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, ids) of every row: the text's ids and ``end_id``, as little-endian unsigned 32-bit integers.
+    """(id, ids) of every row: the text's ids and ``end_id``, as little-endian unsigned 16-bit integers.
 
     Null and empty texts have the end id alone. ``tokenizer_file`` is a path, or
     a name in the folder that TOKENIZER_DIR names on each machine.
@@ -96,8 +96,8 @@ def token_ids(docs: DataFrame, tokenizer_file: str = TOKENIZER, end_id: int = EN
             for batch in pieces(whole, "text", size=1 << 24):
                 ids, sizes = encode(batch.column("text"))
                 ends = np.cumsum(sizes)
-                data = np.insert(ids, ends, np.uint32(end_id)).astype("<u4")
-                offsets = np.concatenate([[0], 4 * (ends + np.arange(1, len(ends) + 1))]).astype(np.int32)
+                data = np.insert(ids, ends, np.uint16(end_id)).astype("<u2")
+                offsets = np.concatenate([[0], 2 * (ends + np.arange(1, len(ends) + 1))]).astype(np.int32)
                 column = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([batch.column("id"), column], ["id", "ids"])
 
@@ -108,15 +108,12 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs; its length is the largest id plus one, whatever the corpus's size."""
 
     def run(batches):
-        total = np.zeros(0, np.int64)
+        total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for value in (np.frombuffer(v, "<u4") for v in batch.column("ids").to_pylist()):
-                part = np.bincount(value)
-                if len(part) > len(total):
-                    part[: len(total)] += total
-                    total = part
-                else:
-                    total[: len(part)] += part
+            ids = batch.column("ids").cast(pa.large_binary())
+            ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset : ids.offset + len(ids) + 1]
+            if len(ids) and ends[-1] > ends[0]:
+                total += np.bincount(np.frombuffer(ids.buffers()[2], "u1")[ends[0] : ends[-1]].view("<u2"), minlength=1 << 16)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
@@ -156,7 +153,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> DataFrame:
                 if out is None:
                     out = open_output(uri)
                     out.write(b"TOKH" + np.array([len(lengths)], "<u4").tobytes() + lengths.tobytes())
-                ids = np.frombuffer(value.as_buffer(), "<u4")
+                ids = np.frombuffer(value.as_buffer(), "<u2")
                 heads.append((key, len(ids)))
                 n_docs, n_ids = n_docs + 1, n_ids + len(ids)
                 while len(ids):
