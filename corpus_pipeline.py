@@ -20,7 +20,7 @@ from snapshot_audit.llm.tokens import read_token_index, tokenize_to_files
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` less those whose doc_id is in ``ids``; rows without id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("_gone")).distinct(), F.col("doc_id") == F.col("_gone"), "left_anti")
+    return docs.join(ids.select(F.col("doc_id").alias("_gone")).distinct().hint("merge"), F.col("doc_id") == F.col("_gone"), "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

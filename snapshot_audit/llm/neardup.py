@@ -10,7 +10,8 @@ sketches sorts out most wrong candidates; the rest is decided on full sets.
 No group is ever expanded into all its pairs. Equal word sequences become one
 class first. In each band, members are compared with the band's most central
 member; only members that this leaves apart are then compared with the others,
-and only where the count of words runs they share with nobody allows a link.
+and only where a lower bound of their difference, from 2048 parity bits per
+set, allows a link.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
 #: Spacing, rate and largest value of the registers: fine enough that unequal minima rarely agree.
 SPACING, RATE, LARGEST = 1.001, 20.0, 65534
+#: Words of 64 parity bits per set: bit k is 1 if an odd number of the set's hashes fall on it.
+PARITY = 32
 #: Bits of a sort key that number the text within a slice; the other 52 are the hash.
 _TEXT_BITS = np.uint64(12)
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -108,11 +111,15 @@ def _signatures(size: int):
 def _sets(size: int):
     def run(batches):
         for whole in batches:
-            for batch in pieces(whole, "text"):
+            for batch in pieces(whole, "text", rows=1024):
                 values, begins = _distinct(*shingles(*word_hashes(batch.column("text")), size))
+                bits = 64 * PARITY
+                at = np.repeat(np.arange(batch.num_rows) * bits, np.diff(begins)) + (mix(values) % np.uint64(bits)).astype(np.int64)
+                odd = np.packbits(np.bincount(at, minlength=batch.num_rows * bits).astype(np.uint8) & 1).view(np.int64)
+                lists = lambda ends, data: pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(data))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(values.view(np.int64)))],
-                    ["id", "runs"],
+                    [batch.column("id"), lists(begins, values.view(np.int64)), lists(np.arange(batch.num_rows + 1) * PARITY, odd)],
+                    ["id", "runs", "parity"],
                 )
 
     return run
@@ -161,7 +168,8 @@ def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
         rows = [np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (x, y)]
         return pd.Series(likely_similarity(*rows, n_x.to_numpy(float), n_y.to_numpy(float)) >= floor)
 
-    side = lambda df, name, *cols: df.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in cols])
+    # Both sides of these joins grow with the corpus, so none is broadcast, however small it is today.
+    side = lambda df, name, *cols: df.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in cols]).hint("merge")
     likely = (
         pairs.join(side(sketches, "a", "registers", "n"), "a")
         .join(side(sketches, "b", "registers", "n"), "b")
@@ -199,7 +207,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     crowd = stored(banded.join(busy, "band"), "bands")
     central = crowd.groupBy("id").agg(F.sum("members").alias("weight"))
     sketches = stored(heads.join(central, "id").select("id", "n", "registers", "weight"), "candidates")
-    sets = stored(texts.join(sketches.select("id"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(words), "id bigint, runs array<bigint>"), "sets")
+    sets = stored(texts.join(sketches.select("id").hint("merge"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(words), "id bigint, runs array<bigint>, parity array<bigint>"), "sets")
 
     weighed = crowd.join(sketches.select("id", "weight"), "id")
     leaders = weighed.groupBy("band").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
@@ -222,24 +230,21 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 def _apart(crowd: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a band but not yet a component and may still be linked.
 
-    In each band the largest component is compared only with the rest. A run
-    that no other candidate of these bands has can't be shared, which bounds
-    the similarity of its document with any other.
+    In each band the largest component is compared only with the rest. A bit in
+    which two parities differ stands for a run that only one set has, so their
+    number bounds the similarity from above and no link is lost.
     """
     labelled = crowd.select("band", "id").join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
     parts = labelled.groupBy("band", "root").agg(F.count("*").alias("n"))
     split = parts.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_ = stored(labelled.join(split.select("band", F.col("main.root").alias("main")), "band"), "open-bands")
-    runs = sets.join(open_.select("id").distinct(), "id", "left_semi")
-    own = runs.select("id", F.explode("runs").alias("run")).groupBy("run").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-    sizes = runs.select("id", F.size("runs").alias("n")).join(own.groupBy("id").agg(F.count("*").alias("own")), "id", "left")
-    rows = open_.join(sizes.select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")), "id")
-    x, y = rows.where("root <> main").alias("x"), rows.alias("y")
+    bits = sets.select("id", F.size("runs").alias("n"), *[F.col("parity")[k].alias(f"p{k}") for k in range(PARITY)])
+    rows = stored(labelled.join(split.select("band", F.col("main.root").alias("main")), "band").join(bits, "id"), "open-bands")
+    differ = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(PARITY))
     possible = F.expr(
         "x.band = y.band AND x.root <> y.root AND (y.root = y.main OR x.id < y.id)"
-        f" AND {100 + percent} * least(x.shared, y.shared) >= {percent} * (x.n + y.n)"
+        f" AND {100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)"
     )
-    return x.join(y, possible).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return rows.where("root <> main").alias("x").join(rows.alias("y"), possible).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

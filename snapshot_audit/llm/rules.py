@@ -67,7 +67,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: st
     from math import log
 
     marks = trusted.select(F.col(id).alias("id")).distinct().withColumn("good", F.lit(1))
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("_text")).join(marks, "id", "left")
+    # The trusted ids grow with the corpus, so they are never broadcast.
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("_text")).join(marks.hint("merge"), "id", "left")
     counted = with_hashes(with_words(texts, "_text")).select(F.coalesce("good", F.lit(0)).alias("good"), F.explode(buckets()).alias("bucket"))
     rows = counted.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("good")).collect()
     raw, good = [0] * BUCKETS, [0] * BUCKETS
