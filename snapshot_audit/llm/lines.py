@@ -14,6 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshot_audit.llm.storage import stored
+
 SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -40,7 +42,7 @@ def repeated_lines(
     """
     each = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.posexplode(_lines(text)).alias("at", "line"))
     keyed = each.withColumn("line", line_key(F.col("line"))).where(F.char_length("line") >= min_chars)
-    hashed = keyed.select(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), "id", "at")
+    hashed = stored(keyed.select(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), "id", "at"), "lines")
     sorted_ = hashed.repartitionByRange("h", "g", "id").sortWithinPartitions("h", "g", "id", "at")
     uses = sorted_.groupBy("h", "g", "id").agg(F.min("at").alias("first"), F.collect_set("at").alias("at"))
     common = uses.groupBy("h", "g").agg(F.count("*").alias("docs"), F.min(F.struct("id", "first")).alias("origin")).where(F.col("docs") >= min_docs)
