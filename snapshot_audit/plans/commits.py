@@ -24,7 +24,6 @@ from snapshot_audit.operators.scalar import attach_scalars
 from snapshot_audit.operators.sequence import with_previous
 from snapshot_audit.sources import read_txn_log_lines
 
-COMMIT_FILE = r"^(?:.*/)?([^/]+)/([^/]+)/_delta_log/([0-9]{20})\.json$"
 
 # The log actions and fields the reports read; everything else is skipped.
 ACTION_SCHEMA = (

@@ -208,7 +208,9 @@ def merge_all_captures(spark: SparkSession, pages: DataFrame, history_path: str)
 # -- renames and copies --------------------------------------------------------------
 
 
-def renamed_resource_matching(pages: DataFrame, source: Capture, target: Capture) -> DataFrame:
+def renamed_resource_matching(
+    pages: DataFrame, source: Capture, target: Capture, least_similarity: float = 0.5
+) -> DataFrame:
     """Pair source-only names with target-only names holding the same other fields.
 
     A resource missing on the target and a target-only resource of the same
@@ -216,7 +218,8 @@ def renamed_resource_matching(pages: DataFrame, source: Capture, target: Capture
     equal. Candidates are blocked by (kind, the other fields): only blocks
     holding exactly one missing and one extra resource are paired, so no
     block ever emits all its pairs. name_similarity is 1 - Levenshtein
-    distance / longer name length.
+    distance / longer name length; pairs below ``least_similarity`` are left out,
+    since kinds with few fields agree in them by chance.
     """
     drift = drift_by_name(pages, source, target).where(F.col("status").isin("missing", "extra"))
     rows = named_rows(pages, [source, target]).where(F.col("name").isNotNull())
@@ -236,7 +239,7 @@ def renamed_resource_matching(pages: DataFrame, source: Capture, target: Capture
         "kind", "source_name", "target_name",
         (1 - dist / F.greatest(longest, F.lit(1))).cast("double").alias("name_similarity"),
         F.col("sig").alias("shared_fields"),
-    )
+    ).where(F.col("name_similarity") >= least_similarity)
 
 
 def run_renamed_resource_matching(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -247,12 +250,15 @@ def run_renamed_resource_matching(spark: SparkSession, data_dir: str, source: st
 
 
 def name_family(name: Column) -> Column:
-    """Family key of a job name: case folded, copy markers, digits and separators removed."""
-    n = F.lower(F.trim(name))
-    n = F.regexp_replace(n, r"\b(copy|clone|backup|old|new|test|tmp|v)\b", " ")
-    n = F.regexp_replace(n, r"[0-9]+", " ")
-    n = F.regexp_replace(n, r"[\s_\-\.\(\)\[\]#]+", " ")
-    return F.trim(n)
+    """Family key of a job name: case folded, copy markers, digits and separators removed.
+
+    A name of nothing else is a family of its own.
+    """
+    whole = F.lower(F.trim(name))
+    n = F.regexp_replace(whole, r"[0-9\s_\-\.\(\)\[\]#]+", " ")
+    n = F.trim(F.regexp_replace(n, r"\b(copy|clone|backup|old|new|test|tmp|v)\b", " "))
+    n = F.regexp_replace(n, " +", " ")
+    return F.when(n == "", whole).otherwise(n)
 
 
 def job_name_families(pages: DataFrame) -> DataFrame:

@@ -108,12 +108,12 @@ def run_group_membership_diff(spark: SparkSession, data_dir: str, source: str |
 def fold_case(name: Column) -> Column:
     """Trim Unicode white space at both ends and fold case.
 
-    Lower-casing plus the two foldings that differ from it in names
-    (final sigma and sharp s) give full case folding for the scripts found
-    in user names.
+    Capitals are compared: they expand ligatures and sharp s and join letters
+    that differ only in lower case (both sigmas, the micro sign and mu). The
+    dotless i folds to no other letter, so it keeps a character of its own.
     """
     trimmed = F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
-    return F.regexp_replace(F.translate(F.lower(trimmed), "ς", "σ"), "ß", "ss")
+    return F.upper(F.translate(trimmed, "ı", "\ue000"))
 
 
 def user_name_case_conflicts(pages: DataFrame, source: Capture, target: Capture) -> DataFrame:

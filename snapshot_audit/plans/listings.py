@@ -47,17 +47,22 @@ def select_pages(
     return df
 
 
-def effective_pages(pages: DataFrame) -> DataFrame:
+def effective_pages(pages: DataFrame, with_doc: bool = True) -> DataFrame:
     """One row per page with its effective fetch and fetch statistics.
 
     Columns: the page key, ``page_id`` / ``fetched_at`` / ``doc`` (the parsed
     body as VARIANT) of the effective fetch, all NULL for a failed page,
     ``failed``, and ``fetches``, ``error_fetches``, ``malformed_fetches``,
-    ``first_fetched_at`` over all fetches of the page.
+    ``first_fetched_at`` over all fetches of the page. Without ``with_doc`` the
+    bodies are judged where they are read, ``doc`` is NULL, and only narrow rows
+    are shuffled.
     """
     doc = F.when(F.col("status") == 200, parse_object(F.col("body")))
     fetches = spread_small_input(pages).select(*PAGE_KEY, "page_id", "fetched_at", "status", doc.alias("doc"))
     ok = F.col("doc").isNotNull()
+    if not with_doc:
+        fetches = fetches.select(*PAGE_KEY, "page_id", "fetched_at", "status", ok.alias("ok"), F.lit(None).alias("doc"))
+        ok = F.col("ok")
     agg = fetches.groupBy(*PAGE_KEY).agg(
         F.max_by(
             F.struct("page_id", "fetched_at", "doc"),

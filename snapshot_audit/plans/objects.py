@@ -173,12 +173,13 @@ def run_unlisted_directories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def object_counts_by_root(pages: DataFrame) -> DataFrame:
-    """Objects and distinct paths per capture, top-two-level folder and type."""
+    """Objects and distinct paths per capture, top-two-level folder and type.
+
+    A path without any segment ('/' or empty) has the root '/'.
+    """
     rows = normalized(pages, "objects")
     segs = _segments(F.col("file_path"))
-    root = F.when(F.size(segs) >= 2, F.concat(F.lit("/"), segs[0], F.lit("/"), segs[1])).otherwise(
-        F.concat(F.lit("/"), segs[0])
-    )
+    root = F.when(segs.isNotNull(), F.concat(F.lit("/"), F.array_join(F.slice(segs, 1, 2), "/")))
     keyed = rows.select(*CAP, root.alias("root"), "file_type", "file_path")
     # Distinct paths per group via a pre-aggregated (group, path) table:
     # partial aggregation absorbs repeats before the shuffle.

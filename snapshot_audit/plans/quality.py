@@ -31,7 +31,7 @@ def page_stats(eff: DataFrame) -> DataFrame:
 
 def listing_quality_report(pages: DataFrame) -> DataFrame:
     """Per capture and kind: fetches, errors, malformed bodies, retries and failed pages."""
-    return page_stats(effective_pages(pages))
+    return page_stats(effective_pages(pages, with_doc=False))
 
 
 def run_listing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

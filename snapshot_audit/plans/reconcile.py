@@ -304,7 +304,8 @@ def write_validation(pages: DataFrame, source: Capture, target: Capture, out_dir
     """Write the quarantine, one missing-rows table per check and the verdicts.
 
     Tables go to ``out_dir/quarantine``, ``out_dir/missing/<check>`` and
-    ``out_dir/verdicts`` (Parquet, overwritten). The effective pages of both
+    ``out_dir/verdicts`` (Parquet, overwritten). The table of a check that reads
+    a failed page is empty: what is missing there is not known. The effective pages of both
     captures are persisted once and shared by all writes. Returns the
     verdicts as read back from storage.
     """
@@ -312,12 +313,14 @@ def write_validation(pages: DataFrame, source: Capture, target: Capture, out_dir
     try:
         quarantine(page_records(eff)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
         for check in CHECKS:
-            read = check_pages(eff, check).where(~F.col("failed"))
+            read = check_pages(eff, check)
+            known = read.where("failed").isEmpty()
+            read = read.where(~F.col("failed"))
             missing = _missing_rows(check_rows(read, check), check, source, target)
             table = expand_surplus(missing)
             if check.membership:
                 table = table.select(F.col(check.columns[0]).alias("missing_group"))
-            table.write.mode("overwrite").parquet(f"{out_dir}/missing/{check.name}")
+            table.where(F.lit(known)).write.mode("overwrite").parquet(f"{out_dir}/missing/{check.name}")
         validate_migration(pages, source, target).write.mode("overwrite").parquet(f"{out_dir}/verdicts")
     finally:
         eff.unpersist()

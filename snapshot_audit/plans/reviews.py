@@ -141,11 +141,17 @@ def table_retirement_model(metastore: DataFrame, descriptions: DataFrame, lines:
     for f in range(folds):
         train = labelled.where(F.col("fold") != f)
         test = labelled.where(F.col("fold") == f)
-        model = _pipeline().fit(train)
-        parts.append(model.transform(test).select("database", "table", "probability"))
-    full = _pipeline().fit(labelled)
-    parts.append(full.transform(data.where(F.col("label").isNull())).select("database", "table", "probability"))
-    scored = bag_union(parts)
+        parts.append(_scored(train, test))
+    parts.append(_scored(labelled, data.where(F.col("label").isNull())))
+    return bag_union(parts)
+
+
+def _scored(train: DataFrame, test: DataFrame) -> DataFrame:
+    """(database, table, p_retire) of ``test``; without two kinds of decisions to learn from, their share or 0.5."""
+    seen = train.agg(F.avg("label").alias("share")).first()["share"]
+    if seen in (None, 0.0, 1.0):
+        return test.select("database", "table", F.lit(0.5 if seen is None else seen).alias("p_retire"))
+    scored = _pipeline().fit(train).transform(test)
     return scored.select("database", "table", vector_to_array("probability")[1].cast("double").alias("p_retire"))
 
 

@@ -6,9 +6,7 @@ operator (or a separate, audited job) can replay against the target.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.functions.json import vstr
@@ -62,23 +60,37 @@ def run_export_pool_configs(spark: SparkSession, data_dir: str, source: str | No
     return export_pool_configs(pages, resolve_capture(pages, source, SOURCE_PREFIX))
 
 
+def pool_config_files(configs: DataFrame) -> DataFrame:
+    """``configs`` with a distinct ``file`` for each row.
+
+    A ``/`` in a name is written ``%2F`` and a ``%`` as ``%25``; a pool without
+    name gets ``%unnamed.json``. Of pools with equal names the first, in order of
+    their JSON, keeps the name and the others end in ``%copy2.json`` and so on.
+    """
+    name = F.regexp_replace(F.regexp_replace("file_name", "%", "%25"), "/", "%2F")
+    named = configs.withColumn("file", F.coalesce(name, F.lit("%unnamed.json")))
+    place = F.row_number().over(Window.partitionBy("file").orderBy("config_json"))
+    copy = F.concat(F.regexp_replace("file", "\\.json$", "%copy"), F.col("place").cast("string"), F.lit(".json"))
+    return named.withColumn("place", place).withColumn("file", F.when(F.col("place") == 1, F.col("file")).otherwise(copy)).drop("place")
+
+
 def write_pool_config_files(configs: DataFrame, out_dir: str) -> None:
-    """Write each config as its own JSON file named by ``file_name`` under ``out_dir``.
+    """Write every config as a JSON file of its own under ``out_dir``, named by ``pool_config_files``.
 
     Executors write their rows directly, so no config passes through the
-    driver. ``out_dir`` must be a folder every executor can write (a shared
-    mount). Pools with the same name write the same file; the last one wins.
+    driver. ``out_dir`` is an absolute path or URI that all machines share.
     """
 
     def write_partition(rows):
-        os.makedirs(out_dir, exist_ok=True)
+        from pyarrow import fs
+
+        store, folder = fs.FileSystem.from_uri(out_dir)
+        store.create_dir(folder, recursive=True)
         for row in rows:
-            if row["file_name"] is None or "/" in row["file_name"]:
-                continue
-            with open(os.path.join(out_dir, row["file_name"]), "w", encoding="utf-8") as fh:
-                fh.write(row["config_json"])
+            with store.open_output_stream(f"{folder}/{row['file']}") as file:
+                file.write(row["config_json"].encode())
 
-    configs.select("file_name", "config_json").foreachPartition(write_partition)
+    pool_config_files(configs).select("file", "config_json").foreachPartition(write_partition)
 
 
 def plan_pool_sync(pages: DataFrame, source: Capture, target_workspace: str) -> DataFrame:

@@ -74,12 +74,14 @@ def stream_input(spark: SparkSession, path: str, schema: str, max_files_per_trig
     """Streaming read of a Parquet table stored as a folder or as a single file.
 
     The file source watches folders; a table kept as one file is read
-    through its folder with a file-name filter.
+    through its folder with a file-name filter. Files count however old they
+    are compared with the newest one: the source would otherwise skip those that
+    arrive more than a week late.
     """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.getFileStatus(hpath).isDirectory():
