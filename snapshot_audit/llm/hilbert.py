@@ -68,12 +68,13 @@ def shard_by_curve(docs: DataFrame, dimensions: list[str], shards: int, id: str
     curve are ordered by text and id, so that copies lie together. An empty
     table gives no rows.
     """
-    keys = docs.select(*[_order_key(docs, name).alias(f"d{i}") for i, name in enumerate(dimensions)])
+    keyed = [_order_key(docs, name) for name in dimensions]
+    keys = docs.select(*[key.alias(f"d{i}") for i, key in enumerate(keyed)])
     steps = [i / 2**BITS for i in range(1, 2**BITS)]
     cuts = keys.agg(*[F.percentile_approx(c, steps, 10000) for c in keys.columns]).first()
     cells = []
-    for i, name in enumerate(dimensions):
-        above = sum((F.when(_order_key(docs, name) > cut, 1).otherwise(0) for cut in cuts[i] or []), F.lit(0))
+    for i, key in enumerate(keyed):
+        above = sum((F.when(key > cut, 1).otherwise(0) for cut in cuts[i] or []), F.lit(0))
         cells.append(above.alias(f"cell{i}"))
     rows = docs.select(
         F.col(id).alias("id"),
