@@ -16,22 +16,24 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON whitespace, which may surround a document.
-_JSON_SPACE = " \t\n\r"
-
-
-def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object, else NULL.
-
-    ``try_parse_json`` alone accepts trailing text after a complete value, so
-    the trimmed text must also start with ``{`` and end with ``}``. A truncated
-    body fails the parse.
+def parse_object(text: Column, arrays: list[str], values: list[str]) -> Column:
+    """Top-level keys of ``text`` when it is exactly one JSON object, else NULL.
+
+    A struct with an array<variant> per key in ``arrays`` and a variant per key
+    in ``values``; a key that is absent, null or no array gives NULL. Each array
+    element is a VARIANT of its own, so VARIANT's size limit holds for a single
+    element and not for the whole text. The text is parsed as the first of two
+    array elements: a truncated text, or anything after the object, gives no such
+    pair.
     """
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    return F.when(
-        trimmed.startswith("{") & trimmed.endswith("}"),
-        F.try_parse_json(text),
+    fields = [f"`{k}`: array<variant>" for k in arrays] + [f"`{k}`: variant" for k in values]
+    pair = F.from_json(
+        F.concat(F.lit("["), text, F.lit(",{}]")),
+        f"array<struct<{', '.join(fields)}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    # Filtering a one-element array names the parsed pair once, so that it is parsed once.
+    return F.get(F.get(F.filter(F.array(pair), lambda p: F.size(p) == 2), F.lit(0)), F.lit(0))
 
 
 def vget(v: Column, path: str) -> Column:

@@ -29,7 +29,7 @@ def reachable(start: DataFrame, edges: DataFrame, keys: list[str], with_depth: b
     visited = start.select(*keys, "node").distinct().withColumn("depth", F.lit(0))
     frontier = visited
     depth = 0
-    held: list[DataFrame] = []
+    held = [edges.persist(StorageLevel.MEMORY_AND_DISK)]
     while True:
         depth += 1
         step = frontier.alias("f").join(
@@ -72,7 +72,7 @@ def pair_closure(pairs: DataFrame, edges: DataFrame, keys: list[str]) -> DataFra
     visited = start.distinct().withColumn("depth", F.lit(0))
     frontier = visited
     depth = 0
-    held: list[DataFrame] = []
+    held = [edges.persist(StorageLevel.MEMORY_AND_DISK)]
     while True:
         depth += 1
         step = frontier.alias("f").join(

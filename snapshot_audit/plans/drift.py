@@ -15,17 +15,13 @@ from pyspark.sql import functions as F
 
 from snapshot_audit.operators.bag import bag_counts_by_side, bag_union
 from snapshot_audit.plans.captures import Capture, list_captures, resolve_sides
-from snapshot_audit.plans.kinds import JOBS, KINDS
-from snapshot_audit.plans.listings import effective_pages, normalize, page_records, select_pages
+from snapshot_audit.plans.kinds import JOBS, KINDS, KindSpec
+from snapshot_audit.plans.listings import by_kind, effective_pages, good_records, normalize, page_records, select_pages
 from snapshot_audit.sources import read_listing_pages
 
 CAP = ["workspace", "captured_at"]
 
 
-def row_json(columns: list[str]) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
 def named_rows(pages: DataFrame, captures: list[Capture] | None = None, with_listed_path: bool = False) -> DataFrame:
     """(workspace, captured_at, kind, name, row_json, fields) for all seven kinds.
 
@@ -33,23 +29,18 @@ def named_rows(pages: DataFrame, captures: list[Capture] | None = None, with_lis
     ``row_json`` leaves out listed_path of object rows unless
     ``with_listed_path``. Failed pages are skipped.
     """
-    eff = effective_pages(select_pages(pages, list(KINDS), captures))
-    recs = page_records(eff)
-    per_kind = []
-    for spec in KINDS.values():
-        extra = ["listed_path"] if (with_listed_path and spec.kind == "objects") else []
-        rows = normalize(recs, spec, keep=CAP + extra)
-        fields = F.array(*[
-            F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in spec.column_names
-        ])
-        per_kind.append(rows.select(
-            *CAP,
-            F.lit(spec.kind).alias("kind"),
-            F.col(spec.name_column).cast("string").alias("name"),
-            row_json(extra + spec.column_names).alias("row_json"),
-            fields.alias("fields"),
-        ))
-    return bag_union(per_kind)
+    recs = good_records(page_records(effective_pages(select_pages(pages, list(KINDS), captures))))
+
+    def row(spec: KindSpec) -> str:
+        return spec.row_json_sql(extra=("listed_path",) if with_listed_path and spec.kind == "objects" else ())
+
+    return recs.select(
+        *CAP,
+        "kind",
+        by_kind(KindSpec.name_sql).alias("name"),
+        by_kind(row).alias("row_json"),
+        by_kind(KindSpec.fields_sql).alias("fields"),
+    )
 
 
 def drift_by_name(pages: DataFrame, source: Capture, target: Capture) -> DataFrame:

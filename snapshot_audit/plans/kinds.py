@@ -39,9 +39,21 @@ class KindSpec:
     def output_columns(self, rec: str = "rec") -> list[Column]:
         return [F.expr(sql).alias(name) for sql, (name, _, _) in zip(self.column_sql(rec), self.columns)]
 
-    def row_json_sql(self, rec: str = "rec") -> str:
-        """SQL text of the normalized row as a JSON object, columns in order, nulls written."""
-        fields = ", ".join(f"'{name}', {sql}" for sql, (name, _, _) in zip(self.column_sql(rec), self.columns))
+    def name_sql(self, rec: str = "rec") -> str:
+        """SQL text of the value that names the resource."""
+        return self.column_sql(rec)[self.column_names.index(self.name_column)]
+
+    def fields_sql(self, rec: str = "rec") -> str:
+        """SQL text of the normalized row as array<struct<field, value>>, values as text."""
+        pairs = [f"named_struct('field', '{n}', 'value', CAST({sql} AS STRING))" for sql, n in zip(self.column_sql(rec), self.column_names)]
+        return f"array({', '.join(pairs)})"
+
+    def row_json_sql(self, rec: str = "rec", extra: tuple[str, ...] = ()) -> str:
+        """SQL text of the normalized row as a JSON object, columns in order, nulls written.
+
+        ``extra`` names columns beside the record that go first.
+        """
+        fields = ", ".join([f"'{c}', {c}" for c in extra] + [f"'{n}', {sql}" for sql, n in zip(self.column_sql(rec), self.column_names)])
         return f"to_json(named_struct({fields}), map('ignoreNullFields', 'false'))"
 
     @property

@@ -7,7 +7,7 @@ repeats. The *effective fetch* of a page is its latest fetch by fetched_at
 with status 200 whose body is one JSON object; a page without one is failed.
 
 Plan shape: one Parquet scan with the kind / capture filters pushed down, the
-body parsed once into VARIANT on the map side (only for status 200), and one
+body parsed once into one VARIANT per record on the map side (only for status 200), and one
 aggregation by page key whose partial (map-side) step keeps a single candidate
 per page and partition. A page fetched very many times therefore never
 gathers its fetches in one task. Records are then unnested with ``explode``
@@ -27,6 +27,8 @@ from snapshot_audit.sources import read_listing_pages
 
 PAGE_KEY = ["workspace", "captured_at", "kind", "listed_path", "page_no"]
 RECORD_COLUMNS = ["page_id", "workspace", "captured_at", "kind", "listed_path", "page_no", "rec"]
+# Top-level keys by which a response says how many records there are and whether more follow.
+PAGING_KEYS = ["totalResults", "startIndex", "itemsPerPage", "has_more"]
 FAILURE_TYPE = "struct<field:string,reason:string>"
 
 
@@ -47,18 +49,23 @@ def select_pages(
     return df
 
 
+def parsed_body() -> Column:
+    """Records and paging keys of a successful fetch's body; NULL when it is not one JSON object."""
+    envelopes = sorted({spec.envelope for spec in KINDS.values()})
+    return parse_object(F.when(F.col("status") == 200, F.col("body")), envelopes, PAGING_KEYS)
+
+
 def effective_pages(pages: DataFrame, with_doc: bool = True) -> DataFrame:
     """One row per page with its effective fetch and fetch statistics.
 
     Columns: the page key, ``page_id`` / ``fetched_at`` / ``doc`` (the parsed
-    body as VARIANT) of the effective fetch, all NULL for a failed page,
+    body) of the effective fetch, all NULL for a failed page,
     ``failed``, and ``fetches``, ``error_fetches``, ``malformed_fetches``,
     ``first_fetched_at`` over all fetches of the page. Without ``with_doc`` the
     bodies are judged where they are read, ``doc`` is NULL, and only narrow rows
     are shuffled.
     """
-    doc = F.when(F.col("status") == 200, parse_object(F.col("body")))
-    fetches = spread_small_input(pages).select(*PAGE_KEY, "page_id", "fetched_at", "status", doc.alias("doc"))
+    fetches = spread_small_input(pages).select(*PAGE_KEY, "page_id", "fetched_at", "status", parsed_body().alias("doc"))
     ok = F.col("doc").isNotNull()
     if not with_doc:
         fetches = fetches.select(*PAGE_KEY, "page_id", "fetched_at", "status", ok.alias("ok"), F.lit(None).alias("doc"))
@@ -109,7 +116,7 @@ def envelope_records(doc: Column, kind: Column) -> Column:
     """array<variant> of the records under the envelope key of ``kind``."""
     expr = None
     for spec in KINDS.values():
-        arr = F.try_variant_get(doc, f"$['{spec.envelope}']", "array<variant>")
+        arr = doc[spec.envelope]
         expr = F.when(kind == spec.kind, arr) if expr is None else expr.when(kind == spec.kind, arr)
     return expr
 
@@ -154,6 +161,16 @@ def with_failure(records: DataFrame, kinds: list[str] | None = None) -> DataFram
     return records.withColumn("failure", record_failure(kinds))
 
 
+def good_records(records: DataFrame) -> DataFrame:
+    """Records of any kind that pass their kind's strict check."""
+    return records.where(record_failure().isNull())
+
+
+def by_kind(value_sql) -> Column:
+    """One column over records of all kinds; ``value_sql(spec)`` is the SQL text for a kind."""
+    return F.expr("CASE " + " ".join(f"WHEN kind = '{k}' THEN {value_sql(spec)}" for k, spec in KINDS.items()) + " END")
+
+
 def normalize(records: DataFrame, spec: KindSpec, keep: list[str] | None = None) -> DataFrame:
     """Typed rows of the records that pass the kind's strict check."""
     keep = ["workspace", "captured_at"] if keep is None else keep

@@ -102,14 +102,13 @@ def reachable_listing_rows(rows: DataFrame, root: str = USERS_ROOT) -> DataFrame
 
     A listing is reachable when it is a home or the path of a DIRECTORY entry
     of a reachable listing. The walk is a breadth-first graph closure: one
-    join per level, so the number of rounds is the tree depth.
+    join per level, so the number of rounds is the tree depth. The closure
+    stores the directory entries once; no level reads the listings again.
     """
-    homes = rows.where((F.col("listed_path") == root) & (F.col("file_type") == "DIRECTORY")).select(
-        *CAP, F.col("file_path").alias("node")
-    )
     edges = rows.where(F.col("file_type") == "DIRECTORY").select(
         *CAP, F.col("listed_path").alias("src"), F.col("file_path").alias("dst")
     )
+    homes = edges.where(F.col("src") == root).select(*CAP, F.col("dst").alias("node"))
     nodes = reachable(homes, edges, CAP).select(
         F.col("workspace").alias("_ws"), F.col("captured_at").alias("_cap"), F.col("node").alias("_node")
     )

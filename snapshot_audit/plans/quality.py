@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_audit.functions.json import json_type, vget
+from snapshot_audit.functions.json import json_type
 from snapshot_audit.plans.kinds import KINDS
 from snapshot_audit.plans.listings import PAGE_KEY, effective_pages, listing_records, page_records, quarantine, select_pages
 from snapshot_audit.sources import read_listing_pages
@@ -71,8 +71,7 @@ def run_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGED_KINDS = ["users", "groups", "jobs"]
 
 
-def _integer(doc, key):
-    v = vget(doc, key)
+def _integer(v):
     return F.when(json_type(v) == "integer", F.try_variant_get(v, "$", "bigint"))
 
 
@@ -80,10 +79,10 @@ def paging_consistency(pages: DataFrame) -> DataFrame:
     """Did paged listings deliver what they announced and end properly?"""
     eff = effective_pages(select_pages(pages, PAGED_KINDS))
     doc = F.col("doc")
-    total = _integer(doc, "totalResults")
-    has_more = vget(doc, "has_more")
+    total = _integer(doc["totalResults"])
+    has_more = doc["has_more"]
     has_more_false = (json_type(has_more) == "boolean") & ~F.try_variant_get(has_more, "$", "boolean")
-    scim_end = (_integer(doc, "startIndex") + _integer(doc, "itemsPerPage") - 1) >= total
+    scim_end = (_integer(doc["startIndex"]) + _integer(doc["itemsPerPage"]) - 1) >= total
     ends = F.when(F.col("kind") == "jobs", has_more_false).otherwise(scim_end)
     per_page = eff.select(
         *PAGE_KEY,

@@ -17,14 +17,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.operators.bag import bag_counts_by_side, bag_union, expand_surplus, surplus_of
 from snapshot_audit.plans.captures import SOURCE_PREFIX, Capture, list_captures, resolve_capture, resolve_sides
 from snapshot_audit.plans.kinds import KINDS
 from snapshot_audit.plans.listings import (
+    by_kind,
     effective_pages,
+    good_records,
     normalize,
     envelope_records,
     page_records,
@@ -335,24 +337,29 @@ def migration_progress(pages: DataFrame, source: Capture, targets: list[Capture]
 
     For a bag check, missing_c = sum_r max(m_r - n_cr, 0) = total - sum_r
     min(m_r, n_cr), and for the membership check missing_c = total - sum of
-    m_r over the names present in capture c. Both need only one equi-join of
-    the source row counts with the target row counts of all captures,
-    keyed by (check, row JSON); no capture is paired with every source row.
+    m_r over the names present in capture c. Rows are counted once per
+    (check, row JSON, capture); a window over these counts gives each target
+    count its source count, so no capture is paired with every source row.
     Failed pages are skipped when counting rows.
     """
     spark = pages.sparkSession
     eff = capture_pages(pages, [source, *targets])
     page_checks, record_rows = check_contributions(eff)
-    rows = record_rows.where(F.col("key").isNotNull())
     target_ws = F.col("workspace") == targets[0].workspace
-    m = rows.where(source.predicate()).groupBy("check_name", "key").agg(F.count(F.lit(1)).alias("m"))
-    total = m.groupBy("check_name").agg(F.sum("m").alias("total"))
-    n = rows.where(target_ws).groupBy("check_name", "captured_at", "key").agg(F.count(F.lit(1)).alias("n"))
+    sides = [(True, source), *[(False, c) for c in targets]]
+    side = F.explode(F.filter(
+        F.array(F.when(source.predicate(), F.lit(True)), F.when(target_ws, F.lit(False))), lambda s: s.isNotNull()
+    ))
+    counts = (
+        record_rows.where(F.col("key").isNotNull())
+        .select("check_name", "key", "captured_at", side.alias("is_source"))
+        .groupBy("check_name", "key", "captured_at", "is_source").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("m", F.sum(F.when(F.col("is_source"), F.col("n")).otherwise(0)).over(Window.partitionBy("check_name", "key")))
+    )
     membership = F.col("check_name").isin(*_membership_checks())
-    matched = (
-        n.join(m, ["check_name", "key"])
-        .groupBy("check_name", "captured_at")
-        .agg(F.sum(F.when(membership, F.col("m")).otherwise(F.least(F.col("m"), F.col("n")))).alias("matched"))
+    # For the source capture itself this is the total.
+    matched = counts.groupBy("check_name", "captured_at", "is_source").agg(
+        F.sum(F.when(membership, F.col("m")).otherwise(F.least(F.col("m"), F.col("n")))).alias("matched")
     )
     failed = (
         page_checks.where(target_ws)
@@ -360,12 +367,14 @@ def migration_progress(pages: DataFrame, source: Capture, targets: list[Capture]
         .agg(F.count_if(F.col("failed")).alias("failed_pages"))
     )
     grid = spark.createDataFrame(
-        [(c.captured_at, check.name) for c in targets for check in CHECKS],
-        "captured_at timestamp, check_name string",
+        [(c.captured_at, is_source, check.name) for is_source, c in sides for check in CHECKS],
+        "captured_at timestamp, is_source boolean, check_name string",
     )
+    of_source = F.max(F.when(F.col("is_source"), F.col("matched"))).over(Window.partitionBy("check_name"))
     return (
-        grid.join(total, "check_name", "left")
-        .join(matched, ["check_name", "captured_at"], "left")
+        grid.join(matched, ["check_name", "captured_at", "is_source"], "left")
+        .withColumn("total", of_source)
+        .where(~F.col("is_source"))
         .join(failed, ["check_name", "captured_at"], "left")
         .select(
             "captured_at",
@@ -387,23 +396,13 @@ def run_migration_progress(spark: SparkSession, data_dir: str, source: str | Non
 # -- any two captures ------------------------------------------------------------
 
 
-def row_json(columns: list[str]):
-    """The row as a JSON object, columns in order, NULLs written as null."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
 def snapshot_diff(pages: DataFrame, a: Capture, b: Capture) -> DataFrame:
     """(kind, row_json, surplus) for rows capture ``a`` holds more often than ``b``.
 
     All seven kinds at once; failed pages are skipped.
     """
-    eff = capture_pages(pages, [a, b])
-    recs = page_records(eff)
-    per_kind = []
-    for spec in KINDS.values():
-        rows = normalize(recs, spec, keep=CAP)
-        per_kind.append(rows.select(*CAP, F.lit(spec.kind).alias("kind"), row_json(spec.column_names).alias("row_json")))
-    rows = bag_union(per_kind)
+    recs = good_records(page_records(capture_pages(pages, [a, b])))
+    rows = recs.select(*CAP, "kind", by_kind(lambda spec: spec.row_json_sql()).alias("row_json"))
     return surplus_of(bag_counts_by_side(rows, ["kind", "row_json"], a.predicate(), b.predicate()),
                       ["kind", "row_json"])
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC so that day, week and hour buckets and the
-# report text of timestamps are the same on every cluster, and adaptive query
-# execution so that shuffle partitions are coalesced and skewed joins split
+# report text of timestamps are the same on every cluster, the last value for a
+# key that a JSON object repeats, and adaptive query execution so that shuffle partitions are coalesced and skewed joins split
 # at run time.
 AUDIT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

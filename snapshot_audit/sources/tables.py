@@ -46,13 +46,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema.
-
-    Pins the session time zone to UTC: day, week, month and hour buckets and
-    the report text of timestamps are all defined in UTC.
-    """
+def pin_settings(spark: SparkSession) -> None:
+    """Set what results depend on: UTC for day, week, month and hour buckets and the
+    report text of timestamps, and the last value for a key that a JSON object repeats."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table with its declared schema."""
+    pin_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

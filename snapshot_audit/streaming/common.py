@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_audit.session import checkpoint_dir
+from snapshot_audit.sources.tables import pin_settings
 
 
 def state_root(spark: SparkSession, job: str, data_dir: str, state_dir: str | None) -> str:
@@ -78,6 +79,7 @@ def stream_input(spark: SparkSession, path: str, schema: str, max_files_per_trig
     are compared with the newest one: the source would otherwise skip those that
     arrive more than a week late.
     """
+    pin_settings(spark)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -21,10 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_audit.functions.json import parse_object
 from snapshot_audit.plans.captures import SOURCE_PREFIX, TARGET_PREFIX, Capture
 from snapshot_audit.plans.kinds import KINDS
-from snapshot_audit.plans.listings import PAGE_KEY, effective_pages, envelope_records, page_records, quarantine
+from snapshot_audit.plans.listings import PAGE_KEY, effective_pages, envelope_records, page_records, parsed_body, quarantine
 from snapshot_audit.plans.reconcile import verdicts_from_effective
 from snapshot_audit.sources.tables import LISTING_PAGES_SCHEMA, table_path
 from snapshot_audit.streaming.common import read_batches, run_to_end, state_root, stream_input, write_batch
@@ -40,8 +39,7 @@ LISTING_PAGES_SCHEMA_COLUMNS = [c.split()[0] for c in LISTING_PAGES_SCHEMA.split
 
 def _fetch_rows(batch: DataFrame) -> DataFrame:
     """Fetch rows with ``valid`` and ``n_records`` (records in a valid body), parsing each body once."""
-    doc = F.when(F.col("status") == 200, parse_object(F.col("body")))
-    parsed = batch.withColumn("_doc", doc)
+    parsed = batch.withColumn("_doc", parsed_body())
     valid = F.col("_doc").isNotNull()
     return parsed.select(
         *[c for c in batch.columns if c != "body"],
@@ -63,7 +61,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     try:
         write_batch(fetches.select(*LISTING_PAGES_SCHEMA_COLUMNS, "valid", "n_records"), f"{root}/fetches", batch_id)
         eff = fetches.where(F.col("valid")).select(
-            *PAGE_KEY, "page_id", "fetched_at", parse_object(F.col("body")).alias("doc"), F.lit(False).alias("failed")
+            *PAGE_KEY, "page_id", "fetched_at", parsed_body().alias("doc"), F.lit(False).alias("failed")
         )
         recs = page_records(eff).persist()
         for kind, spec in KINDS.items():

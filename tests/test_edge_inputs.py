@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from snapshot_audit.plans.listings import effective_pages, parsed_body, scan_listing
 from snapshot_audit.plans import drift, identity, objects, reviews, sync
 from snapshot_audit.sources.tables import SCHEMAS
 from snapshot_audit.streaming.common import run_to_end, stream_input
@@ -66,3 +67,33 @@ def test_retirement_model_without_decisions(spark):
     tables = spark.createDataFrame([("db", "t", False), ("db", "u", False)], SCHEMAS["metastore_tables"])
     none = [spark.createDataFrame([], s) for s in map(SCHEMAS.get, ("table_descriptions", "txn_log_lines", "table_reviews"))]
     assert [r["p_retire"] for r in reviews.table_retirement_model(tables, *none).collect()] == [0.5, 0.5]
+
+
+def test_bodies_count_as_one_json_object_or_not(spark):
+    """Text after the object or a cut end spoils a page; a repeated key doesn't."""
+    bodies = {
+        1: '{"scopes": [{"name": "a", "name": "b"}, {"name": "c"}], "scopes_total": 2}',
+        2: '{"scopes": [{"name": "a"}]} {"scopes": []}',
+        3: '{"scopes": [{"name": "a"}]}x}',
+        4: '{"scopes": [{"name": "a"}, {"na',
+        5: "[]",
+        6: ' {"scopes": null}\n',
+        7: '{"scopes": {"name": "a"}}',
+        8: None,
+    }
+    rows = [(i, "w", "secret_scopes", i, 200, body) for i, body in bodies.items()]
+    shape = "page_id bigint, workspace string, kind string, page_no int, status int, body string"
+    pages = spark.createDataFrame(rows, shape)
+    pages = pages.selectExpr("*", "timestamp'2026-01-01' AS captured_at", "timestamp'2026-01-01' AS fetched_at", "CAST(NULL AS string) AS listed_path")
+    failed = {r["page_no"]: r["failed"] for r in effective_pages(pages, with_doc=False).collect()}
+    assert failed == {1: False, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False, 8: True}
+    found = scan_listing(pages, "secret_scopes").groupBy("page_id").agg(F.count("*").alias("n"), F.min("record").alias("r")).collect()
+    assert {r["page_id"]: r["n"] for r in found} == {1: 2}
+    assert next(r["r"] for r in found if r["page_id"] == 1) == '{"name":"b"}'
+
+
+def test_bodies_beyond_the_size_of_one_variant_are_split(spark):
+    record = '{"name": "%s"}' % ("n" * 1_000_000)
+    body = F.concat(F.lit('{"scopes": ['), F.array_join(F.array_repeat(F.lit(record), 135), ","), F.lit("]}"))
+    page = spark.range(1).select(F.lit(200).alias("status"), body.alias("body"))
+    assert page.select(F.size(parsed_body()["scopes"])).collect()[0][0] == 135
