@@ -309,19 +309,24 @@ def run_table_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_write_volume(read_txn_log_lines(spark, data_dir))
 
 
-def live_files_snapshot(lines: DataFrame) -> DataFrame:
-    """Replay each table's adds and removes to its latest logged version.
+def live_files(lines: DataFrame) -> DataFrame:
+    """(db_name, table_name, path, size, version) of the data files that each table's log leaves live.
 
     The last action on a path decides: highest version first, and within one
     version an add beats a remove. One aggregate by (table, path) picks it;
-    no per-table state is held in one place.
+    no per-table state is held in one place. ``version`` is that of the last add.
     """
     actions = file_actions(lines)
     last = actions.groupBy(*TABLE, "path").agg(
         F.max(F.struct("version", F.col("is_add").cast("int").alias("add"), "size")).alias("w")
     )
-    live = last.where(F.col("w.add") == 1).groupBy(*TABLE).agg(
-        F.count(F.lit(1)).alias("live_files"), F.sum("w.size").alias("live_bytes")
+    return last.where(F.col("w.add") == 1).select(*TABLE, "path", "w.size", "w.version")
+
+
+def live_files_snapshot(lines: DataFrame) -> DataFrame:
+    """Number and total size of each table's live data files at its latest logged version."""
+    live = live_files(lines).groupBy(*TABLE).agg(
+        F.count(F.lit(1)).alias("live_files"), F.sum("size").alias("live_bytes")
     )
     latest = scan_commit_history(lines).groupBy(*TABLE).agg(F.max("version").alias("latest_version"))
     return latest.join(live, TABLE, "left").select(

@@ -27,6 +27,7 @@ SQL_NAMES = (
     "named_rows", "drift_by_name", "field_drift", "snapshot_diff", "stream_hourly_commits", "union_listings",
     "pool_configs", "export_pool_configs", "plan_pool_sync", "approx_top_writers", "pool_sync_missing_only",
     "commit_rate_anomalies", "ingest_listing_pages", "notebook_tree_diff",
+    "capture_freshness", "retired_tables_in_use", "table_copy_manifest",
 )
 
 

@@ -38,6 +38,20 @@ def run_listing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_quality_report(read_listing_pages(spark, data_dir))
 
 
+def capture_freshness(pages: DataFrame) -> DataFrame:
+    """Age of every page's effective fetch, in whole seconds after the capture began.
+
+    A large age means that the page was retried long after the rest; failed
+    pages have none.
+    """
+    age = (F.unix_micros("fetched_at") - F.unix_micros("captured_at")) / F.lit(1_000_000)
+    return effective_pages(pages, with_doc=False).select(*PAGE_KEY, F.floor(age).cast("bigint").alias("age_s"), "fetches")
+
+
+def run_capture_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture_freshness(read_listing_pages(spark, data_dir))
+
+
 def quarantined_records(pages: DataFrame) -> DataFrame:
     """Every record failing its kind's strict check, with the first failing field."""
     return quarantine(listing_records(pages, list(KINDS)))

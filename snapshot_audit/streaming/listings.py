@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshot_audit.operators.bag import bag_union
 from snapshot_audit.plans.captures import SOURCE_PREFIX, TARGET_PREFIX, Capture
 from snapshot_audit.plans.kinds import KINDS
 from snapshot_audit.plans.listings import PAGE_KEY, effective_pages, envelope_records, page_records, parsed_body, quarantine
@@ -156,6 +157,31 @@ def current_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return q.join(current, "page_id", "left_semi").drop("batch_id")
 
 
+def current_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The typed table of a kind as it stands: rows of effective fetches only.
+
+    Rows of a fetch that a later one replaced stay in the files and are left out here.
+    """
+    typed = read_batches(spark, f"{root}/typed/{kind}", typed_schema(kind))
+    current = page_states(spark, root).where(~F.col("failed")).select("page_id")
+    return typed.join(current, "page_id", "left_semi").drop("page_id", "batch_id")
+
+
+def ingested_rows(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest every available page, then return the current rows of all kinds as JSON objects."""
+    root = state_root(spark, "ingested_rows", data_dir, state_dir)
+    run_to_end(start_ingest(spark, table_path(data_dir, "listing_pages"), root))
+    parts = []
+    for kind in KINDS:
+        rows = current_rows(spark, root, kind)
+        fields = F.struct(*[c for c in rows.columns if c not in ("workspace", "captured_at")])
+        parts.append(rows.select(
+            F.lit(kind).alias("kind"), "workspace", "captured_at",
+            F.to_json(fields, {"ignoreNullFields": "false"}).alias("row_json"),
+        ))
+    return bag_union(parts)
+
+
 def ingest_listing_pages(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ingest every available listing page, then summarise what was loaded."""
     root = state_root(spark, "ingest_listing_pages", data_dir, state_dir)

@@ -13,6 +13,7 @@ from snapshot_audit.sources import read_listing_pages
 from snapshot_audit.plans import (
     catalog,
     commits,
+    decisions,
     drift,
     identity,
     inventory,
@@ -90,6 +91,9 @@ REPORTS = {
     "commit_rate_anomalies": commits.run_commit_rate_anomalies,
     "ingest_listing_pages": stream_listings.ingest_listing_pages,
     "notebook_tree_diff": objects.run_notebook_tree_diff,
+    "capture_freshness": quality.run_capture_freshness,
+    "retired_tables_in_use": decisions.run_retired_tables_in_use,
+    "table_copy_manifest": decisions.run_table_copy_manifest,
 }
 # Queries whose result equals another query's reference SQL.
 SQL_OF = {"stream_last_commit": "table_last_commit", "stream_migration_monitor": "validate_migration"}
