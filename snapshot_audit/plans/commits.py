@@ -368,33 +368,40 @@ def run_approx_top_writers(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- anomalies -------------------------------------------------------------------------
 
 
-def commit_rate_anomalies(history: DataFrame, z_threshold: float = 3.0, min_commits: int = 3) -> DataFrame:
-    """Days on which a table committed far more often than its own usual daily rate.
-
-    A table's pattern is learned from its own log: the mean and standard
-    deviation of its commits per UTC day over every day between its first
-    and last commit (days without commits count as zero). A day is flagged
-    when its count is at least ``min_commits`` and lies more than
-    ``z_threshold`` standard deviations above the mean. Two aggregates and
-    one equi-join by table; no table's days are gathered in one place.
+def commit_rate_anomalies(history: DataFrame, z_threshold: float = 3.0) -> DataFrame:
+    """Days on which a table committed far more often than usual, and silences far longer than usual.
+
+    Both patterns are learned from the table's own log. For a 'burst', ``amount``
+    is the day's commits, compared with all days between the table's first and
+    last commit. For a 'silence', it is the number of days without a commit from
+    ``day`` on, compared with what followed the table's other active days; the
+    last silence ends with the whole log. ``z_score`` is the distance from the
+    mean in standard deviations after taking one off the amount, since a lone
+    commit or a single day off is no departure. A table has one row per active
+    day here, however many commits it has.
     """
     daily = history.groupBy(*TABLE, F.to_date("commit_ts").alias("day")).agg(F.count(F.lit(1)).alias("commits"))
-    stats = daily.groupBy(*TABLE).agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.sum("commits").alias("total"),
-        F.sum(F.col("commits") * F.col("commits")).alias("sq"),
-    )
-    span = F.datediff("last_day", "first_day") + 1
-    mean = F.col("total") / span
-    std = F.sqrt(F.greatest(F.col("sq") / span - mean * mean, F.lit(0.0)))
-    stats = stats.select(*TABLE, mean.alias("mean_daily"), std.alias("stddev_daily"))
-    j = daily.join(stats, TABLE)
-    z = (F.col("commits") - F.col("mean_daily")) / F.col("stddev_daily")
-    return j.where((F.col("stddev_daily") > 0) & (F.col("commits") >= min_commits) & (z > z_threshold)).select(
-        *TABLE, "day", "commits", F.col("mean_daily").cast("double"), F.col("stddev_daily").cast("double"),
-        z.cast("double").alias("z_score"),
+    daily = attach_scalars(daily, history.agg(F.date_add(F.max(F.to_date("commit_ts")), 1).alias("end")))
+    table = Window.partitionBy(*TABLE)
+    following = F.coalesce(F.lead("day").over(table.orderBy("day")), F.col("end"))
+    days = daily.withColumn("silent", (F.datediff(following, "day") - 1).cast("bigint"))
+
+    def departure(change: str, day, amount: str, n):
+        mean = F.sum(amount).over(table) / n
+        variance = F.sum(F.col(amount) * F.col(amount)).over(table) / n - mean * mean
+        return F.struct(
+            F.lit(change).alias("change"), day.alias("day"), F.col(amount).alias("amount"),
+            mean.cast("double").alias("mean"), F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev"),
+        )
+
+    span = F.datediff(F.max("day").over(table), F.min("day").over(table)) + 1
+    both = days.select(
+        *TABLE,
+        departure("burst", F.col("day"), "commits", span).alias("b"),
+        departure("silence", F.date_add("day", 1), "silent", F.count("day").over(table)).alias("s"),
     )
+    found = both.select(*TABLE, F.inline(F.array("b", "s"))).where("stddev > 0")
+    return found.withColumn("z_score", (F.col("amount") - 1 - F.col("mean")) / F.col("stddev")).where(F.col("z_score") > z_threshold)
 
 
 def run_commit_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

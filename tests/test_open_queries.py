@@ -62,9 +62,13 @@ def test_commit_rate_anomalies(spark):
     rows = [_commit_line("db", "steady", v, base + v * day) for v in range(60)]
     burst = [_commit_line("db", "bursty", v, base + v * day) for v in range(60)]
     burst += [_commit_line("db", "bursty", 100 + k, base + 30 * day + k * 1000) for k in range(40)]
-    lines = spark.createDataFrame(rows + burst, TXN_LOG_LINES_SCHEMA)
+    silent = [_commit_line("db", "silent", 20 * v + k, base + v * day + k * 1000) for v in range(45) for k in range(20)]
+    quiet = [_commit_line("db", "quiet", k, base + d * day + k) for k, d in enumerate([0, 12, 24, 24, 24, 36, 48, 59])]
+    lines = spark.createDataFrame(rows + burst + silent + quiet, TXN_LOG_LINES_SCHEMA)
     flagged = commits.commit_rate_anomalies(commits.scan_commit_history(lines)).collect()
-    assert [(r["table_name"], str(r["day"]), r["commits"]) for r in flagged] == [("bursty", "2026-03-31", 41)]
+    assert sorted((r["table_name"], r["change"], str(r["day"]), r["amount"]) for r in flagged) == [
+        ("bursty", "burst", "2026-03-31", 41), ("quiet", "burst", "2026-03-25", 3), ("silent", "silence", "2026-04-15", 15),
+    ]
 
 
 def test_retirement_model_held_out_auc(spark, data_root):
