@@ -10,6 +10,8 @@ seven kinds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from snapshot_audit.plans.captures import Capture, list_captures, resolve_sides
 from snapshot_audit.plans.kinds import JOBS, KINDS, KindSpec
 from snapshot_audit.plans.listings import by_kind, effective_pages, good_records, normalize, page_records, select_pages
 from snapshot_audit.sources import read_listing_pages
+from snapshot_audit.streaming.common import state_root
 
 CAP = ["workspace", "captured_at"]
 
@@ -180,20 +183,63 @@ def merge_capture(history: DataFrame, versions: DataFrame, capture: Capture) ->
     return bag_union([others.select(*cols), kept.select(*cols), closed.select(*cols), opened.select(*cols)])
 
 
-def merge_all_captures(spark: SparkSession, pages: DataFrame, history_path: str) -> DataFrame:
-    """Merge every capture, in time order, into the history table at ``history_path``.
+def _complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Completely written versions of a stored history, oldest first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(f.getPath().getParent().toString()) for f in store.globStatus(pattern) or [])
+
+
+def stored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history as the last complete merge left it; empty before the first."""
+    versions = _complete_versions(spark, folder)
+    if not versions:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(versions[-1])
 
-    Each merge writes a new table version under ``history_path/v<n>``, which
-    also cuts the lineage between merges.
+
+def merge_into_stored(spark: SparkSession, pages: DataFrame, capture: Capture, folder: str) -> None:
+    """Merge one capture into the history stored under ``folder``.
+
+    Each merge writes a new version of the table beside the old ones, so that a
+    merge that is cut off leaves the last complete version in place. A capture
+    that is already merged writes nothing.
     """
-    history = spark.createDataFrame([], HISTORY_SCHEMA)
-    versions = capture_versions(pages)
-    for n, cap in enumerate(sorted(list_captures(pages), key=lambda c: c.captured_at_us)):
-        history = merge_capture(history, versions, cap)
-        path = f"{history_path}/v{n}"
-        history.write.mode("overwrite").parquet(path)
-        history = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    return history
+    before = stored_history(spark, folder)
+    merged = merge_capture(before, capture_versions(pages, [capture]), capture)
+    if merged is not before:
+        merged.write.parquet(f"{folder}/{len(_complete_versions(spark, folder)):08d}-{uuid.uuid4().hex}")
+
+
+def merge_all_captures(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
+    """Merge every capture, in time order, into the history stored under ``folder``."""
+    for capture in sorted(list_captures(pages), key=lambda c: c.captured_at_us):
+        merge_into_stored(spark, pages, capture, folder)
+    return stored_history(spark, folder)
+
+
+def history_changes(history: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per capture and kind: versions that it opened and closed, and those valid at it."""
+    grid = captures.select(*CAP).distinct().select(*CAP, F.explode(F.array(*map(F.lit, KINDS))).alias("kind"))
+    events = history.select("workspace", "kind", F.inline(F.array(
+        F.struct(F.col("valid_from").alias("captured_at"), F.lit(1).alias("open"), F.lit(0).alias("close")),
+        F.struct(F.col("valid_to").alias("captured_at"), F.lit(0).alias("open"), F.lit(1).alias("close")),
+    )))
+    counts = events.groupBy(*CAP, "kind").agg(F.sum("open").alias("opened"), F.sum("close").alias("closed"))
+    upto = Window.partitionBy("workspace", "kind").orderBy("captured_at")
+    return grid.join(counts, [*CAP, "kind"], "left").fillna(0, ["opened", "closed"]).withColumn(
+        "current", F.sum(F.col("opened") - F.col("closed")).over(upto)
+    )
+
+
+def update_stored_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the captures one by one into the stored history and report what each changed.
+
+    A later run goes on from the stored table; captures merged before change nothing.
+    """
+    pages = read_listing_pages(spark, data_dir)
+    folder = state_root(spark, "resource_history", data_dir, state_dir)
+    return history_changes(merge_all_captures(spark, pages, folder), pages)
 
 
 # -- renames and copies --------------------------------------------------------------

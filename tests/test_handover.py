@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from snapshot_audit.plans import drift
 from snapshot_audit.plans.captures import resolve_sides
 from snapshot_audit.plans.handover import plan_job_sync, resource_id_map, user_handover
 from snapshot_audit.plans.kinds import KINDS
@@ -86,3 +87,19 @@ def test_ingested_tables_hold_the_rows_of_effective_fetches(spark, odd_dir, scra
         text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("row_json")
         expected.update((kind, *r) for r in rows.select("workspace", "captured_at", text).collect())
     assert got == expected
+
+
+def test_stored_history_equals_one_built_at_once(spark, small_dir, scratch):
+    report = Counter(map(tuple, drift.update_stored_history(spark, small_dir, scratch).collect()))
+    whole = drift.run_resource_history_merge(spark, small_dir).collect()
+    columns = ["workspace", "kind", "name", "valid_from", "valid_to", "version_json"]
+    stored = drift.stored_history(spark, scratch).select(*columns).collect()
+    assert Counter(map(tuple, stored)) == Counter(tuple(r[c] for c in columns) for r in whole)
+    captures = {(r[0], r[1]) for r in report}
+    assert len(report) == len(captures) * len(KINDS)
+    for workspace, at, kind, opened, closed, current in report:
+        rows = [r for r in whole if (r["workspace"], r["kind"]) == (workspace, kind)]
+        assert opened == sum(r["valid_from"] == at for r in rows)
+        assert closed == sum(r["valid_to"] == at for r in rows)
+        assert current == sum(r["valid_from"] <= at and (r["valid_to"] is None or r["valid_to"] > at) for r in rows)
+    assert Counter(map(tuple, drift.update_stored_history(spark, small_dir, scratch).collect())) == report
