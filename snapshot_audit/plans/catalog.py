@@ -87,7 +87,8 @@ def run_last_used_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_last_used_report(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    run_last_used_report(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    """Write the report to the new folder ``out_path``."""
+    run_last_used_report(spark, data_dir).write.parquet(out_path)
 
 
 def stale_tables(metastore: DataFrame, descriptions: DataFrame, lines: DataFrame,

@@ -62,7 +62,8 @@ def commit_files(lines: DataFrame) -> DataFrame:
     """One row per commit: the first commitInfo line and the file time.
 
     Columns: db_name, table_name, version, has_commit_info, info_ms (epoch
-    milliseconds of commitInfo), operation, user_name, file_modified_at.
+    milliseconds of commitInfo), operation, user_name, file_modified_at, and
+    info_line, the line that the commitInfo was taken from.
     """
     cl = commit_lines(lines)
     info = F.col("a.commitInfo")
@@ -73,6 +74,7 @@ def commit_files(lines: DataFrame) -> DataFrame:
     agg = cl.groupBy(*TABLE, "version").agg(
         F.max(info.isNotNull()).alias("has_commit_info"),
         first_info.alias("ci"),
+        F.min(F.when(info.isNotNull(), F.col("line_no"))).alias("info_line"),
         F.max("file_modified_at").alias("file_modified_at"),
     )
     return agg.select(
@@ -83,6 +85,7 @@ def commit_files(lines: DataFrame) -> DataFrame:
         F.col("ci.op").alias("operation"),
         F.col("ci.user").alias("user_name"),
         "file_modified_at",
+        "info_line",
     )
 
 
@@ -108,8 +111,8 @@ def run_scan_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_commit_history(lines: DataFrame, out_path: str) -> None:
-    """Write the history table, partitioned by database."""
-    scan_commit_history(lines).write.mode("overwrite").partitionBy("db_name").parquet(out_path)
+    """Write the history table to the new folder ``out_path``, partitioned by database."""
+    scan_commit_history(lines).write.partitionBy("db_name").parquet(out_path)
 
 
 # -- per-table summaries -----------------------------------------------------

@@ -49,12 +49,12 @@ def run_table_copy_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_copy_manifest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the manifest to ``out_dir/files``, and to ``out_dir/incomplete`` the tables
-    to migrate whose log is absent or lacks versions."""
-    run_table_copy_manifest(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/files")
+    to migrate whose log is absent or lacks versions. Both folders must be new."""
+    run_table_copy_manifest(spark, data_dir).write.parquet(f"{out_dir}/files")
     tables = tables_to_migrate(
         read_metastore_tables(spark, data_dir), read_table_reviews(spark, data_dir), read_txn_log_lines(spark, data_dir)
     )
-    tables.where("log_complete IS NOT TRUE").write.mode("overwrite").parquet(f"{out_dir}/incomplete")
+    tables.where("log_complete IS NOT TRUE").write.parquet(f"{out_dir}/incomplete")
 
 
 def retired_tables_in_use(reviews: DataFrame, history: DataFrame) -> DataFrame:

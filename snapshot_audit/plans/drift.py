@@ -10,8 +10,6 @@ seven kinds.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from snapshot_audit.plans.captures import Capture, list_captures, resolve_sides
 from snapshot_audit.plans.kinds import JOBS, KINDS, KindSpec
 from snapshot_audit.plans.listings import by_kind, effective_pages, good_records, normalize, page_records, select_pages
 from snapshot_audit.sources import read_listing_pages
+from snapshot_audit.sources.versions import complete_folders, next_version
 from snapshot_audit.streaming.common import state_root
 
 CAP = ["workspace", "captured_at"]
@@ -183,16 +182,9 @@ def merge_capture(history: DataFrame, versions: DataFrame, capture: Capture) ->
     return bag_union([others.select(*cols), kept.select(*cols), closed.select(*cols), opened.select(*cols)])
 
 
-def _complete_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Completely written versions of a stored history, oldest first."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(str(f.getPath().getParent().toString()) for f in store.globStatus(pattern) or [])
-
-
 def stored_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history as the last complete merge left it; empty before the first."""
-    versions = _complete_versions(spark, folder)
+    versions = complete_folders(spark, f"{folder}/*")
     if not versions:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.schema(HISTORY_SCHEMA).parquet(versions[-1])
@@ -208,7 +200,7 @@ def merge_into_stored(spark: SparkSession, pages: DataFrame, capture: Capture, f
     before = stored_history(spark, folder)
     merged = merge_capture(before, capture_versions(pages, [capture]), capture)
     if merged is not before:
-        merged.write.parquet(f"{folder}/{len(_complete_versions(spark, folder)):08d}-{uuid.uuid4().hex}")
+        merged.write.parquet(next_version(folder, len(complete_folders(spark, f"{folder}/*"))))
 
 
 def merge_all_captures(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ and checked with built-in expressions only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,13 +123,14 @@ def envelope_records(doc: Column, kind: Column) -> Column:
     return expr
 
 
-def page_records(eff: DataFrame) -> DataFrame:
-    """One row per record of every effective page, repeats kept."""
+def page_records(eff: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record of every effective page, repeats kept; ``keep`` names further page columns."""
     return eff.where(~F.col("failed")).select(
         "page_id",
         *PAGE_KEY,
+        *keep,
         F.explode(envelope_records(F.col("doc"), F.col("kind"))).alias("rec"),
-    ).select(*RECORD_COLUMNS)
+    ).select(*keep, *RECORD_COLUMNS)
 
 
 def listing_records(
@@ -193,12 +196,13 @@ def normalized(
     return normalize(recs, spec, keep)
 
 
-def quarantine(records: DataFrame, kinds: list[str] | None = None) -> DataFrame:
-    """Records failing their kind's strict check, with the first failing field."""
+def quarantine(records: DataFrame, kinds: list[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Records failing their kind's strict check, with the first failing field; ``keep`` names further columns."""
     return (
         with_failure(records, kinds)
         .where(F.col("failure").isNotNull())
         .select(
+            *keep,
             "page_id",
             "workspace",
             "captured_at",

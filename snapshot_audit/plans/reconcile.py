@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.operators.bag import bag_counts_by_side, bag_union, expand_surplus, surplus_of
@@ -44,6 +44,8 @@ from snapshot_audit.plans.objects import (
     object_rows,
 )
 from snapshot_audit.sources import read_listing_pages
+from snapshot_audit.sources.versions import complete_folders, next_version
+from snapshot_audit.streaming.common import state_root
 
 INIT_SCRIPTS_PATH = "/FileStore/scripts"
 CAP = ["workspace", "captured_at"]
@@ -149,20 +151,14 @@ def run_diff_init_scripts(spark: SparkSession, data_dir: str, source: str | None
 # -- verdicts ------------------------------------------------------------------
 
 
-def check_contributions(eff: DataFrame, init_path: str = INIT_SCRIPTS_PATH) -> tuple[DataFrame, DataFrame]:
-    """What every page and record contributes to the eight checks.
+def pages_by_check(pages: DataFrame, homes: DataFrame, init_path: str = INIT_SCRIPTS_PATH) -> DataFrame:
+    """``pages`` once for every check that reads them, with ``check_name`` and ``in_home``.
 
-    Returns ``(page_checks, record_rows)``. ``page_checks`` has one row per
-    (page, check reading it) with ``failed``. ``record_rows`` has one row per
-    (record, check) of effective pages with ``bad`` (fails the strict check)
-    and ``key``: the compared row as JSON text, NULL when the record is not a
-    compared row (bad records, and directory or untyped entries for the
-    notebook check). A page maps to checks by kind; an object page to
-    init_scripts when it lists ``init_path`` and to user_notebooks when it
-    lists /Users or a home found in the /Users listing of its capture.
+    A page maps to checks by kind; an object page to init_scripts when it lists
+    ``init_path`` and to user_notebooks when it lists /Users or one of ``homes``
+    (workspace, captured_at, home; distinct).
     """
-    objects = eff.where(F.col("kind") == "objects")
-    homes = homes_from(objects, USERS_ROOT).distinct()
+    objects = pages.where(F.col("kind") == "objects")
     # Only object pages can be home listings, so only they meet the homes
     # table; Spark broadcasts it when its measured size allows.
     object_pages = objects.join(
@@ -171,7 +167,7 @@ def check_contributions(eff: DataFrame, init_path: str = INIT_SCRIPTS_PATH) -> t
          objects["listed_path"] == homes["home"]],
         "left",
     ).select(objects["*"], homes["home"].isNotNull().alias("in_home"))
-    other_pages = eff.where(F.col("kind") != "objects").withColumn("in_home", F.lit(False))
+    other_pages = pages.where(F.col("kind") != "objects").withColumn("in_home", F.lit(False))
     flagged = object_pages.unionByName(other_pages)
     object_checks = F.filter(
         F.array(
@@ -181,7 +177,20 @@ def check_contributions(eff: DataFrame, init_path: str = INIT_SCRIPTS_PATH) -> t
         lambda x: x.isNotNull(),
     )
     names = F.when(F.col("kind") == "objects", object_checks).otherwise(F.array(F.col("kind")))
-    page_checks = flagged.select("*", F.explode(names).alias("check_name"))
+    return flagged.select("*", F.explode(names).alias("check_name"))
+
+
+def check_contributions(eff: DataFrame, init_path: str = INIT_SCRIPTS_PATH) -> tuple[DataFrame, DataFrame]:
+    """What every page and record contributes to the eight checks.
+
+    Returns ``(page_checks, record_rows)``. ``page_checks`` has one row per
+    (page, check reading it) with ``failed``. ``record_rows`` has one row per
+    (record, check) of effective pages with ``bad`` (fails the strict check)
+    and ``key``: the compared row as JSON text, NULL when the record is not a
+    compared row (bad records, and directory or untyped entries for the
+    notebook check).
+    """
+    page_checks = pages_by_check(eff, homes_from(eff.where(F.col("kind") == "objects"), USERS_ROOT).distinct(), init_path)
 
     # One explode for all checks; the kind-specific parts are CASE branches.
     recs = page_checks.where(~F.col("failed")).select(
@@ -224,9 +233,12 @@ def validate_migration(pages: DataFrame, source: Capture, target: Capture) -> Da
 
 def verdicts_from_effective(eff: DataFrame, source: Capture, target: Capture) -> DataFrame:
     """The verdict table from effective pages (as ``effective_pages`` returns them)."""
-    spark = eff.sparkSession
-    eff = eff.where(source.predicate() | target.predicate())
-    page_checks, record_rows = check_contributions(eff)
+    return verdicts_from_contributions(*check_contributions(eff.where(source.predicate() | target.predicate())), source, target)
+
+
+def verdicts_from_contributions(page_checks: DataFrame, record_rows: DataFrame, source: Capture, target: Capture) -> DataFrame:
+    """The verdict table from what ``check_contributions`` returns for both captures."""
+    spark = page_checks.sparkSession
     is_src, is_tgt = source.predicate(), target.predicate()
     per_row = record_rows.groupBy("check_name", "key").agg(
         F.count_if(F.col("key").isNotNull() & is_src).alias("m"),
@@ -305,15 +317,20 @@ def run_approx_missing_counts(spark: SparkSession, data_dir: str, source: str |
 def write_validation(pages: DataFrame, source: Capture, target: Capture, out_dir: str) -> DataFrame:
     """Write the quarantine, one missing-rows table per check and the verdicts.
 
-    Tables go to ``out_dir/quarantine``, ``out_dir/missing/<check>`` and
-    ``out_dir/verdicts`` (Parquet, overwritten). The table of a check that reads
-    a failed page is empty: what is missing there is not known. The effective pages of both
-    captures are persisted once and shared by all writes. Returns the
-    verdicts as read back from storage.
+    Each run writes a folder of its own under ``out_dir`` with the Parquet tables
+    ``quarantine``, ``missing/<check>`` and, last, ``verdicts``; earlier runs stay as they are. The
+    table of a check that reads a failed page is empty: what is missing there is
+    not known. A bad record is in the quarantine once for every check that reads
+    its page. The effective pages of both captures are persisted once and shared
+    by all writes. Returns the verdicts as read back from storage.
     """
+    spark = pages.sparkSession
+    run = next_version(out_dir, len(validation_runs(spark, out_dir)))
     eff = capture_pages(pages, [source, target]).persist()
     try:
-        quarantine(page_records(eff)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        homes = homes_from(eff.where(F.col("kind") == "objects"), USERS_ROOT).distinct()
+        read = pages_by_check(eff, homes)
+        quarantine(page_records(read, ["check_name"]), keep=["check_name"]).write.parquet(f"{run}/quarantine")
         for check in CHECKS:
             read = check_pages(eff, check)
             known = read.where("failed").isEmpty()
@@ -322,11 +339,44 @@ def write_validation(pages: DataFrame, source: Capture, target: Capture, out_dir
             table = expand_surplus(missing)
             if check.membership:
                 table = table.select(F.col(check.columns[0]).alias("missing_group"))
-            table.where(F.lit(known)).write.mode("overwrite").parquet(f"{out_dir}/missing/{check.name}")
-        validate_migration(pages, source, target).write.mode("overwrite").parquet(f"{out_dir}/verdicts")
+            table.where(F.lit(known)).write.parquet(f"{run}/missing/{check.name}")
+        verdicts_from_effective(eff, source, target).write.parquet(f"{run}/verdicts")
     finally:
         eff.unpersist()
-    return pages.sparkSession.read.parquet(f"{out_dir}/verdicts")
+    return spark.read.parquet(f"{run}/verdicts")
+
+
+def validation_runs(spark: SparkSession, out_dir: str) -> list[str]:
+    """Folders of the completed validation runs under ``out_dir``, oldest first."""
+    return [folder.removesuffix("/verdicts") for folder in complete_folders(spark, f"{out_dir}/*/verdicts")]
+
+
+def read_validation(spark: SparkSession, run: str) -> DataFrame:
+    """(part, check_name, row_json) of every row that a validation run wrote."""
+
+    def rows(table: DataFrame, part: str, check: Column, columns: list) -> DataFrame:
+        row = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+        return table.select(F.lit(part).alias("part"), check.alias("check_name"), row.alias("row_json"))
+
+    verdicts, bad = spark.read.parquet(f"{run}/verdicts"), spark.read.parquet(f"{run}/quarantine")
+    record = F.parse_json("record").alias("record")
+    parts = [
+        rows(verdicts, "verdict", F.col("check_name"), ["missing_rows", "quarantined", "verdict"]),
+        rows(bad, "quarantine", F.col("check_name"), ["page_id", "workspace", "field", "reason", record]),
+    ]
+    for check in CHECKS:
+        missing = spark.read.parquet(f"{run}/missing/{check.name}")
+        parts.append(rows(missing, "missing", F.lit(check.name), missing.columns))
+    return bag_union(parts)
+
+
+def run_write_validation(spark: SparkSession, data_dir: str, source: str | None = None, target: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Validate the latest captures, store the run and return what its tables hold."""
+    pages = read_listing_pages(spark, data_dir)
+    out_dir = state_root(spark, "validation", data_dir, out_dir)
+    write_validation(pages, *resolve_sides(pages, source, target), out_dir)
+    return read_validation(spark, validation_runs(spark, out_dir)[-1])
 
 
 # -- progress over target captures ----------------------------------------------

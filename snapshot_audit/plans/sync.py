@@ -125,5 +125,5 @@ def run_pool_sync_missing_only(spark: SparkSession, data_dir: str, source: str |
 
 
 def write_sync_plan(plan: DataFrame, out_path: str) -> None:
-    """Write the plan table (Parquet). Sending the requests is left to the operator."""
-    plan.write.mode("overwrite").parquet(out_path)
+    """Write the plan table (Parquet) to the new folder ``out_path``. Sending the requests is left to the operator."""
+    plan.write.parquet(out_path)

@@ -1,22 +1,24 @@
 """Shared pieces of the streaming jobs: state folders and idempotent batch writes.
 
-Every streaming job here checkpoints its source offsets and writes each
-micro-batch into a folder named by the batch id, overwriting it. A batch that
-is replayed after a stop (same id, same input) rewrites the same folder, so
-nothing is lost or counted twice. Readers merge on read: they keep, per key,
-the row of the latest batch, or the rows of the current effective fetch.
+Every streaming job here checkpoints its source offsets and appends each
+micro-batch to its tables, in a folder named by the batch id. A batch that is
+replayed after a stop (same id, same input) skips the tables that it had
+completed, so nothing is lost or counted twice. Readers merge what the batches
+hold.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_audit.session import checkpoint_dir
 from snapshot_audit.sources.tables import pin_settings
+from snapshot_audit.sources.versions import complete_folders
 
 
 def state_root(spark: SparkSession, job: str, data_dir: str, state_dir: str | None) -> str:
@@ -38,30 +40,25 @@ def state_root(spark: SparkSession, job: str, data_dir: str, state_dir: str | No
     raise ValueError("set spark.checkpoint.dir (a shared folder) or pass state_dir")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to ``path/batch_id=<id>``, replacing an earlier attempt."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{path}/batch_id={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch of the table ``path``, unless an earlier attempt has completed it."""
+    batch = f"{path}/batch_id={batch_id}"
+    if not complete_folders(df.sparkSession, f"{batch}/attempt=*"):
+        df.write.partitionBy(*partition_by).parquet(f"{batch}/attempt={uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All written batches of a table (with ``batch_id``), or an empty table."""
-    full = f"{schema}, batch_id bigint"
-    try:
-        return spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch_id=*")
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+def read_batches(spark: SparkSession, path: str, schema: str, batch_id: int | str = "*") -> DataFrame:
+    """The completed batches of a table (or one of them), with ``batch_id``; empty before the first."""
+    full = f"{schema}, batch_id bigint, attempt string"
+    done = complete_folders(spark, f"{path}/batch_id={batch_id}/attempt=*")
+    rows = spark.read.schema(full).option("basePath", path).parquet(*done) if done else spark.createDataFrame([], full)
+    return rows.drop("attempt")
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """The row of the highest ``order`` for each key (one aggregate, map-side combined)."""
-    cols = [c for c in df.columns if c not in keys]
-    agg = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
-    return agg.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+def latest_results(results: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows of the latest batch that holds each key."""
+    latest = results.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return results.join(latest, [*keys, "batch_id"], "left_semi").drop("batch_id")
 
 
 def run_to_end(query) -> None:

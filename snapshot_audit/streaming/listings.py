@@ -1,19 +1,19 @@
 """Streaming ingest of listing pages and a live migration monitor.
 
 Fetch rows arrive in any order and a page may be fetched again later. Each
-micro-batch is written, keyed by its batch id, as:
+micro-batch parses its bodies once and appends, split by workspace and capture:
 
-* ``fetches``      -- every fetch of the batch (the bronze copy), with a
-  ``valid`` flag; bodies are kept only for valid fetches;
-* ``typed/<kind>`` -- normalized rows of the batch's valid fetches,
-  partitioned by workspace and capture, tagged with the fetch's page_id;
-* ``quarantine``   -- records of valid fetches failing their strict check;
-* ``failed_pages`` -- pages that have no effective fetch after the batch.
+* ``fetches``      -- every fetch of the batch without its body, with a ``valid``
+  flag and the number of its records;
+* ``typed/<kind>`` -- normalized rows of the batch's valid fetches, tagged with
+  the fetch's page_id;
+* ``quarantine``   -- records of valid fetches failing their strict check.
 
 A page's effective fetch is decided on read: the latest valid fetch in the
 fetch log. Typed rows and quarantined records count only for that fetch's
-page_id, so a later effective fetch replaces the records of an earlier one
-and a replayed batch (same id) only rewrites its own folders.
+page_id, so a later effective fetch replaces the records of an earlier one.
+Pages without an effective fetch are the failed ones. Summaries and verdicts
+come from these tables; no body is parsed a second time.
 """
 
 from __future__ import annotations
@@ -24,31 +24,23 @@ from pyspark.sql import functions as F
 from snapshot_audit.operators.bag import bag_union
 from snapshot_audit.plans.captures import SOURCE_PREFIX, TARGET_PREFIX, Capture
 from snapshot_audit.plans.kinds import KINDS
-from snapshot_audit.plans.listings import PAGE_KEY, effective_pages, envelope_records, page_records, parsed_body, quarantine
-from snapshot_audit.plans.reconcile import verdicts_from_effective
+from snapshot_audit.plans.listings import PAGE_KEY, envelope_records, page_records, parsed_body, quarantine
+from snapshot_audit.plans.objects import USERS_ROOT
+from snapshot_audit.plans.reconcile import pages_by_check, verdicts_from_contributions
 from snapshot_audit.sources.tables import LISTING_PAGES_SCHEMA, table_path
+from snapshot_audit.sources.versions import complete_folders, next_version
 from snapshot_audit.streaming.common import read_batches, run_to_end, state_root, stream_input, write_batch
 
-FETCH_SCHEMA = LISTING_PAGES_SCHEMA + ", valid boolean, n_records int"
+FETCH_SCHEMA = (
+    "page_id bigint, kind string, listed_path string, page_no int, fetched_at timestamp, status int, "
+    "valid boolean, n_records int, workspace string, captured_at timestamp"
+)
 QUARANTINE_SCHEMA = (
-    "page_id bigint, workspace string, captured_at timestamp, kind string, field string, reason string, "
-    "record string"
+    "page_id bigint, kind string, field string, reason string, record string, workspace string, captured_at timestamp"
 )
+VERDICT_SCHEMA = "check_name string, missing_rows bigint, quarantined bigint, verdict string"
 GROUP = ["workspace", "captured_at", "kind"]
-LISTING_PAGES_SCHEMA_COLUMNS = [c.split()[0] for c in LISTING_PAGES_SCHEMA.split(", ")]
-
-
-def _fetch_rows(batch: DataFrame) -> DataFrame:
-    """Fetch rows with ``valid`` and ``n_records`` (records in a valid body), parsing each body once."""
-    parsed = batch.withColumn("_doc", parsed_body())
-    valid = F.col("_doc").isNotNull()
-    return parsed.select(
-        *[c for c in batch.columns if c != "body"],
-        F.when(valid, F.col("body")).alias("body"),
-        valid.alias("valid"),
-        F.when(valid, F.coalesce(F.size(envelope_records(F.col("_doc"), F.col("kind"))), F.lit(0)))
-        .cast("int").alias("n_records"),
-    )
+CAPTURE = ("workspace", "captured_at")
 
 
 def typed_schema(kind: str) -> str:
@@ -57,36 +49,33 @@ def typed_schema(kind: str) -> str:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write one micro-batch of raw fetch rows into the ingest tables."""
-    fetches = _fetch_rows(batch).persist()
+    """Add one micro-batch of raw fetch rows to the ingest tables."""
+    fetches = batch.withColumn("doc", parsed_body()).drop("body").persist()
+    valid = F.col("doc").isNotNull()
+    n_records = F.coalesce(F.size(envelope_records(F.col("doc"), F.col("kind"))), F.lit(0))
+    log = fetches.withColumn("valid", valid).withColumn("n_records", F.when(valid, n_records).otherwise(0).cast("int"))
+    recs = page_records(fetches.withColumn("failed", ~valid)).persist()
     try:
-        write_batch(fetches.select(*LISTING_PAGES_SCHEMA_COLUMNS, "valid", "n_records"), f"{root}/fetches", batch_id)
-        eff = fetches.where(F.col("valid")).select(
-            *PAGE_KEY, "page_id", "fetched_at", parsed_body().alias("doc"), F.lit(False).alias("failed")
-        )
-        recs = page_records(eff).persist()
+        write_batch(log.drop("doc"), f"{root}/fetches", batch_id, CAPTURE)
         for kind, spec in KINDS.items():
-            keep = ["page_id", "workspace", "captured_at"] + (["listed_path"] if kind == "objects" else [])
+            keep = ["page_id", *CAPTURE] + (["listed_path"] if kind == "objects" else [])
             checked = recs.where(F.col("kind") == kind).where(spec.check.failure("rec").isNull())
-            typed = checked.select(*keep, *spec.output_columns("rec"))
-            write_batch(typed, f"{root}/typed/{kind}", batch_id, ["workspace", "captured_at"])
-        write_batch(quarantine(recs), f"{root}/quarantine", batch_id)
-        recs.unpersist()
-        failed = page_states(batch.sparkSession, root).where(F.col("failed")).select(*PAGE_KEY, "fetches")
-        failed.write.mode("overwrite").parquet(f"{root}/failed_pages")
+            write_batch(checked.select(*keep, *spec.output_columns("rec")), f"{root}/typed/{kind}", batch_id, CAPTURE)
+        write_batch(quarantine(recs), f"{root}/quarantine", batch_id, CAPTURE)
     finally:
+        recs.unpersist()
         fetches.unpersist()
 
 
 def start_ingest(spark: SparkSession, source_path: str, root: str, available_now: bool = True,
                  max_files_per_trigger: int | None = None, on_batch=None):
-    """Start the ingest stream; ``on_batch(spark, root)`` runs after every batch."""
+    """Start the ingest stream; ``on_batch(spark, root, batch_id)`` runs after every batch."""
     raw = stream_input(spark, source_path, LISTING_PAGES_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, root)
         if on_batch is not None:
-            on_batch(batch.sparkSession, root)
+            on_batch(batch.sparkSession, root, batch_id)
 
     writer = raw.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -111,42 +100,23 @@ def page_states(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def effective_from_log(spark: SparkSession, root: str) -> DataFrame:
-    """Effective pages over every fetch ingested so far, with parsed bodies."""
-    log = read_batches(spark, f"{root}/fetches", FETCH_SCHEMA).drop("batch_id", "valid", "n_records")
-    return effective_pages(log)
+def failed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages none of whose fetches succeeded so far, and how often they were fetched."""
+    return page_states(spark, root).where("failed").select(*PAGE_KEY, "fetches")
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per (workspace, captured_at, kind): pages, failed pages, records, loaded, quarantined."""
-    states = page_states(spark, root).persist()
-    pages = states.groupBy(*GROUP).agg(
+    pages = page_states(spark, root).groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("failed")).alias("failed_pages"),
         F.sum("n_records").alias("records"),
     )
-    current = states.where(~F.col("failed")).select("page_id")
-    loaded_parts = []
-    for kind in KINDS:
-        typed = read_batches(spark, f"{root}/typed/{kind}", typed_schema(kind))
-        loaded_parts.append(
-            typed.join(current, "page_id", "left_semi").groupBy("workspace", "captured_at").agg(
-                F.count(F.lit(1)).alias("loaded")
-            ).withColumn("kind", F.lit(kind))
-        )
-    loaded = loaded_parts[0]
-    for part in loaded_parts[1:]:
-        loaded = loaded.unionByName(part)
-    j = pages.join(loaded, GROUP, "left")
-    rec = F.coalesce(F.col("records"), F.lit(0))
-    load = F.coalesce(F.col("loaded"), F.lit(0))
-    return j.select(
-        *GROUP,
-        F.col("pages").cast("bigint").alias("pages"),
-        F.col("failed_pages").cast("bigint").alias("failed_pages"),
-        rec.cast("bigint").alias("records"),
-        load.cast("bigint").alias("loaded"),
-        (rec - load).cast("bigint").alias("quarantined"),
+    bad = current_quarantine(spark, root).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("quarantined"))
+    records, quarantined = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("records", "quarantined"))
+    return pages.join(bad, GROUP, "left").select(
+        *GROUP, "pages", "failed_pages",
+        records.alias("records"), (records - quarantined).alias("loaded"), quarantined.alias("quarantined"),
     )
 
 
@@ -183,9 +153,11 @@ def ingested_rows(spark: SparkSession, data_dir: str, state_dir: str | None = No
 
 
 def ingest_listing_pages(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Ingest every available listing page, then summarise what was loaded."""
+    """Ingest every available listing page, list the pages still failed, then summarise what was loaded."""
     root = state_root(spark, "ingest_listing_pages", data_dir, state_dir)
     run_to_end(start_ingest(spark, table_path(data_dir, "listing_pages"), root))
+    report = f"{root}/failed_pages"
+    failed_pages(spark, root).write.parquet(next_version(report, len(complete_folders(spark, f"{report}/*"))))
     return ingest_summary(spark, root)
 
 
@@ -208,30 +180,57 @@ def _sides_from_log(spark: SparkSession, root: str, source: str | None, target:
 
 def verdicts_from_state(spark: SparkSession, root: str, source: str | None = None,
                         target: str | None = None) -> DataFrame | None:
-    """Verdicts over the fetches ingested so far; None until both sides have arrived."""
+    """Verdicts over the pages ingested so far; None until both sides have arrived.
+
+    Only the slices of the two latest captures are read.
+    """
     src, tgt = _sides_from_log(spark, root, source, target)
     if src is None or tgt is None:
         return None
-    return verdicts_from_effective(effective_from_log(spark, root), src, tgt)
+    both = src.predicate() | tgt.predicate()
+    typed = {kind: read_batches(spark, f"{root}/typed/{kind}", typed_schema(kind)).where(both) for kind in KINDS}
+    states = page_states(spark, root).where(both)
+    current = states.where("NOT failed").select("page_id")
+    homes = (
+        typed["objects"].where((F.col("listed_path") == USERS_ROOT) & (F.col("file_type") == "DIRECTORY"))
+        .join(current, "page_id", "left_semi")
+        .select(*CAPTURE, F.col("file_path").alias("home")).distinct()
+    )
+    page_checks = pages_by_check(states, homes)
+    rows = bag_union([
+        rows.select(
+            "page_id", F.lit(False).alias("bad"), F.to_json(F.struct(*KINDS[kind].column_names), {"ignoreNullFields": "false"}).alias("key"),
+            (F.col("file_type") != "DIRECTORY" if kind == "objects" else F.lit(True)).alias("is_file"),
+        )
+        for kind, rows in typed.items()
+    ] + [
+        read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).where(both)
+        .select("page_id", F.lit(True).alias("bad"), F.lit(None).cast("string").alias("key"), F.lit(False).alias("is_file"))
+    ])
+    compared = (F.col("check_name") != "user_notebooks") | (F.col("in_home") & F.col("is_file"))
+    record_rows = rows.join(page_checks.where("NOT failed"), "page_id").select(
+        *CAPTURE, "check_name", "bad", F.when(compared, F.col("key")).alias("key")
+    )
+    return verdicts_from_contributions(page_checks, record_rows, src, tgt)
 
 
 def stream_migration_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                              source: str | None = None, target: str | None = None) -> DataFrame:
     """Keep the eight verdicts current while pages arrive; returns the final verdicts.
 
-    After every micro-batch the verdict table under ``<state>/verdicts`` is
-    rewritten from the fetches ingested so far; the latest capture of a side
-    is the latest one any row has arrived for.
+    Every micro-batch adds the verdicts after it to ``<state>/verdicts``; the
+    latest capture of a side is the latest one any row has arrived for.
     """
     root = state_root(spark, "stream_migration_monitor", data_dir, state_dir)
 
-    def refresh(session: SparkSession, r: str) -> None:
+    def refresh(session: SparkSession, r: str, batch_id: int) -> None:
         v = verdicts_from_state(session, r, source, target)
         if v is not None:
-            v.write.mode("overwrite").parquet(f"{r}/verdicts")
+            write_batch(v, f"{r}/verdicts", batch_id)
 
     run_to_end(start_ingest(spark, table_path(data_dir, "listing_pages"), root, on_batch=refresh))
-    final = verdicts_from_state(spark, root, source, target)
-    if final is None:
+    verdicts = read_batches(spark, f"{root}/verdicts", VERDICT_SCHEMA)
+    last = verdicts.agg(F.max("batch_id")).first()[0]
+    if last is None:
         raise ValueError("no capture of the source or of the target has arrived")
-    return final
+    return verdicts.where(F.col("batch_id") == last).drop("batch_id")

@@ -32,18 +32,14 @@ def _split_table(src_file: str, out_dir: str, parts: int, reverse: bool = False)
 def test_commit_stream_survives_restart(spark, small_dir, scratch):
     src = os.path.join(scratch, "lines")
     _split_table(os.path.join(small_dir, "txn_log_lines.parquet"), src, 6)
-    root = os.path.join(scratch, "state")
-    q = stream_commits.start_commit_file_stream(spark, src, root, max_files_per_trigger=2,
-                                                on_batch=stream_commits.refresh_last_commit)
-    run_to_end(q)
-    written = sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "last_commit")).collect())
-    # A second run over the same folder resumes and finds nothing new.
-    run_to_end(stream_commits.start_commit_file_stream(spark, src, root, max_files_per_trigger=2))
-    got = sorted(tuple(r) for r in stream_commits.last_commit_from_state(spark, root).collect())
-    want = sorted(tuple(r) for r in commits.run_table_last_commit(spark, small_dir).collect())
-    assert got == want
-    assert written == want
-    hourly = stream_commits.hourly_commits_from_state(spark, root)
+    for result in stream_commits.RESULTS:
+        root = os.path.join(scratch, result)
+        run_to_end(stream_commits.start_commit_stream(spark, src, root, result, max_files_per_trigger=2))
+        # A second run over the same folder resumes and finds nothing new.
+        run_to_end(stream_commits.start_commit_stream(spark, src, root, result, max_files_per_trigger=2))
+    got = sorted(tuple(r) for r in stream_commits.current_result(spark, os.path.join(scratch, "last_commit"), "last_commit").collect())
+    assert got == sorted(tuple(r) for r in commits.run_table_last_commit(spark, small_dir).collect())
+    hourly = stream_commits.current_result(spark, os.path.join(scratch, "hourly_commits"), "hourly_commits")
     direct = commits.run_scan_commit_history(spark, small_dir).groupBy(
         "db_name", "table_name", F.window("commit_ts", "1 hour").start.alias("window_start")
     ).count()
@@ -56,7 +52,7 @@ def test_listing_ingest_and_monitor_in_batches(spark, odd_dir, scratch):
     root = os.path.join(scratch, "state")
     refreshes = []
 
-    def refresh(session, r):
+    def refresh(session, r, batch_id):
         v = stream_listings.verdicts_from_state(session, r)
         refreshes.append(v is not None)
 
@@ -120,12 +116,13 @@ def test_written_tables(spark, small_dir, scratch):
     assert sorted(tuple(r) for r in verdicts.collect()) == sorted(
         tuple(r) for r in reconcile.validate_migration(pages, src, tgt).collect())
     missing = {r["check_name"]: r["missing_rows"] for r in verdicts.collect()}
+    (run,) = reconcile.validation_runs(spark, os.path.join(scratch, "validation"))
     for check in reconcile.CHECKS:
-        written = spark.read.parquet(os.path.join(scratch, "validation", "missing", check.name)).count()
+        written = spark.read.parquet(f"{run}/missing/{check.name}").count()
         if missing[check.name] is not None:
             assert written == missing[check.name]
-    quarantine = spark.read.parquet(os.path.join(scratch, "validation", "quarantine")).count()
-    assert quarantine == listings.quarantine(listings.listing_records(pages, list(KINDS), [src, tgt])).count()
+    bad = {r["check_name"]: r["count"] for r in spark.read.parquet(f"{run}/quarantine").groupBy("check_name").count().collect()}
+    assert all(bad.get(r["check_name"], 0) == r["quarantined"] for r in verdicts.collect())
     lines = read_txn_log_lines(spark, small_dir)
     commits.write_commit_history(lines, os.path.join(scratch, "history"))
     assert spark.read.parquet(os.path.join(scratch, "history")).count() == commits.scan_commit_history(lines).count()
