@@ -244,7 +244,8 @@ def renamed_resource_matching(
 
     A resource missing on the target and a target-only resource of the same
     kind are probably one renamed resource when everything but the name is
-    equal. Candidates are blocked by (kind, the other fields): only blocks
+    equal. Candidates are blocked by (kind, the other fields), and once more by
+    these and the name's family for settings that many resources share. Only blocks
     holding exactly one missing and one extra resource are paired, so no
     block ever emits all its pairs. name_similarity is 1 - Levenshtein
     distance / longer name length; pairs below ``least_similarity`` are left out,
@@ -256,7 +257,7 @@ def renamed_resource_matching(
     name_cols = F.create_map(*[x for s in KINDS.values() for x in (F.lit(s.kind), F.lit(s.name_column))])
     rows = rows.withColumn("_name_col", F.element_at(name_cols, F.col("kind"))).withColumn("sig", others)
     cand = rows.join(drift, ["kind", "name"]).select("kind", "name", "status", "sig").distinct()
-    blocks = cand.groupBy("kind", "sig").agg(
+    blocks = cand.withColumn("part", F.explode(F.array(F.lit(None), name_family(F.col("name"))))).groupBy("kind", "sig", "part").agg(
         F.count_if(F.col("status") == "missing").alias("nm"),
         F.count_if(F.col("status") == "extra").alias("ne"),
         F.max(F.when(F.col("status") == "missing", F.col("name"))).alias("source_name"),
@@ -268,7 +269,7 @@ def renamed_resource_matching(
         "kind", "source_name", "target_name",
         (1 - dist / F.greatest(longest, F.lit(1))).cast("double").alias("name_similarity"),
         F.col("sig").alias("shared_fields"),
-    ).where(F.col("name_similarity") >= least_similarity)
+    ).where(F.col("name_similarity") >= least_similarity).distinct()
 
 
 def run_renamed_resource_matching(spark: SparkSession, data_dir: str, source: str | None = None,

@@ -40,14 +40,16 @@ def test_job_name_families(spark):
 
 
 def test_renamed_resource_matching(spark):
-    src_jobs = [_job("billing-v1", cron="0 5 * * * ?"), _job("same"), _job("dup-a", cron="c"), _job("dup-b", cron="c")]
-    tgt_jobs = [_job("billing-v2", cron="0 5 * * * ?"), _job("same"), _job("dup-c", cron="c"), _job("dup-d", cron="c")]
+    src_jobs = [_job("billing-v1", cron="0 5 * * * ?"), _job("same"), _job("dup-a", cron="c"), _job("dup-b", cron="c"), _job("load sales", cron="d"), _job("load staff", cron="d")]
+    tgt_jobs = [_job("billing-v2", cron="0 5 * * * ?"), _job("same"), _job("dup-c", cron="c"), _job("dup-d", cron="c"), _job("Load_Staff_v2", cron="d"), _job("load_sales_v2", cron="d")]
     pages = _pages(spark, [(SRC, "jobs", src_jobs), (TGT, "jobs", tgt_jobs)])
     us = int(T0.timestamp() * 1_000_000)
     pairs = drift.renamed_resource_matching(pages, Capture(SRC, us), Capture(TGT, us)).collect()
-    # The renamed pair is found; the ambiguous block of two and two is not guessed.
-    assert [(r["kind"], r["source_name"], r["target_name"]) for r in pairs] == [("jobs", "billing-v1", "billing-v2")]
-    assert 0 < pairs[0]["name_similarity"] < 1
+    # Equal settings are told apart by the names' families; where these don't help either, nothing is guessed.
+    assert sorted((r["kind"], r["source_name"], r["target_name"]) for r in pairs) == [
+        ("jobs", "billing-v1", "billing-v2"), ("jobs", "load sales", "load_sales_v2"), ("jobs", "load staff", "Load_Staff_v2"),
+    ]
+    assert all(0 < r["name_similarity"] < 1 for r in pairs)
 
 
 def _commit_line(db, table, version, ms):
