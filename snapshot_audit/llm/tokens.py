@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_audit.llm.huffman import STRIDE, Codebook, code_lengths
+from snapshot_audit.llm.huffman import Codebook, code_lengths
 from snapshot_audit.llm.storage import new_folder, open_input, open_output, stored
 from snapshot_audit.llm.words import pieces
 

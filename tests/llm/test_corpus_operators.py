@@ -148,13 +148,11 @@ def test_near_duplicates_find_every_link(docs, rows, empty):
         w = spoken(row[1])
         sets[row[0]] = {tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
     root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if a < b and sets[a] and root[a] != root[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
-                    low, high = sorted((root[a], root[b]))
-                    root = {i: low if r == high else r for i, r in root.items()}
-        break
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and root[a] != root[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in neardup.near_duplicates(docs, words=4).collect()}
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
     assert neardup.near_duplicates(empty).count() == 0
