@@ -244,12 +244,15 @@ def renamed_resource_matching(
 
     A resource missing on the target and a target-only resource of the same
     kind are probably one renamed resource when everything but the name is
-    equal. Candidates are blocked by (kind, the other fields), and once more by
-    these and the name's family for settings that many resources share. Only blocks
-    holding exactly one missing and one extra resource are paired, so no
-    block ever emits all its pairs. name_similarity is 1 - Levenshtein
+    equal. Candidates are blocked by (kind, the other fields), and for settings
+    that many resources share also by these and the name's family, and by these
+    and the name with its numbers. The first two pair a block's only missing with
+    its only extra resource; the last compares all names of a block, which differ
+    in separators and copy markers only. Of these pairs, those are reported whose
+    names are each other's most similar; ties are left out. name_similarity is 1 - Levenshtein
     distance / longer name length; pairs below ``least_similarity`` are left out,
-    since kinds with few fields agree in them by chance.
+    since kinds with few fields agree in them by chance, unless the names differ
+    in separators and copy markers only.
     """
     drift = drift_by_name(pages, source, target).where(F.col("status").isin("missing", "extra"))
     rows = named_rows(pages, [source, target]).where(F.col("name").isNotNull())
@@ -257,19 +260,35 @@ def renamed_resource_matching(
     name_cols = F.create_map(*[x for s in KINDS.values() for x in (F.lit(s.kind), F.lit(s.name_column))])
     rows = rows.withColumn("_name_col", F.element_at(name_cols, F.col("kind"))).withColumn("sig", others)
     cand = rows.join(drift, ["kind", "name"]).select("kind", "name", "status", "sig").distinct()
-    blocks = cand.withColumn("part", F.explode(F.array(F.lit(None), name_family(F.col("name"))))).groupBy("kind", "sig", "part").agg(
-        F.count_if(F.col("status") == "missing").alias("nm"),
-        F.count_if(F.col("status") == "extra").alias("ne"),
-        F.max(F.when(F.col("status") == "missing", F.col("name"))).alias("source_name"),
-        F.max(F.when(F.col("status") == "extra", F.col("name"))).alias("target_name"),
-    ).where((F.col("nm") == 1) & (F.col("ne") == 1))
+    parts = F.array(F.lit(None), name_family(F.col("name")), numbered_name(F.col("name")))
+    missing, extra, numbered = F.col("status") == "missing", F.col("status") == "extra", F.col("level") == 2
+    blocks = cand.select("*", F.posexplode(parts).alias("level", "part")).groupBy("kind", "sig", "level", "part").agg(
+        F.count_if(missing).alias("nm"),
+        F.count_if(extra).alias("ne"),
+        F.max(F.when(missing, F.col("name"))).alias("one_missing"),
+        F.max(F.when(extra, F.col("name"))).alias("one_extra"),
+        F.collect_list(F.when(missing & numbered, F.col("name"))).alias("all_missing"),
+        F.collect_list(F.when(extra & numbered, F.col("name"))).alias("all_extra"),
+    ).where((F.col("nm") > 0) & (F.col("ne") > 0) & (numbered | ((F.col("nm") == 1) & (F.col("ne") == 1))))
+    sources = F.when(numbered, F.col("all_missing")).otherwise(F.array("one_missing"))
+    targets = F.when(numbered, F.col("all_extra")).otherwise(F.array("one_extra"))
+    pairs = blocks.select("kind", "sig", F.explode(sources).alias("source_name"), targets.alias("targets")).select(
+        "kind", "sig", "source_name", F.explode("targets").alias("target_name")
+    ).distinct()
     dist = F.levenshtein("source_name", "target_name")
     longest = F.greatest(F.length("source_name"), F.length("target_name"))
-    return blocks.select(
+    ranked = pairs.select(
         "kind", "source_name", "target_name",
         (1 - dist / F.greatest(longest, F.lit(1))).cast("double").alias("name_similarity"),
         F.col("sig").alias("shared_fields"),
-    ).where(F.col("name_similarity") >= least_similarity).distinct()
+    ).where((F.col("name_similarity") >= least_similarity) | (numbered_name(F.col("source_name")) == numbered_name(F.col("target_name"))))
+
+    def best_for(name: str) -> Column:
+        w = Window.partitionBy("kind", "shared_fields", name).orderBy(F.desc("name_similarity"))
+        return (F.row_number().over(w) == 1) & (F.coalesce(F.lead("name_similarity").over(w), F.lit(-1.0)) < F.col("name_similarity"))
+
+    mutual = ranked.withColumn("_source", best_for("source_name")).withColumn("_target", best_for("target_name"))
+    return mutual.where("_source AND _target").drop("_source", "_target")
 
 
 def run_renamed_resource_matching(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -291,6 +310,16 @@ def name_family(name: Column) -> Column:
     return F.when(n == "", whole).otherwise(n)
 
 
+def numbered_name(name: Column) -> Column:
+    """Like the family key, but with the name's numbers; versions such as v2 count as copy markers."""
+    whole = F.lower(F.trim(name))
+    n = F.regexp_replace(whole, r"[\s_\-\.\(\)\[\]#]+", " ")
+    n = F.regexp_replace(n, r"\b(copy|clone|backup|old|new|test|tmp|v[0-9]*)\b", " ")
+    n = F.regexp_replace(n, r"(?<=[^0-9 ])(?=[0-9])", " ")
+    n = F.trim(F.regexp_replace(F.regexp_replace(n, r"\b0+(?=[0-9])", ""), " +", " "))
+    return F.when(n == "", whole).otherwise(n)
+
+
 def job_name_families(pages: DataFrame) -> DataFrame:
     """Families of jobs with near-identical names, per capture.
 

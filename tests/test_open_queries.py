@@ -52,6 +52,18 @@ def test_renamed_resource_matching(spark):
     assert all(0 < r["name_similarity"] < 1 for r in pairs)
 
 
+def test_renamed_numbered_resources(spark):
+    src_jobs = [_job(n) for n in ("etl_1", "etl_2", "etl_12", "report_v1", "report_v2", "tie 7")]
+    tgt_jobs = [_job(n) for n in ("etl-1-new", "etl-2-new", "ETL 012", "report-v1-new", "report-v2-new", "tie-7", "tie_7")]
+    pages = _pages(spark, [(SRC, "jobs", src_jobs), (TGT, "jobs", tgt_jobs)])
+    us = int(T0.timestamp() * 1_000_000)
+    pairs = drift.renamed_resource_matching(pages, Capture(SRC, us), Capture(TGT, us)).collect()
+    assert sorted((r["source_name"], r["target_name"]) for r in pairs) == [
+        ("etl_1", "etl-1-new"), ("etl_12", "ETL 012"), ("etl_2", "etl-2-new"),
+        ("report_v1", "report-v1-new"), ("report_v2", "report-v2-new"),
+    ]
+
+
 def _commit_line(db, table, version, ms):
     path = f"lake/{db}/{table}/_delta_log/{version:020d}.json"
     line = json.dumps({"commitInfo": {"timestamp": ms, "operation": "WRITE", "userName": "u"}})
