@@ -1,10 +1,12 @@
 """Quality rules: how much more a text looks like trusted text than like the raw corpus.
 
-Words and pairs of neighbouring words are hashed into 16384 buckets. The
-counts over trusted documents and over all documents give two multinomial
-distributions. A text's score is the log-likelihood ratio of its buckets per
-bucket; it is kept from a fixed score upwards. Counts cover every document, and
-a few plain statistics turn out texts that are too short or repeat themselves.
+Words and pairs of neighbouring words are hashed into buckets, as many as the
+corpus's different words and pairs call for, so that scores mean the same at
+every size. The counts over trusted documents and over all documents give two
+multinomial distributions. A text's score is the log-likelihood ratio of its
+buckets per bucket; it is kept from a fixed score upwards. Counts cover every
+document, and a few plain statistics turn out texts that are too short or repeat
+themselves.
 """
 
 from __future__ import annotations
@@ -12,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 16384
+from snapshot_audit.llm.storage import stored
+
+#: Different words and word pairs that share a bucket on average.
+GRAMS_PER_BUCKET = 20
 #: Added to each bucket's count, as a share of the mean count per bucket.
 SMOOTHING = 0.1
 #: Texts below this mean log-likelihood ratio read unlike trusted text.
@@ -51,33 +56,52 @@ def repeated_words() -> Column:
         ))[0])[0] END""")
 
 
-def buckets() -> Column:
-    """Buckets of the words and word pairs of _hashes."""
-    return F.expr(f"""concat(
-        transform(_hashes, h -> CAST(h & {BUCKETS - 1} AS INT)),
-        transform(slice(_hashes, 2, greatest(size(_hashes) - 1, 0)), (h, i) -> CAST(xxhash64(_hashes[i], h) & {BUCKETS - 1} AS INT)))""")
+def grams() -> Column:
+    """Hashes of the words and word pairs of _hashes."""
+    return F.expr("concat(_hashes, transform(slice(_hashes, 2, greatest(size(_hashes) - 1, 0)), (h, i) -> xxhash64(_hashes[i], h)))")
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text") -> list[int]:
-    """Log-likelihood ratio of every bucket, trusted over raw, in thousandths.
+def bucket_count(docs: DataFrame, text: str = "text") -> int:
+    """Number of buckets for a corpus, from an estimate of its different words and word pairs."""
+    hashed = with_hashes(with_words(docs.select(F.col(text).alias("_text")), "_text"))
+    different = hashed.select(F.explode(grams()).alias("gram")).agg(F.approx_count_distinct("gram", 0.02)).first()[0]
+    return max(1, different // GRAMS_PER_BUCKET)
 
-    ``trusted`` holds the ids of trusted documents. Whatever the corpus's size,
-    the result has one number per bucket. Without trusted text all are 0.
-    """
-    from math import log
 
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(bucket, ratio): log-likelihood ratio of every bucket in use, trusted over raw, in thousandths.
+
+    ``trusted`` holds the ids of trusted documents. Without trusted text all
+    ratios are 0. The table grows with the corpus and is stored, never collected.
+    """
     marks = trusted.select(F.col(id).alias("id")).distinct().withColumn("good", F.lit(1))
     # The trusted ids grow with the corpus, so they are never broadcast.
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("_text")).join(marks.hint("merge"), "id", "left")
-    counted = with_hashes(with_words(texts, "_text")).select(F.coalesce("good", F.lit(0)).alias("good"), F.explode(buckets()).alias("bucket"))
-    rows = counted.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("good")).collect()
-    raw, good = [0] * BUCKETS, [0] * BUCKETS
-    for row in rows:
-        raw[row["bucket"]], good[row["bucket"]] = row["raw"], row["good"]
-    if not sum(good):
-        return [0] * BUCKETS
-    share = lambda counts: [log((c / sum_ + SMOOTHING / BUCKETS) / (1 + SMOOTHING)) for sum_ in [sum(counts)] for c in counts]
-    return [round(1000 * (g - r)) for g, r in zip(share(good), share(raw), strict=True)]
+    used = with_hashes(with_words(texts, "_text")).select(F.coalesce("good", F.lit(0)).alias("good"), F.explode(grams()).alias("gram"))
+    counts = stored(used.groupBy(F.expr(f"pmod(gram, {buckets}L)").alias("bucket")).agg(F.count("*").alias("raw"), F.sum("good").alias("good")), "buckets")
+    total = counts.agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).first()
+    if not total["good"]:
+        return counts.select("bucket", F.lit(0).cast("bigint").alias("ratio"))
+    good, raw = (F.log(F.col(c) / total[c] + SMOOTHING / buckets) for c in ("good", "raw"))
+    return counts.select("bucket", F.round(1000 * (good - raw)).cast("bigint").alias("ratio"))
+
+
+def mean_ratios(docs: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
+    """(_id, _key, score) per different row of ``docs`` (_id, _key, _text) that has words.
+
+    Each text names a bucket once, with its number of uses, so that no bucket
+    has more rows than there are texts. Equal rows add the same uses and sums,
+    which leaves their mean as it is.
+    """
+    runs = F.expr(f"""
+        transform(array(sort_array(transform(_grams, h -> pmod(h, {buckets}L)))), s -> transform(
+            array(array_compact(transform(s, (b, i) -> CASE WHEN i = 0 OR b != get(s, i - 1) THEN i END))),
+            p -> transform(p, (at, k) -> named_struct('bucket', s[at], 'n', coalesce(get(p, k + 1), size(s)) - at))
+        )[0])[0]""")
+    hashed = with_hashes(with_words(docs, "_text")).select("_id", "_key", grams().alias("_grams"))
+    used = hashed.select("_id", "_key", F.inline(runs))
+    sums = used.join(ratios, "bucket").groupBy("_id", "_key").agg(F.sum(F.col("n") * F.col("ratio")).alias("sum"), F.sum("n").alias("n"))
+    return sums.select("_id", "_key", (F.col("sum") / (1000.0 * F.col("n"))).alias("score"))
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -87,21 +111,26 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     words in repeated windows of five; kept needs that to be false and a score
     of ``least_score`` or more. A text without words has score 0 and fails.
     """
-    ratios = F.expr(f"CAST(split('{','.join(map(str, log_ratios(docs, trusted, id, text)))}', ',') AS ARRAY<INT>)")
-    texts = with_hashes(with_words(docs.select(F.col(id).alias(id), F.col(text).alias("_text")), "_text"))
+    buckets = bucket_count(docs, text)
+    # Id and text together tell rows apart; ids alone may be null or repeated.
+    keyed = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_key"), F.col(text).alias("_text"))
+    scores = mean_ratios(keyed, log_ratios(docs, trusted, buckets, id, text), buckets)
+    texts = with_hashes(with_words(keyed, "_text"))
     lines = F.filter(F.split("_text", "\n", -1), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     measured = texts.select(
-        id,
+        F.col("_id").alias(id),
+        "_key",
         F.size("_words").cast("bigint").alias("n_words"),
         F.char_length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         F.coalesce(F.char_length(F.regexp_replace("_text", "[^#*$%&|<>]+", "")), F.lit(0)).cast("bigint").alias("n_symbols"),
         F.coalesce(F.transform(F.array(lines), lambda own: F.size(own) - F.size(F.array_distinct(own)))[0], F.lit(0)).cast("bigint").alias("n_dup_lines"),
         repeated_words().cast("bigint").alias("n_repeat_words"),
-        F.aggregate(buckets(), F.lit(0).cast("bigint"), lambda total, b: total + F.get(ratios, b)).alias("_sum"),
     )
-    score = F.col("_sum") / (1000.0 * F.greatest(2 * F.col("n_words") - 1, F.lit(1)))
+    same = measured[id].eqNullSafe(scores["_id"]) & (measured["_key"] == scores["_key"])
+    scored = measured.join(scores, same, "left").drop("_id", "_key").withColumn("score", F.coalesce("score", F.lit(0.0)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("score", score).withColumn("kept", ~failed & (score >= least_score)).drop("_sum")
+    columns = [c for c in scored.columns if c != "score"]
+    return scored.select(*columns, failed.alias("base_failed"), "score", (~failed & (F.col("score") >= least_score)).alias("kept"))
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

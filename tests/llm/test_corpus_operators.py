@@ -16,6 +16,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from snapshot_audit.llm import chat, hilbert, huffman, leaks, lines, mixing, neardup, quality, rules, tokens, warc, words
 from snapshot_audit.llm.storage import new_folder
@@ -219,6 +220,14 @@ def test_quality_rules_count_exactly(docs, rows):
         assert r["base_failed"] == (len(w) < 10 or 5 * len(covered) > len(w)) and not (r["kept"] and r["base_failed"])
 
 
+def test_quality_rules_turn_out_bad_texts_of_a_larger_corpus(spark, data_root):
+    docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
+    found = rules.quality_rules(docs, labels.where("quality = 1")).join(labels, "doc_id")
+    counts = found.groupBy("quality").agg(F.count_if("kept").alias("kept"), F.count_if(~F.col("base_failed")).alias("all")).collect()
+    kept = {r["quality"]: r["kept"] / r["all"] for r in counts}
+    assert kept[0] < 0.05 and kept[1] > 0.95
+
+
 def test_word_hashes_ignore_position_and_case():
     hashes, begins = words.word_hashes(pa.array(["One two", None, "  TWO\tone", "é" * 300000 + " two"]))
     assert begins.tolist() == [0, 2, 2, 4, 6] and hashes[0] == hashes[3] and hashes[1] == hashes[2] == hashes[5]
