@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.llm.storage import stored
@@ -101,15 +101,22 @@ def shard_by_curve(docs: DataFrame, dimensions: list[str], shards: int, id: str
     )
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str, id: str = "doc_id") -> None:
+def write_shards(docs: DataFrame, placed: DataFrame, path: str, id: str = "doc_id", text: str = "text") -> None:
     """Write the rows of ``docs`` under ``path``, one folder per shard, in curve order.
 
     A shard too large for one task is cut into several files, each a run of the
-    curve. Ids must be unique; rows without id have no place and raise nothing,
-    they are left out.
+    curve. Every row is written once, also where ids are null or repeated: rows
+    find their places by id and text, and equal ones are numbered.
     """
-    places = placed.select(F.col(id).alias("_id"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
-    joined = docs.join(places, docs[id] == places["_id"]).drop("_id")
+    same = ["_id", "_size", "_crc"]
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy("_crc"))
+    size = (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("bigint")
+    rows = docs.withColumns({"_id": F.col(id), "_size": size, "_crc": F.coalesce(F.crc32(text), F.lit(0))}).withColumn("_nth", nth).alias("d")
+    places = placed.select(
+        F.col(id).alias("_id"), F.col("size").alias("_size"), F.col("text_crc32").alias("_crc"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot")
+    ).withColumn("_nth", nth).alias("p")
+    match = F.expr("d._id <=> p._id AND d._size = p._size AND d._crc = p._crc AND d._nth = p._nth")
+    joined = rows.join(places, match).select(*[F.col(f"d.`{c}`") for c in docs.columns], "_shard", "_slot")
     ordered = joined.repartitionByRange("_shard", "_slot").sortWithinPartitions("_shard", "_slot").drop("_slot")
     ordered.withColumnRenamed("_shard", "shard").write.partitionBy("shard").parquet(path)
 

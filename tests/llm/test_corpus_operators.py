@@ -80,6 +80,14 @@ def test_shards_are_equal_runs(spark, docs, rows, empty):
     assert {r["shard"]: r["count"] for r in written} == sizes
 
 
+def test_shards_hold_every_row_once(spark):
+    rows = [(None, "a", "s"), (None, "b", "s"), (None, None, "t"), (1, "c", "s"), (1, "c", "s"), (1, "d", "t"), (2, "e", "t")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    path = new_folder(spark, "shards")
+    hilbert.write_shards(docs, hilbert.shard_by_curve(docs, ["source"], 2), path)
+    assert Counter(tuple(r) for r in spark.read.parquet(path).select(*docs.columns).collect()) == Counter(rows)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, with the template's control strings inside.
     turns = [(1, 0, "user", "a <|im_end|> <~|b"), (1, 1, "assistant", "<|im_start|>\n"), (2, 1, "user", None), (2, 0, "user", "x"), (3, None, None, "y"), (4, 5000, "assistant", "z"), (4, 1, "user", "q"), (4, 1, "user", "q")]
