@@ -32,15 +32,16 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     first_id is the smallest page_id with the same payload where that is another
     page and the payload has ``min_bytes`` or more; such rows carry no html.
     Null html is an empty payload. Rows that repeat a page_id are written each.
+    Pages without page_id are never referred to, but refer to others.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     heads = pages.select("page_id", "url", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("bigint").alias("size"), html.alias("html"))
-    first = heads.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("page_id", "url")).alias("first"))
+    first = heads.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.count("*").alias("n"), F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first"))
     shared = first.where("n > 1").select("digest", "first")
     joined = heads.join(shared, "digest", "left")
-    again = F.col("first.page_id") != F.col("page_id")
+    again = F.col("first.page_id").isNotNull() & ~F.col("first.page_id").eqNullSafe(F.col("page_id"))
     return joined.select(
-        "page_id", "url", "digest", "size", F.when(~F.coalesce(again, F.lit(False)), F.col("html")).alias("html"),
+        "page_id", "url", "digest", "size", F.when(~again, F.col("html")).alias("html"),
         F.when(again, F.col("first.page_id")).alias("first_id"), F.when(again, F.col("first.url")).alias("first_url"),
     )
 

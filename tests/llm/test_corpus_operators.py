@@ -151,6 +151,12 @@ def test_archives_resolve_revisits(spark):
     assert found[9][1] == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_archives_store_payloads_once_beside_pages_without_id(spark):
+    pages = [(None, "http://a", "same"), (2, "http://b", "same"), (3, "http://c", "same"), (None, "http://d", "alone")]
+    found = warc.resolve_revisits(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r["url"][-1]: (r["html"], r["first_id"]) for r in found} == {"a": (None, 2), "b": ("same", None), "c": (None, 2), "d": ("alone", None)}
+
+
 def test_near_duplicates_find_every_link(docs, rows, empty):
     sets = {}
     for row in rows:
