@@ -14,13 +14,19 @@ from snapshot_audit.llm.leaks import find_leaks
 from snapshot_audit.llm.mixing import plan_mixture, sized_documents, with_copies
 from snapshot_audit.llm.neardup import near_duplicates
 from snapshot_audit.llm.quality import learn_quality
-from snapshot_audit.llm.storage import new_folder
+from snapshot_audit.llm.storage import new_folder, stored
 from snapshot_audit.llm.tokens import read_token_index, tokenize_to_files
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less those whose doc_id is in ``ids``; rows without id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("_gone")).distinct().hint("merge"), F.col("doc_id") == F.col("_gone"), "left_anti")
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key _row, as doc_id may be null or repeated; keys rise with doc_id, null last."""
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    return stored(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` less those whose _row is in ``rows``, and without that key."""
+    return docs.join(rows.select("_row").distinct().hint("merge"), "_row", "left_anti").drop("_row")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +37,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80 % common 5-word runs, keep the one with the smallest id."""
-    return without(docs, near_duplicates(docs).where("component_id < doc_id"))
+    keyed = with_rows(docs)
+    return without(keyed, near_duplicates(keyed, id="_row").where("component_id < _row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    return without(docs, find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    keyed = with_rows(docs)
+    leaks = find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without(keyed, leaks.withColumnRenamed("doc_id", "_row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from snapshot_audit.llm import chat, hilbert, huffman, leaks, lines, mixing, neardup, quality, rules, tokens, warc, words
 from snapshot_audit.llm.storage import new_folder
 
@@ -219,6 +220,17 @@ def test_leaks_tolerate_substitutions(spark, rows):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == truth
 
 
+def test_stages_decide_on_rows_without_or_with_repeated_ids(spark, scratch):
+    copied, leaked, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(None, copied), (None, copied), (4, copied), (4, copied), (None, leaked), (7, other)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    spark.createDataFrame([(1, leaked)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    single = corpus_pipeline.keep_one_of_each(spark, docs, scratch)
+    assert Counter(map(tuple, single.collect())) == Counter([(4, copied), (None, leaked), (7, other)])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert Counter(map(tuple, clean.collect())) == Counter(r for r in rows if r[1] != leaked)
+
+
 def test_quality_rules_count_exactly(docs, rows):
     found = {r["doc_id"]: r for r in rules.quality_rules(docs, docs.where("doc_id < 30")).collect()}
     for row in rows:
