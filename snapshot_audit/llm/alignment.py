@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_audit.llm.chunks import expanded, new_chunks, packed, row, unpacked
+from snapshot_audit.llm.chunks import expanded, new_chunks, packed, unpacked
 from snapshot_audit.llm.storage import stored
 from snapshot_audit.llm.units import batch_encoder, cut_runs
 from snapshot_audit.llm.words import flat, pieces

@@ -10,7 +10,6 @@ copied to every task.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 
 def new_chunks():
@@ -32,11 +31,6 @@ def unpacked(value: bytes) -> np.ndarray:
     return np.frombuffer(value, "<i4")
 
 
-def row(schema: pa.Schema, **columns) -> pa.RecordBatch:
-    """One row; arrays become lists."""
-    return pa.RecordBatch.from_arrays([pa.array([columns[f.name]], f.type) for f in schema], schema=schema)
-
-
 def expanded(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indices of many runs in a row: ``sizes[k]`` of them from ``begins[k]``."""
     upto = np.cumsum(sizes)
