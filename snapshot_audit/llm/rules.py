@@ -20,6 +20,10 @@ from snapshot_audit.llm.storage import stored
 GRAMS_PER_BUCKET = 20
 #: Added to each bucket's count, as a share of the mean count per bucket.
 SMOOTHING = 0.1
+#: Buckets whose ratios every task gets at most: those with at least this share of all uses.
+LOCAL_BUCKETS = 1 << 21
+#: Slots that the ids of trusted documents are hashed to, to leave most other texts where they are.
+SLOTS = 1 << 20
 #: Texts below this mean log-likelihood ratio read unlike trusted text.
 LEAST_SCORE = -0.1
 WINDOW = 5
@@ -68,40 +72,51 @@ def bucket_count(docs: DataFrame, text: str = "text") -> int:
     return max(1, different // GRAMS_PER_BUCKET)
 
 
+def gram_buckets(docs: DataFrame, buckets: int, *keep: str) -> DataFrame:
+    """One row per use of a bucket in the column _text, with the columns ``keep``."""
+    hashed = with_hashes(with_words(docs, "_text")).select(*keep, F.explode(grams()).alias("gram"))
+    return hashed.select(*keep, F.expr(f"pmod(gram, {buckets}L)").alias("bucket"))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(bucket, ratio): log-likelihood ratio of every bucket in use, trusted over raw, in thousandths.
+    """(bucket, raw, ratio): uses and log-likelihood ratio, trusted over raw, in thousandths, of every bucket in use.
 
     ``trusted`` holds the ids of trusted documents. Without trusted text all
     ratios are 0. The table grows with the corpus and is stored, never collected.
     """
-    marks = trusted.select(F.col(id).alias("id")).distinct().withColumn("good", F.lit(1))
-    # The trusted ids grow with the corpus, so they are never broadcast.
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("_text")).join(marks.hint("merge"), "id", "left")
-    used = with_hashes(with_words(texts, "_text")).select(F.coalesce("good", F.lit(0)).alias("good"), F.explode(grams()).alias("gram"))
-    counts = stored(used.groupBy(F.expr(f"pmod(gram, {buckets}L)").alias("bucket")).agg(F.count("*").alias("raw"), F.sum("good").alias("good")), "buckets")
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("_text"))
+    slot = F.expr(f"pmod(xxhash64(id), {SLOTS})").alias("slot")
+    marks = trusted.select(F.col(id).alias("id")).where("id IS NOT NULL").distinct()
+    # The trusted ids grow with the corpus, so only their slots are broadcast; they spare most other texts the shuffle.
+    near = texts.select("*", slot).join(F.broadcast(marks.select(slot).distinct()), "slot", "left_semi")
+    good = near.join(marks.hint("merge"), "id", "left_semi")
+    uses = gram_buckets(texts, buckets).select("bucket", F.lit(1).alias("raw"), F.lit(0).alias("good")).union(
+        gram_buckets(good, buckets).select("bucket", F.lit(0), F.lit(1))
+    )
+    counts = stored(uses.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")), "buckets")
     total = counts.agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).first()
     if not total["good"]:
-        return counts.select("bucket", F.lit(0).cast("bigint").alias("ratio"))
+        return counts.select("bucket", "raw", F.lit(0).cast("bigint").alias("ratio"))
     good, raw = (F.log(F.col(c) / total[c] + SMOOTHING / buckets) for c in ("good", "raw"))
-    return counts.select("bucket", F.round(1000 * (good - raw)).cast("bigint").alias("ratio"))
+    return counts.select("bucket", "raw", F.round(1000 * (good - raw)).cast("bigint").alias("ratio"))
 
 
 def mean_ratios(docs: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
     """(_id, _key, score) per different row of ``docs`` (_id, _key, _text) that has words.
 
-    Each text names a bucket once, with its number of uses, so that no bucket
-    has more rows than there are texts. Equal rows add the same uses and sums,
-    which leaves their mean as it is.
+    The ratios of the most used buckets go to every task and are added up where
+    the text lies; only uses of the others are shuffled to meet theirs. Equal
+    rows add the same uses and sums, which leaves their mean as it is.
     """
-    runs = F.expr(f"""
-        transform(array(sort_array(transform(_grams, h -> pmod(h, {buckets}L)))), s -> transform(
-            array(array_compact(transform(s, (b, i) -> CASE WHEN i = 0 OR b != get(s, i - 1) THEN i END))),
-            p -> transform(p, (at, k) -> named_struct('bucket', s[at], 'n', coalesce(get(p, k + 1), size(s)) - at))
-        )[0])[0]""")
-    hashed = with_hashes(with_words(docs, "_text")).select("_id", "_key", grams().alias("_grams"))
-    used = hashed.select("_id", "_key", F.inline(runs))
-    sums = used.join(ratios, "bucket").groupBy("_id", "_key").agg(F.sum(F.col("n") * F.col("ratio")).alias("sum"), F.sum("n").alias("n"))
-    return sums.select("_id", "_key", (F.col("sum") / (1000.0 * F.col("n"))).alias("score"))
+    total = ratios.agg(F.sum("raw")).first()[0] or 0
+    # Buckets with 1 / LOCAL_BUCKETS of all uses each: there can't be more than LOCAL_BUCKETS.
+    often = F.col("raw") * LOCAL_BUCKETS >= total
+    local = F.broadcast(ratios.where(often).select("bucket", "ratio"))
+    used = gram_buckets(docs, buckets, "_id", "_key")
+    rare = used.join(local, "bucket", "left_anti").join(ratios.where(~often).select("bucket", "ratio").hint("merge"), "bucket")
+    sums = [part.groupBy("_id", "_key").agg(F.sum("ratio").alias("sum"), F.count("*").alias("n")) for part in (used.join(local, "bucket"), rare)]
+    both = sums[0].union(sums[1]).groupBy("_id", "_key").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"))
+    return both.select("_id", "_key", (F.col("sum") / (1000.0 * F.col("n"))).alias("score"))
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE, id: str = "doc_id", text: str = "text") -> DataFrame:
