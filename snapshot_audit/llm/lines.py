@@ -31,43 +31,50 @@ def _lines(text: str) -> Column:
 def repeated_lines(
     docs: DataFrame, min_docs: int, min_chars: int = 1, keep_first: bool = False, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """(id, dropped) for each document that loses lines.
+    """(id, text_hash, dropped) for each document that loses lines.
 
     Lines whose key has ``min_chars`` code points or more and occurs in
     ``min_docs`` documents or more are dropped everywhere, or with
     ``keep_first`` everywhere but at their first position in the smallest id.
     ``dropped`` maps the number of a 64-line word to its bits, lowest bit
-    first; words without a dropped line are left out. Rows without id can't be
-    told apart and lose nothing; rows that repeat an id count as one document.
+    first; words without a dropped line are left out. Documents are told apart
+    by id and a hash of their text, ``text_hash``: rows that repeat both count as
+    one, and rows without id are documents like others.
     """
-    each = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.posexplode(_lines(text)).alias("at", "line"))
+    own = F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"))
+    each = docs.select(own.alias("id"), F.posexplode(_lines(text)).alias("at", "line"))
     keyed = each.withColumn("line", line_key(F.col("line"))).where(F.char_length("line") >= min_chars)
     hashed = stored(keyed.select(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), "id", "at"), "lines")
     sorted_ = hashed.repartitionByRange("h", "g", "id").sortWithinPartitions("h", "g", "id", "at")
     uses = sorted_.groupBy("h", "g", "id").agg(F.min("at").alias("first"), F.collect_set("at").alias("at"))
     common = uses.groupBy("h", "g").agg(F.count("*").alias("docs"), F.min(F.struct("id", "first")).alias("origin")).where(F.col("docs") >= min_docs)
+    # Read from a table, the common lines leave Spark free to split the join of one that most documents hold.
+    common = stored(common, "common-lines")
     hits = uses.join(common, ["h", "g"]).select("id", F.explode("at").alias("at"), "origin")
     if keep_first:
         hits = hits.where((F.col("id") != F.col("origin.id")) | (F.col("at") != F.col("origin.first")))
     words = hits.groupBy("id", F.shiftright("at", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, at % 64))").alias("bits"))
-    return words.groupBy(F.col("id").alias(id)).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
+    marks = words.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
+    return marks.select(F.col("id.id").alias(id), F.col("id.text_hash"), "dropped")
 
 
-def kept_lines(text: str, dropped: str) -> Column:
+def kept_lines(text: str, dropped: Column) -> Column:
     """The lines of ``text`` that the bitmap leaves, as an array."""
-    bit = lambda at: F.coalesce(F.element_at(F.col(dropped), F.shiftright(at, 6)), F.lit(0).cast("bigint"))
+    bit = lambda at: F.coalesce(F.element_at(dropped, F.shiftright(at, 6)), F.lit(0).cast("bigint"))
     kept = F.filter(_lines(text), lambda line, at: F.getbit(bit(at), at % 64) == 0)
-    return F.when(F.col(dropped).isNull(), _lines(text)).otherwise(kept)
+    return F.when(dropped.isNull(), _lines(text)).otherwise(kept)
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int, min_chars: int = 1, keep_first: bool = False, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the repeated lines gone from ``text``, plus the columns _n_lines and _n_dropped."""
-    marks = repeated_lines(docs, min_docs, min_chars, keep_first, id, text).withColumnRenamed(id, "_marked").withColumnRenamed("dropped", "_dropped")
-    joined = docs.join(marks, docs[id] == marks["_marked"], "left")
-    lines, kept = F.size(_lines(text)), kept_lines(text, "_dropped")
-    return joined.withColumns(
-        {"_n_lines": lines.cast("bigint"), "_n_dropped": (lines - F.size(kept)).cast("bigint"), text: F.array_join(kept, "\n")}
-    ).drop("_marked", "_dropped")
+    """``docs`` with the repeated lines gone from ``text``, plus the columns _n_lines and _n_dropped, which it may not have yet."""
+    marks = repeated_lines(docs, min_docs, min_chars, keep_first, id, text).select(F.struct(id, "text_hash").alias("own"), F.struct("dropped").alias("mark"))
+    # Only the struct columns "own" and "mark" of the right side are added, so no column of ``docs`` can clash.
+    left, right = docs.alias("docs"), marks.alias("marks")
+    joined = left.join(right, F.struct(F.col(f"docs.{id}").alias(id), F.xxhash64(f"docs.{text}").alias("text_hash")) == F.col("marks.own"), "left")
+    whole = f"docs.{text}"
+    lines, kept = F.size(_lines(whole)), kept_lines(whole, F.col("marks.mark.dropped"))
+    columns = [F.array_join(kept, "\n").alias(c) if c == text else F.col(f"docs.`{c}`") for c in docs.columns]
+    return joined.select(*columns, lines.cast("bigint").alias("_n_lines"), (lines - F.size(kept)).cast("bigint").alias("_n_dropped"))
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
