@@ -97,12 +97,13 @@ def _signatures(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id"),
+                        batch.column("text_hash"),
                         pa.array(np.diff(sets)),
                         *(pa.array(np.ma.masked_array(x.view(np.int64), np.diff(starts) == 0)) for x in same),
                         pa.array([x.tobytes() for x in registers], pa.binary()),
                         pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()), mask=empty),
                     ],
-                    ["id", "n", "same1", "same2", "registers", "bands"],
+                    ["id", "text_hash", "n", "same1", "same2", "registers", "bands"],
                 )
 
     return run
@@ -192,22 +193,30 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     Two documents are linked when the Jaccard similarity of their sets of
     ``words``-word runs is at least ``percent`` %; component_id is the smallest
     id reachable over links. A text with fewer words is one run; null, empty and
-    blank texts have n_shingles 0 and stand alone. Rows that repeat an id share
-    its component. A row without id stands alone with a null component_id.
+    blank texts have n_shingles 0 and stand alone. Of rows that repeat an id, each
+    text has its own links. Rows without id link others, but have the smallest id
+    of their component only if one has an id.
     """
-    texts = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     signed = stored(
-        texts.mapInArrow(_signatures(words), "id bigint, n bigint, same1 bigint, same2 bigint, registers binary, bands array<bigint>"),
+        texts.mapInArrow(_signatures(words), "id bigint, text_hash bigint, n bigint, same1 bigint, same2 bigint, registers binary, bands array<bigint>"),
         "sketches",
     )
-    classes = signed.where("id IS NOT NULL AND same1 IS NOT NULL").groupBy("same1", "same2").agg(F.min("id").alias("first"))
-    heads = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    # Texts of equal words are one class, and any of its rows can stand for it. Classes are numbered in the
+    # order of their smallest ids, so that the smallest class of a component holds its smallest id.
+    classes = signed.where("same1 IS NOT NULL").groupBy("same1", "same2").agg(F.min("id").alias("first"), F.min(F.struct("id", "text_hash")).alias("row"))
+    order = F.asc_nulls_last("first")
+    classes = stored(classes.repartitionByRange(order).sortWithinPartitions(order).withColumn("class", F.monotonically_increasing_id()), "classes")
+    numbers = classes.select("row", F.col("class").alias("id")).hint("merge")
+    own = F.struct("id", "text_hash").alias("row")
+    heads = signed.select(own, "n", "registers", "bands").join(numbers, "row").drop("row").dropDuplicates(["id"])
     banded = heads.select("id", F.explode("bands").alias("band"))
     busy = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     crowd = stored(banded.join(busy, "band"), "bands")
     central = crowd.groupBy("id").agg(F.sum("members").alias("weight"))
     sketches = stored(heads.join(central, "id").select("id", "n", "registers", "weight"), "candidates")
-    sets = stored(texts.join(sketches.select("id").hint("merge"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(words), "id bigint, runs array<bigint>, parity array<bigint>"), "sets")
+    wanted = numbers.join(sketches.select("id").hint("merge"), "id", "left_semi")
+    sets = stored(texts.select(own, "text").join(wanted.hint("merge"), "row").select("id", "text").dropDuplicates(["id"]).mapInArrow(_sets(words), "id bigint, runs array<bigint>, parity array<bigint>"), "sets")
 
     weighed = crowd.join(sketches.select("id", "weight"), "id")
     leaders = weighed.groupBy("band").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
@@ -217,13 +226,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     apart = _apart(crowd, components(links), sets, percent)
     links = links.union(stored(_verified(apart, sketches, sets, percent), "links"))
     roots = components(links)
-    members = classes.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
-        "same1", "same2", F.coalesce("root", "first").alias("root")
-    )
+    rooted = classes.join(roots.withColumnRenamed("id", "class"), "class", "left").select("same1", "same2", F.coalesce("root", "class").alias("root"))
+    members = rooted.join(classes.select(F.col("class").alias("root"), F.col("first").alias("smallest")), "root").drop("root")
     return signed.join(members, ["same1", "same2"], "left").select(
         F.col("id").alias(id),
         F.col("n").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).alias("component_id"),
+        F.coalesce("smallest", "id").alias("component_id"),
     )
 
 
