@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_audit.llm.storage import new_folder, open_input, open_output
+from snapshot_audit.llm.storage import new_folder, open_input, open_output, stored
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
@@ -29,19 +29,24 @@ LEVEL = 4
 def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Rows (page_id, url, digest, size, html, first_id, first_url) to write.
 
-    first_id is the smallest page_id with the same payload where that is another
-    page and the payload has ``min_bytes`` or more; such rows carry no html.
-    Null html is an empty payload. Rows that repeat a page_id are written each.
-    Pages without page_id are never referred to, but refer to others.
+    Of pages with the same payload, where it has ``min_bytes`` or more, the one
+    with the smallest page_id keeps its html; the others have none and name that
+    page as first_id and first_url. Null html is an empty payload. Pages without
+    page_id come last; if all lack one, or rows repeat a page_id, one of them is
+    the first. Every row of ``pages`` gives one row.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    heads = pages.select("page_id", "url", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("bigint").alias("size"), html.alias("html"))
-    first = heads.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.count("*").alias("n"), F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first"))
-    shared = first.where("n > 1").select("digest", "first")
-    joined = heads.join(shared, "digest", "left")
-    again = F.col("first.page_id").isNotNull() & ~F.col("first.page_id").eqNullSafe(F.col("page_id"))
-    return joined.select(
-        "page_id", "url", "digest", "size", F.when(~again, F.col("html")).alias("html"),
+    named = F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url")
+    heads = pages.select(named.alias("page"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("bigint").alias("size"), html.alias("html"))
+    # Headers meet by digest, which many pages may share; html is only dealt out by page.
+    first = stored(heads.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.min("page").alias("first")), "originals")
+    origins = heads.select("page", "digest").distinct().join(first, "digest", "left")
+    own = heads.groupBy("page", "digest").agg(F.count("*").alias("n"), F.first("size").alias("size"), F.first("html").alias("html"))
+    joined = own.join(origins.hint("merge"), ["page", "digest"])
+    copy = F.explode(F.sequence(F.lit(1).cast("bigint"), "n")).alias("copy")
+    again = F.col("first").isNotNull() & ((F.col("first") != F.col("page")) | (F.col("copy") > 1))
+    return joined.select("*", copy).select(
+        "page.page_id", "page.url", "digest", "size", F.when(~again, F.col("html")).alias("html"),
         F.when(again, F.col("first.page_id")).alias("first_id"), F.when(again, F.col("first.url")).alias("first_url"),
     )
 
