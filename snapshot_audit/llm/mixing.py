@@ -21,9 +21,9 @@ HASH_BITS = BUCKET_BITS * LEVELS
 WEIGHTS = (5.0, 2.0, 1.0)
 
 
-def place(id: str) -> Column:
-    """The document's fixed place between 0 and 2^36."""
-    return F.xxhash64(F.lit("mixture"), F.col(id)).bitwiseAND((1 << HASH_BITS) - 1)
+def place(id: str, text: str) -> Column:
+    """The document's fixed place between 0 and 2^36; rows without id, and those that repeat one, differ by their texts."""
+    return F.xxhash64(F.lit("mixture"), F.col(id), F.col(text)).bitwiseAND((1 << HASH_BITS) - 1)
 
 
 def word_count(text: str) -> Column:
@@ -83,17 +83,18 @@ def plan_mixture(sized: DataFrame, share: float = 1.0, most: float = 3.0) -> Dat
     return plan.drop("rest")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, id: str = "doc_id", source: str = "source") -> DataFrame:
-    """``docs`` plus _copies: how often the mixture takes each document."""
+def with_copies(docs: DataFrame, plan: DataFrame, at: Column | None = None, source: str = "source") -> DataFrame:
+    """``docs`` plus _copies: how often the mixture takes each document; ``at`` is its place, by default from doc_id and text."""
+    at = place("doc_id", "text") if at is None else at
     rules = F.broadcast(plan.select(F.col("source").alias("_source"), F.col("copies").alias("_whole"), F.col("threshold").alias("_threshold")))
     joined = docs.join(rules, docs[source].eqNullSafe(rules["_source"]), "left")
-    copies = F.coalesce(F.col("_whole") + F.when(place(id) < F.col("_threshold"), 1).otherwise(0), F.lit(0))
+    copies = F.coalesce(F.col("_whole") + F.when(at < F.col("_threshold"), 1).otherwise(0), F.lit(0))
     return joined.withColumn("_copies", copies).drop("_source", "_whole", "_threshold")
 
 
 def sized_documents(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """(id, source, size, place), written once: all later sums read these narrow rows."""
-    return stored(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), place(id).alias("place")), "sizes")
+    return stored(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), place(id, text).alias("place")), "sizes")
 
 
 def run_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def run_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = sized_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
     plan = plan_mixture(sized)
     facts = F.broadcast(plan.select(F.col("source").alias("_of"), "source_size", "target"))
-    taken = with_copies(sized, plan, id="id")
+    taken = with_copies(sized, plan, F.col("place"))
     return taken.join(facts, taken["source"].eqNullSafe(facts["_of"])).select(
         F.col("id").alias("doc_id"), "source", "size", "source_size", "target", (F.col("size") * F.col("_copies")).alias("taken"), F.col("_copies").alias("copies")
     )

@@ -146,12 +146,15 @@ def fit_additive_model(statistics: np.ndarray, good: np.ndarray) -> AdditiveMode
 
 
 def held_out(id: str) -> Column:
-    """Rows that no fit may learn from: a third of all ids, by checksum."""
-    return F.crc32(F.col(id).cast("string")) % 3 == 1
+    """Rows that no fit may learn from: a third of all ids, by checksum. Rows without id have no label and are not held out."""
+    return F.coalesce(F.crc32(F.col(id).cast("string")) % 3 == 1, F.lit(False))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -> AdditiveModel:
-    """Fit to the labelled rows of ``docs`` that are not held out, ``most`` of them at most."""
+    """Fit to ``most`` labelled ids at most that are not held out; of rows that repeat an id, one counts.
+
+    The ids are chosen from ``labels`` by hash before any text is measured.
+    """
 
     def run(batches):
         for whole in batches:
@@ -159,9 +162,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -
                 rows = text_statistics(batch.column("text"))
                 yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(list(rows), pa.list_(pa.float64()))], ["id", "x"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text")).where(~held_out("id"))
-    known = labels.where("quality IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("good"))
-    rows = texts.mapInArrow(run, "id bigint, x array<double>").join(known, "id").orderBy(F.xxhash64("id"), "id").limit(most).select("x", "good").collect()
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
+    known = labels.where("quality IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("id")).agg(F.max("quality").alias("good"))
+    chosen = F.broadcast(known.where("id IS NOT NULL").where(~held_out("id")).orderBy(F.xxhash64("id"), "id").limit(most))
+    measured = texts.join(chosen.select("id"), "id", "left_semi").mapInArrow(run, "id bigint, x array<double>").groupBy("id").agg(F.min("x").alias("x"))
+    rows = measured.join(chosen, "id").orderBy(F.xxhash64("id"), "id").select("x", "good").collect()
     width = text_statistics(pa.array([""])).shape[1]
     return fit_additive_model(np.array([r["x"] for r in rows], float).reshape(-1, width), np.array([r["good"] for r in rows], float))
 
