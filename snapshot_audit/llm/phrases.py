@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.llm.chunks import new_chunks, packed, unpacked
@@ -30,6 +30,7 @@ RANKERS = 64
 _WORDS = pa.schema([("chunk", pa.int64()), ("at", pa.binary()), ("codes", pa.binary()), ("lang", pa.list_(pa.string())), ("word", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
 _WORD_TYPES = "chunk bigint, at binary, codes binary, lang array<string>, word array<string>, n array<bigint>"
 _PAIRS = pa.schema([("chunk", pa.int64()), ("at", pa.binary()), ("codes", pa.binary()), ("head", pa.list_(pa.int64())), ("tail", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))])
+#: at holds the steps from one position to the next, nearly all 1, which compress well.
 _PAIR_TYPES = "chunk bigint, at binary, codes binary, head array<bigint>, tail array<bigint>, n array<bigint>"
 
 
@@ -63,12 +64,13 @@ def _occurrences(batch: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
 
 def _row(schema: pa.Schema, chunk: int, at: np.ndarray, codes: np.ndarray, *keys: pa.Array) -> pa.RecordBatch:
     lists = [pa.ListArray.from_arrays(pa.array([0, len(k)], pa.int32()), k.cast(schema.field(i + 3).type.value_type)) for i, k in enumerate(keys)]
-    return pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([packed(at)]), pa.array([packed(codes)]), *lists], schema=schema)
+    return pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([packed(np.diff(at, prepend=0))]), pa.array([packed(codes)]), *lists], schema=schema)
 
 
 def _longer(chunk: pa.Table, frequent: pa.Table) -> pa.Table:
     """Occurrences of phrases one word longer: two frequent ones at neighbouring positions."""
-    at, codes = (unpacked(chunk.column(c)[0].as_py()) for c in ("at", "codes"))
+    steps, codes = (unpacked(chunk.column(c)[0].as_py()) for c in ("at", "codes"))
+    at = np.cumsum(steps)
     code, phrase = frequent.column("code").to_numpy(), frequent.column("phrase").to_numpy()
     order = np.argsort(phrase)
     place = np.full(max(codes.max(initial=-1), code.max(initial=-1)) + 1, -1)
@@ -82,13 +84,17 @@ def _longer(chunk: pa.Table, frequent: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_row(_PAIRS, chunk.column("chunk")[0].as_py(), at[near], codes, *map(pa.array, (head, tail, n)))])
 
 
-def _counted(relation: DataFrame, keys: list[str], min_count: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent phrases of a relation (phrase, keys, f), and (asking, code, phrase) for every chunk that holds them."""
+def _counted(relation: DataFrame, keys: list[str], min_count: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """Frequent phrases of a relation (phrase, keys, f), and (asking, code, phrase) for every chunk that holds them.
+
+    Each chunk's different keys travel once: they are counted, filtered and
+    numbered where they meet.
+    """
     own = relation.select(F.col("chunk").alias("asking"), F.posexplode(F.arrays_zip(*keys, "n")).alias("code", "key")).select("asking", "code", "key.*")
-    sums = own.groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
-    frequent = stored(sums.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
-    # Frequent phrases grow with the corpus, so they are never broadcast.
-    return frequent, own.drop("n").join(frequent.select("phrase", *keys).hint("merge"), keys).select("asking", "code", "phrase")
+    same = Window.partitionBy(*keys)
+    often = own.withColumn("f", F.sum("n").over(same)).where(F.col("f") >= min_count).drop("n")
+    marks = stored(often.withColumn("row", F.monotonically_increasing_id()).withColumn("phrase", F.min("row").over(same)), name)
+    return marks.where("row = phrase").select("phrase", *keys, "f"), marks.select("asking", "code", "phrase")
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 4, min_count: int = 30, lang: str = "lang", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -109,13 +115,13 @@ def frequent_phrases(docs: DataFrame, max_words: int = 4, min_count: int = 30, l
     texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     relation = stored(texts.mapInArrow(run, _WORD_TYPES), "words")
     totals = relation.select(F.inline(F.arrays_zip("lang", "n"))).groupBy("lang").agg(F.sum("n").alias("n"))
-    words, marks = _counted(relation, ["lang", "word"], min_count)
+    words, marks = _counted(relation, ["lang", "word"], min_count, "frequent-words")
     # Per phrase: f of its first k words and of its last k words, for every k up to its length.
     known = [words.select("phrase", "lang", F.col("word").alias("words"), "f", F.array("f").alias("firsts"), F.array("f").alias("lasts"))]
     for length in range(2, max_words + 1):
         near = relation.select("chunk", "at", "codes").groupBy("chunk").cogroup(marks.groupBy("asking"))
         relation = stored(near.applyInArrow(_longer, _PAIR_TYPES), f"phrases-of-{length}")
-        pairs, marks = _counted(relation, ["head", "tail"], min_count)
+        pairs, marks = _counted(relation, ["head", "tail"], min_count, f"frequent-{length}")
         parts = known[-1]
         head = parts.select(F.col("phrase").alias("head"), "lang", F.col("words").alias("start"), "firsts")
         tail = parts.select(F.col("phrase").alias("tail"), F.substring_index("words", " ", -1).alias("end"), "lasts")
@@ -124,7 +130,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = 4, min_count: int = 30, l
         longer = longer.select(
             "phrase", "lang", F.concat_ws(" ", "start", "end").alias("words"), "f", F.concat("firsts", own).alias("firsts"), F.concat("lasts", own).alias("lasts"), "head", "tail"
         )
-        known.append(stored(longer, f"frequent-{length}"))
+        known.append(stored(longer, f"texts-of-{length}"))
 
     cuts = F.expr("transform(sequence(1, size(firsts) - 1), k -> named_struct('l', firsts[k - 1], 'r', lasts[size(lasts) - k - 1]))")
     found = []

@@ -199,8 +199,8 @@ def test_mixture_meets_targets(spark, docs, empty):
     assert mixing.fair_targets({}) == {}
     sized = mixing.sized_documents(spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'a', 'b') AS source", "repeat('w ', CAST(id % 9 AS INT)) AS text"))
     plan = mixing.plan_mixture(sized)
-    taken = mixing.with_copies(sized, plan, id="id").groupBy("source").agg({"*": "count"}).count()
-    sums = {r["source"]: r["n"] for r in mixing.with_copies(sized, plan, id="id").selectExpr("source", "size * _copies AS n").groupBy("source").sum("n").toDF("source", "n").collect()}
+    taken = mixing.with_copies(sized, plan, F.col("place")).groupBy("source").agg({"*": "count"}).count()
+    sums = {r["source"]: r["n"] for r in mixing.with_copies(sized, plan, F.col("place")).selectExpr("source", "size * _copies AS n").groupBy("source").sum("n").toDF("source", "n").collect()}
     assert taken == 2 and all(abs(sums[r["source"]] - r["target"]) <= 8 for r in plan.collect())
     assert mixing.plan_mixture(mixing.sized_documents(empty)).count() == 0
     assert mixing.plan_mixture(mixing.sized_documents(docs)).count() == 4
