@@ -16,6 +16,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Key of the element that marks the end of a parsed text.
+END_KEY = "\u241Eend"
+
+
 def parse_object(text: Column, arrays: list[str], values: list[str]) -> Column:
     """Top-level keys of ``text`` when it is exactly one JSON object, else NULL.
 
@@ -23,17 +27,18 @@ def parse_object(text: Column, arrays: list[str], values: list[str]) -> Column:
     in ``values``; a key that is absent, null or no array gives NULL. Each array
     element is a VARIANT of its own, so VARIANT's size limit holds for a single
     element and not for the whole text. The text is parsed as the first of two
-    array elements: a truncated text, or anything after the object, gives no such
-    pair.
+    array elements, and the second holds the text's own hash: a truncated text, or
+    anything after the object, gives no such pair.
     """
-    fields = [f"`{k}`: array<variant>" for k in arrays] + [f"`{k}`: variant" for k in values]
+    fields = [f"`{k}`: array<variant>" for k in arrays] + [f"`{k}`: variant" for k in values] + [f"`{END_KEY}`: bigint"]
+    mark = F.xxhash64(text)
     pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",{}]")),
+        F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":'), mark.cast("string"), F.lit("}]")),
         f"array<struct<{', '.join(fields)}>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     # Filtering a one-element array names the parsed pair once, so that it is parsed once.
-    return F.get(F.get(F.filter(F.array(pair), lambda p: F.size(p) == 2), F.lit(0)), F.lit(0))
+    return F.get(F.get(F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))[END_KEY] == mark)), F.lit(0)), F.lit(0))
 
 
 def vget(v: Column, path: str) -> Column:

@@ -93,6 +93,14 @@ def resolve_workspace(pages: DataFrame, value: str | None, prefix: str) -> str:
     return _pick(latest_by_workspace(pages), None, prefix).workspace
 
 
+def capture_at(latest: Capture, captured_at: datetime | None) -> Capture:
+    """The workspace's capture of a given time, or its latest one; a time without zone is UTC."""
+    if captured_at is None:
+        return latest
+    aware = captured_at if captured_at.tzinfo else captured_at.replace(tzinfo=timezone.utc)
+    return Capture(latest.workspace, (aware - _EPOCH) // timedelta(microseconds=1))
+
+
 def resolve_sides(pages: DataFrame, source: str | None = None, target: str | None = None) -> tuple[Capture, Capture]:
     """Latest capture of the source and of the target workspace.
 

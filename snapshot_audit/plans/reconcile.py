@@ -16,12 +16,13 @@ rows; only the diff tables repeat rows, through ``expand_surplus``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.operators.bag import bag_counts_by_side, bag_union, expand_surplus, surplus_of
-from snapshot_audit.plans.captures import SOURCE_PREFIX, Capture, list_captures, resolve_capture, resolve_sides
+from snapshot_audit.plans.captures import SOURCE_PREFIX, Capture, capture_at, list_captures, resolve_capture, resolve_sides
 from snapshot_audit.plans.kinds import KINDS
 from snapshot_audit.plans.listings import (
     by_kind,
@@ -457,11 +458,15 @@ def snapshot_diff(pages: DataFrame, a: Capture, b: Capture) -> DataFrame:
                       ["kind", "row_json"])
 
 
-def run_snapshot_diff(spark: SparkSession, data_dir: str, source: str | None = None,
-                      target: str | None = None) -> DataFrame:
+def run_snapshot_diff(spark: SparkSession, data_dir: str, source: str | None = None, target: str | None = None,
+                      source_captured_at: datetime | None = None, target_captured_at: datetime | None = None) -> DataFrame:
+    """What one capture holds beyond another; by default the source's and the target's latest.
+
+    ``source`` and ``target`` may name the same workspace, to compare two of its captures.
+    """
     pages = read_listing_pages(spark, data_dir)
     a, b = resolve_sides(pages, source, target)
-    return snapshot_diff(pages, a, b)
+    return snapshot_diff(pages, capture_at(a, source_captured_at), capture_at(b, target_captured_at))
 
 
 def union_listings(pages: DataFrame, capture: Capture, paths: list[str]) -> DataFrame:
@@ -481,7 +486,9 @@ def union_listings(pages: DataFrame, capture: Capture, paths: list[str]) -> Data
 
 
 def run_union_listings(spark: SparkSession, data_dir: str, workspace: str | None = None,
-                       paths: tuple[str, ...] = (USERS_ROOT, INIT_SCRIPTS_PATH)) -> DataFrame:
-    """Union of the default listings of the latest capture of a workspace (default: the source)."""
+                       paths: tuple[str, ...] = (USERS_ROOT, INIT_SCRIPTS_PATH),
+                       captured_at: datetime | None = None) -> DataFrame:
+    """Union of the listings of ``paths`` in a capture of a workspace (default: the source's latest)."""
     pages = read_listing_pages(spark, data_dir)
-    return union_listings(pages, resolve_capture(pages, workspace, SOURCE_PREFIX), list(paths))
+    capture = capture_at(resolve_capture(pages, workspace, SOURCE_PREFIX), captured_at)
+    return union_listings(pages, capture, list(paths))

@@ -11,7 +11,9 @@ micro-batch parses its bodies once and appends, split by workspace and capture:
 
 A page's effective fetch is decided on read: the latest valid fetch in the
 fetch log. Typed rows and quarantined records count only for that fetch's
-page_id, so a later effective fetch replaces the records of an earlier one.
+page_id, so a later effective fetch replaces the records of an earlier one. A
+fetch that is delivered again counts once: within a batch it is dropped, and of
+several batches one counts.
 Pages without an effective fetch are the failed ones. Summaries and verdicts
 come from these tables; no body is parsed a second time.
 """
@@ -48,9 +50,18 @@ def typed_schema(kind: str) -> str:
     return f"page_id bigint{extra}, {KINDS[kind].ddl}, workspace string, captured_at timestamp"
 
 
+def each_fetch_once(batch: DataFrame) -> DataFrame:
+    """``batch`` without repeated rows of a fetch; bodies are shuffled only where there are any."""
+    repeated = batch.where("page_id IS NOT NULL").groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("page_id")
+    if repeated.isEmpty():
+        return batch
+    single = batch.join(repeated, "page_id", "left_anti")
+    return single.unionByName(batch.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"]))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Add one micro-batch of raw fetch rows to the ingest tables."""
-    fetches = batch.withColumn("doc", parsed_body()).drop("body").persist()
+    fetches = each_fetch_once(batch).withColumn("doc", parsed_body()).drop("body").persist()
     valid = F.col("doc").isNotNull()
     n_records = F.coalesce(F.size(envelope_records(F.col("doc"), F.col("kind"))), F.lit(0))
     log = fetches.withColumn("valid", valid).withColumn("n_records", F.when(valid, n_records).otherwise(0).cast("int"))
@@ -83,17 +94,18 @@ def start_ingest(spark: SparkSession, source_path: str, root: str, available_now
 
 
 def page_states(spark: SparkSession, root: str) -> DataFrame:
-    """Per page: the effective fetch's page_id and record count, from the stored
-    flags of the fetch log (no body is parsed)."""
+    """Per page: the effective fetch's page_id, batch and record count, from the
+    stored flags of the fetch log (no body is parsed)."""
     log = read_batches(spark, f"{root}/fetches", FETCH_SCHEMA)
     agg = log.groupBy(*PAGE_KEY).agg(
-        F.max_by(F.struct("page_id", "n_records"), F.when(F.col("valid"), F.struct("fetched_at", "page_id")))
+        F.max_by(F.struct("page_id", "batch_id", "n_records"), F.when(F.col("valid"), F.struct("fetched_at", "page_id", "batch_id")))
         .alias("eff"),
-        F.count(F.lit(1)).alias("fetches"),
+        F.count_distinct("page_id").alias("fetches"),
     )
     return agg.select(
         *PAGE_KEY,
         F.col("eff.page_id").alias("page_id"),
+        F.col("eff.batch_id").alias("batch_id"),
         F.col("eff.n_records").alias("n_records"),
         F.col("eff").isNull().alias("failed"),
         "fetches",
@@ -120,11 +132,15 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def of_effective(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """The stored ``rows`` of the effective fetches of ``states``, as one batch delivered them."""
+    return rows.join(states.where(~F.col("failed")).select("page_id", "batch_id"), ["page_id", "batch_id"], "left_semi")
+
+
 def current_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined records of the current effective fetches."""
     q = read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    current = page_states(spark, root).where(~F.col("failed")).select("page_id")
-    return q.join(current, "page_id", "left_semi").drop("batch_id")
+    return of_effective(q, page_states(spark, root)).drop("batch_id")
 
 
 def current_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -133,8 +149,7 @@ def current_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
     Rows of a fetch that a later one replaced stay in the files and are left out here.
     """
     typed = read_batches(spark, f"{root}/typed/{kind}", typed_schema(kind))
-    current = page_states(spark, root).where(~F.col("failed")).select("page_id")
-    return typed.join(current, "page_id", "left_semi").drop("page_id", "batch_id")
+    return of_effective(typed, page_states(spark, root)).drop("page_id", "batch_id")
 
 
 def ingested_rows(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -190,25 +205,24 @@ def verdicts_from_state(spark: SparkSession, root: str, source: str | None = Non
     both = src.predicate() | tgt.predicate()
     typed = {kind: read_batches(spark, f"{root}/typed/{kind}", typed_schema(kind)).where(both) for kind in KINDS}
     states = page_states(spark, root).where(both)
-    current = states.where("NOT failed").select("page_id")
+    listed = typed["objects"].where((F.col("listed_path") == USERS_ROOT) & (F.col("file_type") == "DIRECTORY"))
     homes = (
-        typed["objects"].where((F.col("listed_path") == USERS_ROOT) & (F.col("file_type") == "DIRECTORY"))
-        .join(current, "page_id", "left_semi")
+        of_effective(listed, states)
         .select(*CAPTURE, F.col("file_path").alias("home")).distinct()
     )
     page_checks = pages_by_check(states, homes)
     rows = bag_union([
         rows.select(
-            "page_id", F.lit(False).alias("bad"), F.to_json(F.struct(*KINDS[kind].column_names), {"ignoreNullFields": "false"}).alias("key"),
+            "page_id", "batch_id", F.lit(False).alias("bad"), F.to_json(F.struct(*KINDS[kind].column_names), {"ignoreNullFields": "false"}).alias("key"),
             (F.col("file_type") != "DIRECTORY" if kind == "objects" else F.lit(True)).alias("is_file"),
         )
         for kind, rows in typed.items()
     ] + [
         read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).where(both)
-        .select("page_id", F.lit(True).alias("bad"), F.lit(None).cast("string").alias("key"), F.lit(False).alias("is_file"))
+        .select("page_id", "batch_id", F.lit(True).alias("bad"), F.lit(None).cast("string").alias("key"), F.lit(False).alias("is_file"))
     ])
     compared = (F.col("check_name") != "user_notebooks") | (F.col("in_home") & F.col("is_file"))
-    record_rows = rows.join(page_checks.where("NOT failed"), "page_id").select(
+    record_rows = rows.join(page_checks.where("NOT failed"), ["page_id", "batch_id"]).select(
         *CAPTURE, "check_name", "bad", F.when(compared, F.col("key")).alias("key")
     )
     return verdicts_from_contributions(page_checks, record_rows, src, tgt)

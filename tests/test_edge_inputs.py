@@ -80,13 +80,15 @@ def test_bodies_count_as_one_json_object_or_not(spark):
         6: ' {"scopes": null}\n',
         7: '{"scopes": {"name": "a"}}',
         8: None,
+        9: '{"scopes": [{"name": "a"}]},{}]',
+        10: '{"scopes": [{"name": "a"}]},{"\u241eend":1}]',
     }
     rows = [(i, "w", "secret_scopes", i, 200, body) for i, body in bodies.items()]
     shape = "page_id bigint, workspace string, kind string, page_no int, status int, body string"
     pages = spark.createDataFrame(rows, shape)
     pages = pages.selectExpr("*", "timestamp'2026-01-01' AS captured_at", "timestamp'2026-01-01' AS fetched_at", "CAST(NULL AS string) AS listed_path")
     failed = {r["page_no"]: r["failed"] for r in effective_pages(pages, with_doc=False).collect()}
-    assert failed == {1: False, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False, 8: True}
+    assert failed == {1: False, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False, 8: True, 9: True, 10: True}
     found = scan_listing(pages, "secret_scopes").groupBy("page_id").agg(F.count("*").alias("n"), F.min("record").alias("r")).collect()
     assert {r["page_id"]: r["n"] for r in found} == {1: 2}
     assert next(r["r"] for r in found if r["page_id"] == 1) == '{"name":"b"}'

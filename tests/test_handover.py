@@ -16,7 +16,11 @@ from snapshot_audit.plans.kinds import KINDS
 from snapshot_audit.plans.listings import normalize_kind
 from snapshot_audit.sources import read_listing_pages
 from snapshot_audit.sources.tables import LISTING_PAGES_SCHEMA
-from snapshot_audit.streaming.listings import ingested_rows
+from snapshot_audit.plans.captures import list_captures, resolve_sides
+from snapshot_audit.plans.quality import quarantined_records
+from snapshot_audit.plans.reconcile import run_snapshot_diff, run_union_listings, snapshot_diff, union_listings
+from snapshot_audit.streaming.common import run_to_end
+from snapshot_audit.streaming.listings import current_rows, ingest_summary, ingested_rows, start_ingest
 
 SOURCE, TARGET = "https://src-a.example/", "https://tgt-b.example/"
 AT = datetime(2026, 1, 1)
@@ -89,6 +93,29 @@ def test_ingested_tables_hold_the_rows_of_effective_fetches(spark, odd_dir, scra
     assert got == expected
 
 
+def test_fetches_delivered_twice_are_loaded_once(spark, odd_dir, scratch):
+    """Every fetch comes twice in one batch and again in a later one."""
+    pages = read_listing_pages(spark, odd_dir)
+    pages.union(pages).coalesce(1).write.parquet(f"{scratch}/in/listing_pages.parquet")
+    pages.limit(10**6).coalesce(1).write.mode("append").parquet(f"{scratch}/in/listing_pages.parquet")
+    run_to_end(start_ingest(spark, f"{scratch}/in/listing_pages.parquet", f"{scratch}/state", max_files_per_trigger=1))
+    for kind in KINDS:
+        once = normalize_kind(pages, kind)
+        assert Counter(map(tuple, current_rows(spark, f"{scratch}/state", kind).select(*once.columns).collect())) == Counter(map(tuple, once.collect()))
+    summary = ingest_summary(spark, f"{scratch}/state").agg(F.sum("loaded"), F.sum("quarantined")).first()
+    assert tuple(summary) == (sum(normalize_kind(pages, kind).count() for kind in KINDS), quarantined_records(pages).count())
+
+
+def test_any_capture_can_be_compared(spark, small_dir):
+    pages = read_listing_pages(spark, small_dir)
+    target = resolve_sides(pages)[1].workspace
+    early, late = list_captures(pages, target)
+    found = run_snapshot_diff(spark, small_dir, target, target, late.captured_at, early.captured_at.replace(tzinfo=None))
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, snapshot_diff(pages, late, early).collect())) != Counter()
+    listed = run_union_listings(spark, small_dir, target, ("/Users",), early.captured_at)
+    assert Counter(map(tuple, listed.collect())) == Counter(map(tuple, union_listings(pages, early, ["/Users"]).collect()))
+
+
 def test_stored_history_equals_one_built_at_once(spark, small_dir, scratch):
     report = Counter(map(tuple, drift.update_stored_history(spark, small_dir, scratch).collect()))
     whole = drift.run_resource_history_merge(spark, small_dir).collect()
