@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.plans.catalog import catalog_tables
@@ -57,6 +57,30 @@ def write_copy_manifest(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     tables.where("log_complete IS NOT TRUE").write.parquet(f"{out_dir}/incomplete")
 
 
+def copy_batches(manifest: DataFrame, batches: int = 7) -> DataFrame:
+    """The tables of a copy manifest in ``batches`` batches of similar size, for as many nights.
+
+    Tables are dealt out in turn from the largest down, so the bytes of two
+    batches differ by the largest table's at most, and the same manifest always
+    gives the same batches.
+    """
+    tables = manifest.groupBy("database", "table").agg(F.count("*").alias("files"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"))
+    # One row per table, however many files the lake holds.
+    place = F.row_number().over(Window.orderBy(F.desc("bytes"), "database", "table"))
+    return tables.select("database", "table", ((place - 1) % batches + 1).cast("int").alias("batch"), "files", "bytes")
+
+
+def run_copy_batches(spark: SparkSession, data_dir: str, batches: int = 7) -> DataFrame:
+    return copy_batches(run_table_copy_manifest(spark, data_dir), batches)
+
+
+def write_copy_batches(spark: SparkSession, data_dir: str, out_dir: str, batches: int = 7) -> None:
+    """Write the manifest's files to the new folder ``out_dir``, one sub-folder per batch."""
+    manifest = run_table_copy_manifest(spark, data_dir)
+    dealt = copy_batches(manifest, batches).select("database", "table", "batch")
+    manifest.join(dealt, ["database", "table"]).write.partitionBy("batch").parquet(out_dir)
+
+
 def retired_tables_in_use(reviews: DataFrame, history: DataFrame) -> DataFrame:
     """Tables to retire that have commits later than that decision.
 
