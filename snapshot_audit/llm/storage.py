@@ -1,7 +1,8 @@
 """Tables and files that jobs keep between steps, in the folder all machines share.
 
 The folder is the one the cluster names in ``spark.checkpoint.dir``. Only a
-session without that setting (a local test) falls back to a temporary folder.
+local session without that setting falls back to a temporary folder; on a
+cluster, a missing setting is an error.
 Every run writes to fresh sub-folders, so a rerun never reads another run's
 files, and files of failed task attempts are never listed in a manifest.
 """
@@ -18,6 +19,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
     """URI of a folder that does not exist yet, for one step of one run."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = "file://" + tempfile.mkdtemp(prefix="corpus-")
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
