@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapshot_audit.plans import rebuild
 from snapshot_audit.plans.captures import resolve_sides
 from snapshot_audit.plans.decisions import copy_batches
+from snapshot_audit.plans.sync import pool_create_configs
 from snapshot_audit.sources.tables import SCHEMAS
 
 AT = datetime(2026, 1, 1)
@@ -83,3 +84,15 @@ def test_batches_are_as_equal_as_their_largest_table(spark, batches):
     totals = [r[1] for r in found.groupBy("batch").sum("bytes").collect()]
     assert len(totals) == batches and max(totals) - min(totals) <= found.agg(F.max("bytes")).first()[0]
     assert tuple(found.agg(F.sum("files"), F.sum("bytes")).first()) == tuple(files.agg(F.count("*"), F.sum("size")).first())
+
+
+def test_pool_configs_keep_nested_fields_and_leave_out_broken_pools(spark):
+    """Made-up pools: one whole, one repeated, one that lacks a field and one with a number as text."""
+    pool = {"instance_pool_name": "p", "min_idle_instances": 2, "node_type_id": "n", "idle_instance_autotermination_minutes": 9,
+            "azure_attributes": {"availability": "SPOT", "other": 1}, "enable_elastic_disk": True, "instance_pool_id": "x", "stats": {}}
+    broken = [{k: v for k, v in pool.items() if k != "node_type_id"}, pool | {"min_idle_instances": "2"}]
+    body = json.dumps({"instance_pools": [pool, pool, *broken]})
+    rows = spark.createDataFrame([(1, "https://src-a", AT, "instance_pools", None, 0, AT, 200, body)], SCHEMAS["listing_pages"])
+    found = [(r["workspace"], r["captured_at"], r["config"].asDict(recursive=True)) for r in pool_create_configs(rows).collect()]
+    config = {k: pool[k] for k in ("instance_pool_name", "node_type_id", "min_idle_instances", "idle_instance_autotermination_minutes", "enable_elastic_disk")}
+    assert found == [("https://src-a", AT, config | {"azure_attributes": {"availability": "SPOT"}})] * 2
