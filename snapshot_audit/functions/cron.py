@@ -1,115 +1,91 @@
-"""When a Quartz cron schedule is due, hour by hour.
+"""Quartz cron schedules as SQL expressions.
 
 A schedule has the fields second, minute, hour, day of month, month, day of
 week and an optional year. Exactly one of the two day fields is ``?``.
+
+Days are matched by labels. ``date_labels`` names everything a date is: ``15``,
+``L-2`` (two days before the month's last), ``15W`` (the working day nearest to
+the 15th), ``w6`` (a Friday), ``w6L`` (the month's last one), ``w6#2`` (its
+second). ``schedule_fields`` turns the day fields into the labels they ask for,
+of which a date has one at most.
 """
 
 from __future__ import annotations
 
-import re
-from calendar import monthrange
-from datetime import date
-from functools import lru_cache
-from zoneinfo import ZoneInfo
-
-import numpy as np
-import pandas as pd
-
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 WEEKDAYS = ("SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT")
-_VALUE = "[0-9]+|[A-Z]{3}"
-_ITEM = re.compile(rf"(?:(\*)|({_VALUE})(?:-({_VALUE}))?)?(?:/([0-9]+))?")
-
-
-def _number(text: str, low: int, high: int, names: tuple = ()) -> int:
-    value = names.index(text) + 1 if text in names else int(text)
-    if not low <= value <= high:
-        raise ValueError(f"{text} is not within {low} and {high}")
-    return value
-
+_VALUE = "[0-9]{1,4}|[A-Z]{3}"
+_ITEM = rf"^(?:(\*)|({_VALUE})(?:-({_VALUE}))?)?(?:/([0-9]{{1,4}}))?$"
 
-def field_values(field: str, low: int, high: int, names: tuple = ()) -> set[int]:
-    """Values that a field of lists, ranges and steps allows; ranges such as 22-2 run past the end."""
-    values = set()
-    for item in field.split(","):
-        found = _ITEM.fullmatch(item)
-        if not item or not found:
-            raise ValueError(f"unreadable field {field}")
-        _, first, last, step = found.groups()
-        start = _number(first, low, high, names) if first else low
-        end = _number(last, low, high, names) if last else high if step or not first else start
-        by = int(step or 1)
-        if by > high:
-            raise ValueError(f"step {step} is too large")
-        if by == 0:
-            by, end = (1, end) if not first else (1, start)
-        span = high - low + 1
-        values.update(low + (v - low) % span for v in range(start, (end if end >= start else end + span) + 1, by))
-    return values
 
+def _number(text: str, low: int, high: int, names: tuple[str, ...]) -> str:
+    """SQL text: number or name as an integer within the bounds, else NULL."""
+    value = f"try_cast({text} AS INT)"
+    if names:
+        listed = ", ".join(f"'{name}'" for name in names)
+        value = f"coalesce(nullif(array_position(array({listed}), {text}), 0), {value})"
+    return f"get(filter(array({value}), v -> v BETWEEN {low} AND {high}), 0)"
 
-def _near_weekday(year: int, month: int, day: int) -> int:
-    """The day from Monday to Friday closest to ``day`` within its month."""
-    weekday, last = date(year, month, day).weekday(), monthrange(year, month)[1]
-    if weekday == 5:
-        return day - 1 if day > 1 else day + 2
-    if weekday == 6:
-        return day + 1 if day < last else day - 2
-    return day
 
+def field_values_sql(field: str, low: int, high: int, names: tuple[str, ...] = ()) -> str:
+    """SQL text: the values that a field of lists, ranges and steps allows, NULL if it is unreadable.
 
-def day_rule(day: str, weekday: str):
-    """A function that tells whether a date satisfies the two day fields."""
-    if (day == "?") == (weekday == "?"):
-        raise ValueError("one of the day fields must be ?")
-    last = lambda d: monthrange(d.year, d.month)[1]
-    number = lambda d: d.isoweekday() % 7 + 1
-    if weekday == "?":
-        if found := re.fullmatch("L(?:-([0-9]+))?(W?)", day):
-            before = _number(found[1] or "0", 0, 30)
-            near = _near_weekday if found[2] else lambda year, month, at: at
-            return lambda d: last(d) > before and d.day == near(d.year, d.month, last(d) - before)
-        if found := re.fullmatch("([0-9]+)W", day):
-            wanted = _number(found[1], 1, 31)
-            return lambda d: wanted <= last(d) and d.day == _near_weekday(d.year, d.month, wanted)
-        days = field_values(day, 1, 31)
-        return lambda d: d.day in days
-    if found := re.fullmatch(f"({_VALUE})(?:L|#([1-5]))", weekday):
-        wanted = _number(found[1], 1, 7, WEEKDAYS)
-        if found[2]:
-            return lambda d: number(d) == wanted and (d.day + 6) // 7 == int(found[2])
-        return lambda d: number(d) == wanted and d.day + 7 > last(d)
-    weekdays = {7} if weekday == "L" else field_values(weekday, 1, 7, WEEKDAYS)
-    return lambda d: number(d) in weekdays
-
-
-@lru_cache(maxsize=64)
-def _local_minutes(zone: str, start: int, hours: int) -> tuple[pd.DatetimeIndex, np.ndarray]:
-    """Local time of every minute from ``start`` (epoch seconds) on, and whether it is that time's first occurrence."""
-    day = 24 * 60
-    times = pd.date_range(pd.Timestamp(start, unit="s", tz="UTC") - pd.Timedelta(days=1), periods=day + 60 * hours, freq="min")
-    local = times.tz_convert(ZoneInfo(zone)).tz_localize(None)
-    return local[day:], ~local.duplicated()[day:]
-
-
-def starts_per_hour(schedule: str, zone: str, start: int, hours: int) -> np.ndarray | None:
-    """Number of starts in each of the ``hours`` UTC hours from ``start`` (epoch seconds, a full hour) on.
-
-    Local times that a clock change skips give no start, repeated ones start the
-    first time. None if the schedule or the IANA timezone can't be read.
+    Ranges such as 22-2 run past the end. A step of 0 is none.
+    """
+    part = lambda i: f"regexp_extract(item, r'{_ITEM}', {i})"
+    step = f"coalesce(try_cast({part(4)} AS INT), 1)"
+    first = f"if({part(2)} = '', {low}, {_number(part(2), low, high, names)})"
+    last = (
+        f"CASE WHEN {part(3)} <> '' THEN {_number(part(3), low, high, names)}"
+        f" WHEN {part(2)} = '' OR ({part(4)} <> '' AND {step} > 0) THEN {high} ELSE {first} END"
+    )
+    readable = f"item <> '' AND item RLIKE r'{_ITEM}' AND {step} <= {high}"
+    spans = f"transform(split({field}, ','), item -> if({readable}, named_struct('a', {first}, 'b', {last}, 'by', greatest({step}, 1)), NULL))"
+    size = high - low + 1
+    values = f"transform(sequence(s.a, if(s.b < s.a, s.b + {size}, s.b), s.by), v -> CAST({low} + (v - {low}) % {size} AS INT))"
+    # A NULL among the arrays makes the flattened array NULL.
+    return f"array_distinct(flatten(transform({spans}, s -> if(s.a IS NULL OR s.b IS NULL, NULL, {values}))))"
+
+
+def schedule_fields_sql(schedule: str) -> dict[str, str]:
+    """SQL text per part of a schedule: seconds, minutes, hours, months, years (integers) and days (labels).
+
+    A part that can't be read is NULL; so are all parts of a text without six or seven fields.
     """
-    try:
-        fields = schedule.upper().split()
-        if len(fields) not in (6, 7):
-            return None
-        second, minute, hour, day, month, weekday, year = (*fields, "*")[:7]
-        seconds, minutes, on_hours = field_values(second, 0, 59), field_values(minute, 0, 59), field_values(hour, 0, 23)
-        months, years = field_values(month, 1, 12, MONTHS), field_values(year, 1970, 2099)
-        on_day = day_rule(day, weekday)
-        local, first = _local_minutes(zone, start, hours)
-    except (ValueError, KeyError, OSError):
-        return None
-    dates, of = np.unique(local.normalize(), return_inverse=True)
-    open_days = np.array([d.year in years and d.month in months and on_day(d) for d in pd.DatetimeIndex(dates)], bool)
-    due = first & open_days[of] & np.isin(local.hour, list(on_hours)) & np.isin(local.minute, list(minutes))
-    return due.reshape(hours, 60).sum(1) * len(seconds)
+    fields = rf"split(trim(upper({schedule})), r'\s+')"
+    at = lambda i: f"if(size({fields}) IN (6, 7), get({fields}, {i}), NULL)"
+    day, weekday = at(3), at(5)
+    number = _number(f"regexp_extract({weekday}, '^({_VALUE})', 1)", 1, 7, WEEKDAYS)
+    days = f"""CASE
+        WHEN ({day} = '?') = ({weekday} = '?') THEN NULL
+        WHEN {weekday} = '?' AND {day} RLIKE '^L(-([0-9]|[12][0-9]|30))?W?$' THEN array(replace({day}, 'L-0', 'L'))
+        WHEN {weekday} = '?' AND {day} RLIKE '^([1-9]|[12][0-9]|3[01])W$' THEN array({day})
+        WHEN {weekday} = '?' THEN transform({field_values_sql(day, 1, 31)}, d -> CAST(d AS STRING))
+        WHEN {weekday} = 'L' THEN array('w7')
+        WHEN {weekday} RLIKE '^({_VALUE})(L|#[1-5])$' THEN if({number} IS NULL, NULL, array(concat('w', {number}, regexp_extract({weekday}, '(L|#[1-5])$', 1))))
+        ELSE transform({field_values_sql(weekday, 1, 7, WEEKDAYS)}, d -> concat('w', d))
+    END"""
+    return {
+        "seconds": field_values_sql(at(0), 0, 59),
+        "minutes": field_values_sql(at(1), 0, 59),
+        "hours": field_values_sql(at(2), 0, 23),
+        "days": days,
+        "months": field_values_sql(at(4), 1, 12, MONTHS),
+        "years": field_values_sql(f"if(size({fields}) = 6, '*', {at(6)})", 1970, 2099),
+    }
+
+
+def date_labels_sql(date: str) -> str:
+    """SQL text: array of all labels of a date."""
+    last, number = f"day(last_day({date}))", f"dayofweek({date})"
+    first = f"trunc({date}, 'MM')"
+    # The working day nearest to day n of the month, without leaving the month.
+    near = f"""CASE dayofweek(date_add({first}, n - 1))
+        WHEN 7 THEN if(n > 1, n - 1, n + 2) WHEN 1 THEN if(n < {last}, n + 1, n - 2) ELSE n END"""
+    worked = f"filter(sequence(1, {last}), n -> day({date}) = {near})"
+    before = lambda n: f"if({last} = {n}, 'L', concat('L-', {last} - {n}))"
+    return f"""concat(
+        array(CAST(day({date}) AS STRING), {before(f'day({date})')}, concat('w', {number}), concat('w', {number}, '#', ceil(day({date}) / 7))),
+        if(day({date}) + 7 > {last}, array(concat('w', {number}, 'L')), array()),
+        flatten(transform({worked}, n -> array(concat(n, 'W'), concat({before('n')}, 'W'))))
+    )"""

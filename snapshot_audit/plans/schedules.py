@@ -4,31 +4,71 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_audit.functions.cron import starts_per_hour
+from snapshot_audit.functions.cron import date_labels_sql, schedule_fields_sql
 from snapshot_audit.plans.captures import SOURCE_PREFIX, Capture, resolve_capture
 from snapshot_audit.plans.listings import normalized
 from snapshot_audit.sources import read_listing_pages
 
 HOUR_S = 3600
+DAY_S = 24 * HOUR_S
+#: The timezone if Spark can read it, else NULL.
+ZONE = "if(timezone RLIKE '^[A-Za-z][A-Za-z0-9_+/-]*$' AND try_cast(concat('2000-01-01 00:00:00 ', timezone) AS TIMESTAMP) IS NOT NULL, timezone, NULL)"
 
 
-def due_starts(start_s: int, hours: int) -> Column:
-    """Array of the starts per hour of (cron_schedule, timezone), NULL if unreadable."""
+def scheduled_jobs(pages: DataFrame, capture: Capture) -> DataFrame:
+    """The capture's jobs that have a schedule and a timezone."""
+    return normalized(pages, "jobs", [capture]).where("cron_schedule IS NOT NULL AND timezone IS NOT NULL")
 
-    @F.pandas_udf("array<int>")
-    def starts(schedules: pd.Series, zones: pd.Series) -> pd.Series:
-        return pd.Series([starts_per_hour(s, z, start_s, hours) for s, z in zip(schedules, zones, strict=True)], dtype=object)
 
-    return starts("cron_schedule", "timezone")
+def parsed_schedules(schedules: DataFrame) -> DataFrame:
+    """``schedules`` (cron_schedule, timezone, ...) with ``zone`` and the parts of the schedule; NULL marks what can't be read."""
+    parts = [F.expr(sql).alias(name) for name, sql in schedule_fields_sql("cron_schedule").items()]
+    return schedules.select("*", F.expr(ZONE).alias("zone"), *parts)
 
 
-def scheduled_jobs(pages: DataFrame, capture: Capture) -> DataFrame:
-    """The capture's jobs that have a schedule and a timezone."""
-    return normalized(pages, "jobs", [capture]).where("cron_schedule IS NOT NULL AND timezone IS NOT NULL")
+def is_readable() -> str:
+    return " AND ".join(f"{part} IS NOT NULL" for part in ("zone", *schedule_fields_sql("cron_schedule")))
+
+
+def local_hours(zones: DataFrame, start_s: int, hours: int) -> DataFrame:
+    """What clocks show during each UTC hour: (zone, hour, local_hour, date, labels, open_minutes).
+
+    ``open_minutes`` has a bit per minute of the local hour that falls into the
+    UTC hour and is there for the first time; a clock set back repeats some. The
+    day before ``start_s`` is looked at for such repeats only.
+    """
+    utc_s = F.explode(F.sequence(F.lit(start_s - DAY_S), F.lit(start_s + hours * HOUR_S - 60), F.lit(60)))
+    minutes = zones.select("zone", utc_s.alias("utc_s"))
+    local_s = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds("utc_s"), F.col("zone")))
+    first = minutes.groupBy("zone", local_s.alias("local_s")).agg(F.min("utc_s").alias("utc_s")).where(F.col("utc_s") >= start_s)
+    shown = first.groupBy(
+        "zone",
+        F.expr(f"CAST((utc_s - {start_s}) DIV {HOUR_S} AS INT)").alias("hour"),
+        F.expr(f"CAST(local_s DIV {HOUR_S} % 24 AS INT)").alias("local_hour"),
+        F.expr(f"date_from_unix_date(CAST(local_s DIV {DAY_S} AS INT))").alias("date"),
+    ).agg(F.expr("bit_or(shiftleft(1L, CAST(local_s DIV 60 % 60 AS INT)))").alias("open_minutes"))
+    return shown.withColumn("labels", F.expr(date_labels_sql("date")))
+
+
+def due_starts(schedules: DataFrame, start_s: int, hours: int) -> DataFrame:
+    """``schedules`` (cron_schedule, timezone, copies; distinct) with ``hour`` and ``starts`` for every hour in which they start.
+
+    Local times that a clock change skips give no start, repeated ones start the
+    first time. Every schedule is parsed once and meets only the hours it names.
+    """
+    known = parsed_schedules(schedules).where(is_readable())
+    minutes = F.expr("aggregate(minutes, 0L, (bits, m) -> bits | shiftleft(1L, m))")
+    wanted = known.select(*schedules.columns, "zone", F.explode("hours").alias("local_hour"), F.size("seconds").alias("per_minute"),
+                          minutes.alias("due_minutes"), "days", "months", "years")
+    clock = local_hours(known.select("zone").distinct(), start_s, hours)
+    due = wanted.join(clock, ["zone", "local_hour"]).where(
+        "arrays_overlap(days, labels) AND array_contains(months, month(date)) AND array_contains(years, year(date))"
+    )
+    starts = F.expr("per_minute * bit_count(due_minutes & open_minutes)")
+    return due.groupBy(*schedules.columns, "hour").agg(F.sum(starts).alias("starts")).where("starts > 0")
 
 
 def cutover_job_load(pages: DataFrame, capture: Capture, start: datetime, hours: int = 168) -> DataFrame:
@@ -39,7 +79,7 @@ def cutover_job_load(pages: DataFrame, capture: Capture, start: datetime, hours:
     """
     start_s = int(start.timestamp()) // HOUR_S * HOUR_S
     schedules = scheduled_jobs(pages, capture).groupBy("cron_schedule", "timezone").agg(F.count(F.lit(1)).alias("copies"))
-    due = schedules.select("copies", F.posexplode(due_starts(start_s, hours)).alias("hour", "starts")).where("starts > 0")
+    due = due_starts(schedules, start_s, hours)
     load = due.groupBy("hour").agg(F.sum(F.col("starts") * F.col("copies")).alias("starts"), F.sum("copies").alias("jobs"))
     grid = pages.sparkSession.range(hours).select(F.col("id").cast("int").alias("hour"))
     return grid.join(load, "hour", "left").select(
@@ -51,7 +91,8 @@ def cutover_job_load(pages: DataFrame, capture: Capture, start: datetime, hours:
 
 def unreadable_schedules(pages: DataFrame, capture: Capture) -> DataFrame:
     """Jobs (normalized rows) whose schedule or timezone can't be read."""
-    return scheduled_jobs(pages, capture).where(due_starts(0, 1).isNull())
+    jobs = scheduled_jobs(pages, capture)
+    return parsed_schedules(jobs).where(f"NOT ({is_readable()})").select(*jobs.columns)
 
 
 def write_unreadable_schedules(pages: DataFrame, capture: Capture, out_path: str) -> None:

@@ -5,49 +5,56 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta, timezone
 
-import pytest
-
-from snapshot_audit.functions.cron import starts_per_hour
 from snapshot_audit.plans.captures import Capture
-from snapshot_audit.plans.schedules import cutover_job_load, unreadable_schedules
+from snapshot_audit.plans.schedules import cutover_job_load, due_starts, is_readable, parsed_schedules, unreadable_schedules
 from snapshot_audit.sources.tables import LISTING_PAGES_SCHEMA
 
 
-def hours_due(schedule, start, hours=24 * 31, zone="UTC"):
-    """{(day, hour): starts} in UTC."""
+def hours_due(spark, schedules, start, hours=24 * 31, zone="UTC"):
+    """{schedule: {(day, hour): starts}} in UTC."""
     start = datetime.fromisoformat(start).replace(tzinfo=timezone.utc)
-    counts = starts_per_hour(schedule, zone, int(start.timestamp()), hours)
-    if counts is None:
-        return None
-    times = [(start + timedelta(hours=i), int(n)) for i, n in enumerate(counts) if n]
-    return {(t.day, t.hour): n for t, n in times}
+    rows = spark.createDataFrame([(s, zone) for s in schedules], "cron_schedule string, timezone string")
+    found = {s: {} for s in schedules}
+    for r in due_starts(rows, int(start.timestamp()), hours).collect():
+        at = start + timedelta(hours=r["hour"])
+        found[r["cron_schedule"]][at.day, at.hour] = r["starts"]
+    return found
+
+
+DAYS_OF_JANUARY_2026 = {
+    "0 0 9 L * ?": {31}, "0 0 9 L-2 * ?": {29}, "0 0 9 LW * ?": {30}, "0 0 9 1W * ?": {1}, "0 0 9 4W * ?": {5}, "0 0 9 3W * ?": {2},
+    "0 0 9 ? * 6L": {30}, "0 0 9 ? * fri#2": {9}, "0 0 9 ? * MON-TUE": {5, 6, 12, 13, 19, 20, 26, 27}, "0 0 9 ? * L": {3, 10, 17, 24, 31},
+    "0 0 9 ? * SAT-SUN": {3, 4, 10, 11, 17, 18, 24, 25, 31}, "0 0 9 5/10 JAN ? 2026": {5, 15, 25}, "0 0 9 1 FEB ?": set(), "0 0 9 1 * ? 2027": set(),
+}
 
 
-@pytest.mark.parametrize(("schedule", "days"), [
-    ("0 0 9 L * ?", {31}), ("0 0 9 L-2 * ?", {29}), ("0 0 9 LW * ?", {30}), ("0 0 9 1W * ?", {1}), ("0 0 9 4W * ?", {5}), ("0 0 9 3W * ?", {2}),
-    ("0 0 9 ? * 6L", {30}), ("0 0 9 ? * fri#2", {9}), ("0 0 9 ? * MON-TUE", {5, 6, 12, 13, 19, 20, 26, 27}), ("0 0 9 ? * L", {3, 10, 17, 24, 31}),
-    ("0 0 9 ? * SAT-SUN", {3, 4, 10, 11, 17, 18, 24, 25, 31}), ("0 0 9 5/10 JAN ? 2026", {5, 15, 25}), ("0 0 9 1 FEB ?", set()), ("0 0 9 1 * ? 2027", set()),
-])
-def test_days_of_january_2026(schedule, days):
-    assert {day for day, _ in hours_due(schedule, "2026-01-01")} == days
+def test_days_of_january_2026(spark):
+    found = hours_due(spark, DAYS_OF_JANUARY_2026, "2026-01-01")
+    assert {schedule: {day for day, _ in due} for schedule, due in found.items()} == DAYS_OF_JANUARY_2026
 
 
-def test_times_within_a_day():
-    assert hours_due("0,30 */20 22-1 * * ?", "2026-01-01", 24) == {(1, h): 6 for h in (22, 23, 0, 1)}
-    assert hours_due("0 15/0 3 * * ?", "2026-01-01", 24) == {(1, 3): 1}
-    assert hours_due("0 0 6 * * ?", "2026-01-01", 24, "Asia/Kolkata") == {(1, 0): 1}
+def test_times_within_a_day(spark):
+    often, once = "0,30 */20 22-1 * * ?", "0 15/0 3 * * ?"
+    assert hours_due(spark, [often, once], "2026-01-01", 24) == {often: {(1, h): 6 for h in (22, 23, 0, 1)}, once: {(1, 3): 1}}
+    # Half an hour beside UTC, one UTC hour holds the ends of two local hours.
+    assert hours_due(spark, ["0 0 6 * * ?", "0 */10 6,7 * * ?"], "2026-01-01", 24, "Asia/Kolkata") == {
+        "0 0 6 * * ?": {(1, 0): 1}, "0 */10 6,7 * * ?": {(1, 0): 3, (1, 1): 6, (1, 2): 3}}
 
 
-def test_clock_changes():
-    assert hours_due("0 30 2 * * ?", "2026-03-29", 24, "Europe/Berlin") == {}
-    assert hours_due("0 30 2 * * ?", "2026-10-25", 24, "Europe/Berlin") == {(25, 0): 1}
-    assert hours_due("0 30 2 * * ?", "2026-10-25T01:00", 10, "Europe/Berlin") == {}
+def test_clock_changes(spark):
+    daily = "0 30 2 * * ?"
+    assert hours_due(spark, [daily], "2026-03-29", 24, "Europe/Berlin") == {daily: {}}
+    assert hours_due(spark, [daily], "2026-10-25", 24, "Europe/Berlin") == {daily: {(25, 0): 1}}
+    assert hours_due(spark, [daily], "2026-10-25T01:00", 10, "Europe/Berlin") == {daily: {}}
 
 
-@pytest.mark.parametrize("schedule", ["", "0 0 9 * *", "0 0 9 * * *", "0 0 9 ? * ?", "60 0 9 * * ?", "0 0 24 * * ?", "0 0 9 32 * ?", "0 0 9 ? * 8", "x", "0 0/61 9 * * ?", "0 , 9 * * ?"])
-def test_unreadable(schedule):
-    assert hours_due(schedule, "2026-01-01") is None
-    assert all(hours_due("0 0 9 * * ?", "2026-01-01", zone=zone) is None for zone in ("Mars/Base", "", "/etc", "Europe"))
+def test_unreadable(spark):
+    schedules = ["", "0 0 9 * *", "0 0 9 * * *", "0 0 9 ? * ?", "60 0 9 * * ?", "0 0 24 * * ?", "0 0 9 32 * ?", "0 0 9 ? * 8", "x", "0 0/61 9 * * ?", "0 , 9 * * ?"]
+    zones = ["Mars/Base", "", "/etc", "Europe"]
+    rows = [(s, "UTC") for s in schedules] + [("0 0 9 * * ?", z) for z in zones]
+    parsed = parsed_schedules(spark.createDataFrame(rows, "cron_schedule string, timezone string"))
+    assert parsed.where(is_readable()).collect() == []
+    assert parsed.where(f"NOT ({is_readable()})").count() == len(rows)
 
 
 def test_load_counts_repeated_jobs(spark):
