@@ -47,13 +47,15 @@ def field_values_sql(field: str, low: int, high: int, names: tuple[str, ...] = (
     return f"array_distinct(flatten(transform({spans}, s -> if(s.a IS NULL OR s.b IS NULL, NULL, {values}))))"
 
 
-def schedule_fields_sql(schedule: str) -> dict[str, str]:
-    """SQL text per part of a schedule: seconds, minutes, hours, months, years (integers) and days (labels).
+PARTS = ("seconds", "minutes", "hours", "days", "months", "years")
 
-    A part that can't be read is NULL; so are all parts of a text without six or seven fields.
+
+def schedule_fields_sql(schedule: str) -> str:
+    """SQL text: array of one struct with the PARTS of a schedule: days are labels, all others integers.
+
+    The array is empty if any part can't be read or there are not six or seven fields.
     """
-    fields = rf"split(trim(upper({schedule})), r'\s+')"
-    at = lambda i: f"if(size({fields}) IN (6, 7), get({fields}, {i}), NULL)"
+    at = lambda i: f"get(field, {i})"
     day, weekday = at(3), at(5)
     number = _number(f"regexp_extract({weekday}, '^({_VALUE})', 1)", 1, 7, WEEKDAYS)
     days = f"""CASE
@@ -65,14 +67,18 @@ def schedule_fields_sql(schedule: str) -> dict[str, str]:
         WHEN {weekday} RLIKE '^({_VALUE})(L|#[1-5])$' THEN if({number} IS NULL, NULL, array(concat('w', {number}, regexp_extract({weekday}, '(L|#[1-5])$', 1))))
         ELSE transform({field_values_sql(weekday, 1, 7, WEEKDAYS)}, d -> concat('w', d))
     END"""
-    return {
-        "seconds": field_values_sql(at(0), 0, 59),
-        "minutes": field_values_sql(at(1), 0, 59),
-        "hours": field_values_sql(at(2), 0, 23),
-        "days": days,
-        "months": field_values_sql(at(4), 1, 12, MONTHS),
-        "years": field_values_sql(f"if(size({fields}) = 6, '*', {at(6)})", 1970, 2099),
-    }
+    parts = (
+        field_values_sql(at(0), 0, 59),
+        field_values_sql(at(1), 0, 59),
+        field_values_sql(at(2), 0, 23),
+        days,
+        field_values_sql(at(4), 1, 12, MONTHS),
+        field_values_sql(f"coalesce({at(6)}, '*')", 1970, 2099),
+    )
+    named = ", ".join(f"'{name}', {sql}" for name, sql in zip(PARTS, parts, strict=True))
+    split = rf"filter(array(split(trim(upper({schedule})), r'\s+')), field -> size(field) IN (6, 7))"
+    readable = " AND ".join(f"parts.{name} IS NOT NULL" for name in PARTS)
+    return f"filter(transform({split}, field -> named_struct({named})), parts -> {readable})"
 
 
 def date_labels_sql(date: str) -> str:

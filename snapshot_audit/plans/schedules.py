@@ -23,14 +23,9 @@ def scheduled_jobs(pages: DataFrame, capture: Capture) -> DataFrame:
     return normalized(pages, "jobs", [capture]).where("cron_schedule IS NOT NULL AND timezone IS NOT NULL")
 
 
-def parsed_schedules(schedules: DataFrame) -> DataFrame:
-    """``schedules`` (cron_schedule, timezone, ...) with ``zone`` and the parts of the schedule; NULL marks what can't be read."""
-    parts = [F.expr(sql).alias(name) for name, sql in schedule_fields_sql("cron_schedule").items()]
-    return schedules.select("*", F.expr(ZONE).alias("zone"), *parts)
-
-
-def is_readable() -> str:
-    return " AND ".join(f"{part} IS NOT NULL" for part in ("zone", *schedule_fields_sql("cron_schedule")))
+def readable() -> str:
+    """SQL text: whether both schedule and timezone can be read."""
+    return f"({ZONE}) IS NOT NULL AND size({schedule_fields_sql('cron_schedule')}) = 1"
 
 
 def local_hours(zones: DataFrame, start_s: int, hours: int) -> DataFrame:
@@ -59,11 +54,14 @@ def due_starts(schedules: DataFrame, start_s: int, hours: int) -> DataFrame:
     Local times that a clock change skips give no start, repeated ones start the
     first time. Every schedule is parsed once and meets only the hours it names.
     """
-    known = parsed_schedules(schedules).where(is_readable())
-    minutes = F.expr("aggregate(minutes, 0L, (bits, m) -> bits | shiftleft(1L, m))")
-    wanted = known.select(*schedules.columns, "zone", F.explode("hours").alias("local_hour"), F.size("seconds").alias("per_minute"),
-                          minutes.alias("due_minutes"), "days", "months", "years")
-    clock = local_hours(known.select("zone").distinct(), start_s, hours)
+    in_zone = schedules.withColumn("zone", F.expr(ZONE)).where("zone IS NOT NULL")
+    # Unnesting the parsed schedule names it once, so that it is parsed once.
+    parsed = in_zone.select("*", F.expr(f"inline({schedule_fields_sql('cron_schedule')})"))
+    wanted = parsed.select(
+        *schedules.columns, "zone", "days", "months", "years", F.explode("hours").alias("local_hour"), F.size("seconds").alias("per_minute"),
+        F.expr("aggregate(minutes, 0L, (bits, m) -> bits | shiftleft(1L, m))").alias("due_minutes"),
+    )
+    clock = local_hours(in_zone.select("zone").distinct(), start_s, hours)
     due = wanted.join(clock, ["zone", "local_hour"]).where(
         "arrays_overlap(days, labels) AND array_contains(months, month(date)) AND array_contains(years, year(date))"
     )
@@ -91,8 +89,7 @@ def cutover_job_load(pages: DataFrame, capture: Capture, start: datetime, hours:
 
 def unreadable_schedules(pages: DataFrame, capture: Capture) -> DataFrame:
     """Jobs (normalized rows) whose schedule or timezone can't be read."""
-    jobs = scheduled_jobs(pages, capture)
-    return parsed_schedules(jobs).where(f"NOT ({is_readable()})").select(*jobs.columns)
+    return scheduled_jobs(pages, capture).where(f"NOT ({readable()})")
 
 
 def write_unreadable_schedules(pages: DataFrame, capture: Capture, out_path: str) -> None:

@@ -6,7 +6,7 @@ import json
 from datetime import datetime, timedelta, timezone
 
 from snapshot_audit.plans.captures import Capture
-from snapshot_audit.plans.schedules import cutover_job_load, due_starts, is_readable, parsed_schedules, unreadable_schedules
+from snapshot_audit.plans.schedules import cutover_job_load, due_starts, readable, unreadable_schedules
 from snapshot_audit.sources.tables import LISTING_PAGES_SCHEMA
 
 
@@ -52,9 +52,9 @@ def test_unreadable(spark):
     schedules = ["", "0 0 9 * *", "0 0 9 * * *", "0 0 9 ? * ?", "60 0 9 * * ?", "0 0 24 * * ?", "0 0 9 32 * ?", "0 0 9 ? * 8", "x", "0 0/61 9 * * ?", "0 , 9 * * ?"]
     zones = ["Mars/Base", "", "/etc", "Europe"]
     rows = [(s, "UTC") for s in schedules] + [("0 0 9 * * ?", z) for z in zones]
-    parsed = parsed_schedules(spark.createDataFrame(rows, "cron_schedule string, timezone string"))
-    assert parsed.where(is_readable()).collect() == []
-    assert parsed.where(f"NOT ({is_readable()})").count() == len(rows)
+    jobs = spark.createDataFrame(rows, "cron_schedule string, timezone string")
+    assert jobs.where(readable()).collect() == []
+    assert jobs.where(f"NOT ({readable()})").count() == len(rows)
 
 
 def test_load_counts_repeated_jobs(spark):
