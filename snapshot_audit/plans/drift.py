@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from snapshot_audit.operators.bag import bag_counts_by_side, bag_union
 from snapshot_audit.plans.captures import Capture, list_captures, resolve_sides
-from snapshot_audit.plans.kinds import JOBS, KINDS, KindSpec
-from snapshot_audit.plans.listings import by_kind, effective_pages, good_records, normalize, page_records, select_pages
+from snapshot_audit.plans.kinds import KINDS, KindSpec
+from snapshot_audit.plans.listings import by_kind, effective_pages, good_records, normalized, page_records, select_pages
 from snapshot_audit.sources import read_listing_pages
 from snapshot_audit.sources.versions import complete_folders, next_version
 from snapshot_audit.streaming.common import state_root
@@ -329,8 +329,7 @@ def job_name_families(pages: DataFrame) -> DataFrame:
     family: 1 means the family members are copies of one job. One aggregate;
     families of a single job are left out.
     """
-    eff = effective_pages(select_pages(pages, ["jobs"]))
-    jobs = normalize(page_records(eff), JOBS, keep=CAP).where(F.col("job_name").isNotNull())
+    jobs = normalized(pages, "jobs").where(F.col("job_name").isNotNull())
     settings = F.to_json(F.struct("job_type", "job_format", "cron_schedule", "timezone", "timeout_seconds"),
                          {"ignoreNullFields": "false"})
     keyed = jobs.select(*CAP, "job_name", name_family(F.col("job_name")).alias("family"), settings.alias("settings"))

@@ -14,7 +14,7 @@ from snapshot_audit.functions.json import vget, vstr
 from snapshot_audit.operators.bag import bag_counts_by_side, surplus_of
 from snapshot_audit.operators.closure import pair_closure
 from snapshot_audit.plans.captures import Capture, resolve_sides
-from snapshot_audit.plans.kinds import GROUPS
+from snapshot_audit.plans.kinds import GROUPS, OBJECTS
 from snapshot_audit.plans.listings import effective_pages, listing_records, normalized, select_pages
 from snapshot_audit.plans.objects import USERS_ROOT, home_files_from, home_listing_pages, homes_from, user_homes
 from snapshot_audit.sources import read_listing_pages
@@ -140,7 +140,7 @@ def run_user_name_case_conflicts(spark: SparkSession, data_dir: str, source: str
 
 
 def _home_rows(pages: DataFrame, captures: list[Capture] | None = None):
-    eff = effective_pages(select_pages(pages, ["objects"], captures))
+    eff = effective_pages(select_pages(pages, ["objects"], captures), typed=OBJECTS)
     read = home_listing_pages(eff, USERS_ROOT)
     return read
 

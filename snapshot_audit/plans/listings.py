@@ -10,8 +10,10 @@ Plan shape: one Parquet scan with the kind / capture filters pushed down, the
 body parsed once into one VARIANT per record on the map side (only for status 200), and one
 aggregation by page key whose partial (map-side) step keeps a single candidate
 per page and partition. A page fetched very many times therefore never
-gathers its fetches in one task. Records are then unnested with ``explode``
-and checked with built-in expressions only.
+gathers its fetches in one task. Queries over one kind check and type its
+records before that aggregation, so typed rows are shuffled and bodies are not;
+queries that need whole records unnest them behind it. All checks are built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from snapshot_audit.functions.json import parse_object
 from snapshot_audit.operators.partitioning import spread_small_input
@@ -57,7 +60,14 @@ def parsed_body() -> Column:
     return parse_object(F.when(F.col("status") == 200, F.col("body")), envelopes, PAGING_KEYS)
 
 
-def effective_pages(pages: DataFrame, with_doc: bool = True) -> DataFrame:
+def typed_rows_sql(spec: KindSpec) -> str:
+    """SQL text: array of the typed columns of the records in ``doc`` that pass the kind's strict check."""
+    columns = ", ".join(f"'{name}', {value}" for name, value in zip(spec.column_names, spec.column_sql("rec")))
+    good = f"filter(doc.`{spec.envelope}`, rec -> {spec.check.failure_sql('rec')} IS NULL)"
+    return f"transform({good}, rec -> named_struct({columns}))"
+
+
+def effective_pages(pages: DataFrame, with_doc: bool = True, typed: KindSpec | None = None) -> DataFrame:
     """One row per page with its effective fetch and fetch statistics.
 
     Columns: the page key, ``page_id`` / ``fetched_at`` / ``doc`` (the parsed
@@ -65,12 +75,14 @@ def effective_pages(pages: DataFrame, with_doc: bool = True) -> DataFrame:
     ``failed``, and ``fetches``, ``error_fetches``, ``malformed_fetches``,
     ``first_fetched_at`` over all fetches of the page. Without ``with_doc`` the
     bodies are judged where they are read, ``doc`` is NULL, and only narrow rows
-    are shuffled.
+    are shuffled. With ``typed``, the kind of all ``pages``, ``doc`` holds the typed
+    rows of the good records in place of the body; ``kind_rows`` unnests them.
     """
     fetches = spread_small_input(pages).select(*PAGE_KEY, "page_id", "fetched_at", "status", parsed_body().alias("doc"))
     ok = F.col("doc").isNotNull()
-    if not with_doc:
-        fetches = fetches.select(*PAGE_KEY, "page_id", "fetched_at", "status", ok.alias("ok"), F.lit(None).alias("doc"))
+    if typed or not with_doc:
+        kept = F.expr(typed_rows_sql(typed)) if typed else F.lit(None)
+        fetches = fetches.select(*PAGE_KEY, "page_id", "fetched_at", "status", ok.alias("ok"), kept.alias("doc"))
         ok = F.col("ok")
     agg = fetches.groupBy(*PAGE_KEY).agg(
         F.max_by(
@@ -181,6 +193,16 @@ def normalize(records: DataFrame, spec: KindSpec, keep: list[str] | None = None)
     return checked.select(*keep, *spec.output_columns("rec"))
 
 
+def kind_rows(eff: DataFrame, spec: KindSpec, keep: Sequence[str]) -> DataFrame:
+    """Typed rows of the effective pages of one kind, with the page columns ``keep``.
+
+    ``eff`` comes from ``effective_pages``, with typed rows of that kind or with bodies.
+    """
+    if isinstance(eff.schema["doc"].dataType, ArrayType):
+        return eff.where(~F.col("failed")).select(*keep, F.inline("doc"))
+    return normalize(page_records(eff), spec, list(keep))
+
+
 def normalized(
     pages: DataFrame,
     kind: str,
@@ -192,8 +214,10 @@ def normalized(
     spec = KINDS[kind]
     if keep is None:
         keep = ["workspace", "captured_at"] + (["listed_path"] if kind == "objects" else [])
-    recs = listing_records(pages, [kind], captures, listed_paths, fail_on_failed_pages)
-    return normalize(recs, spec, keep)
+    eff = effective_pages(select_pages(pages, [kind], captures, listed_paths), typed=spec)
+    if fail_on_failed_pages:
+        eff = require_no_failed(eff, fail_on_failed_pages)
+    return kind_rows(eff, spec, keep)
 
 
 def quarantine(records: DataFrame, kinds: list[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:

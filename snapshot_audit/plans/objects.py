@@ -18,9 +18,8 @@ from snapshot_audit.plans.captures import Capture, resolve_sides
 from snapshot_audit.plans.kinds import OBJECTS
 from snapshot_audit.plans.listings import (
     effective_pages,
-    normalize,
+    kind_rows,
     normalized,
-    page_records,
     require_no_failed,
     select_pages,
 )
@@ -33,7 +32,7 @@ FILE_COLUMNS = ["file_name", "file_path", "file_type"]
 
 def object_rows(eff: DataFrame) -> DataFrame:
     """Normalized object rows (workspace, captured_at, listed_path, file_*) of effective pages."""
-    return normalize(page_records(eff.where(F.col("kind") == "objects")), OBJECTS, keep=[*CAP, "listed_path"])
+    return kind_rows(eff.where(F.col("kind") == "objects"), OBJECTS, [*CAP, "listed_path"])
 
 
 def homes_from(users_listing: DataFrame, root: str = USERS_ROOT) -> DataFrame:
@@ -79,7 +78,7 @@ def user_homes(pages: DataFrame, root: str = USERS_ROOT) -> DataFrame:
 def user_home_files(pages: DataFrame, root: str = USERS_ROOT, captures: list[Capture] | None = None,
                     fail_on_failed_pages: str | None = None) -> DataFrame:
     """Non-directory entries directly inside each home, per capture."""
-    eff = effective_pages(select_pages(pages, ["objects"], captures))
+    eff = effective_pages(select_pages(pages, ["objects"], captures), typed=OBJECTS)
     read = home_listing_pages(eff, root)
     if fail_on_failed_pages:
         read = require_no_failed(read, fail_on_failed_pages)
@@ -121,7 +120,7 @@ def reachable_listing_rows(rows: DataFrame, root: str = USERS_ROOT) -> DataFrame
 
 
 def tree_files(pages: DataFrame, captures: list[Capture], root: str = USERS_ROOT) -> DataFrame:
-    eff = effective_pages(select_pages(pages, ["objects"], captures))
+    eff = effective_pages(select_pages(pages, ["objects"], captures), typed=OBJECTS)
     rows = object_rows(eff)
     reach = reachable_listing_rows(rows, root)
     return reach.where(F.col("file_type").isNotNull() & (F.col("file_type") != "DIRECTORY"))

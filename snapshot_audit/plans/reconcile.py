@@ -28,8 +28,8 @@ from snapshot_audit.plans.listings import (
     by_kind,
     effective_pages,
     good_records,
-    normalize,
     envelope_records,
+    kind_rows,
     page_records,
     quarantine,
     record_failure,
@@ -93,7 +93,7 @@ def check_rows(read: DataFrame, check: Check) -> DataFrame:
         return object_rows(read).select(*CAP, *FILE_COLUMNS)
     if check.name == "user_notebooks":
         return home_files_from(read, USERS_ROOT).select(*CAP, *FILE_COLUMNS)
-    return normalize(page_records(read), KINDS[check.kind]).select(*CAP, *check.columns)
+    return kind_rows(read, KINDS[check.kind], CAP).select(*CAP, *check.columns)
 
 
 def _missing_rows(rows: DataFrame, check: Check, source: Capture, target: Capture) -> DataFrame:
@@ -114,7 +114,7 @@ def check_diff(pages: DataFrame, check_name: str, source: Capture, target: Captu
     Fails at run time when a page the check reads has no successful fetch.
     """
     check = CHECK_BY_NAME[check_name]
-    eff = effective_pages(select_pages(pages, [check.kind], [source, target]))
+    eff = effective_pages(select_pages(pages, [check.kind], [source, target]), typed=KINDS[check.kind])
     read = require_no_failed(check_pages(eff, check, init_path), f"check {check.name}")
     missing = _missing_rows(check_rows(read, check), check, source, target)
     if check.membership:
@@ -481,7 +481,7 @@ def union_listings(pages: DataFrame, capture: Capture, paths: list[str]) -> Data
     distinct_paths = sorted(set(paths))
     if not distinct_paths:
         return wanted.select("listed_path", *[F.lit(None).cast("string").alias(c) for c in FILE_COLUMNS])
-    rows = object_rows(effective_pages(select_pages(pages, ["objects"], [capture], distinct_paths)))
+    rows = object_rows(effective_pages(select_pages(pages, ["objects"], [capture], distinct_paths), typed=KINDS["objects"]))
     return rows.join(wanted, "listed_path").select("listed_path", *FILE_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from snapshot_audit.plans import commits, drift, listings, quality, reconcile, sync
@@ -134,3 +135,24 @@ def test_written_tables(spark, small_dir, scratch):
     plan = sync.plan_pool_sync(pages, src, tgt.workspace)
     sync.write_sync_plan(plan, os.path.join(scratch, "plan"))
     assert spark.read.parquet(os.path.join(scratch, "plan")).count() == plan.count()
+
+
+def _shuffled_types(df) -> list[str]:
+    """Schemas of all exchanges in the plan that ``df`` starts with."""
+    nodes, found = [df._jdf.queryExecution().executedPlan().initialPlan()], []
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().simpleString())
+    return found
+
+
+@pytest.mark.parametrize("check", ["jobs", "users", "groups", "init_scripts", "user_notebooks"])
+def test_no_body_is_shuffled(spark, small_dir, check):
+    pages = read_listing_pages(spark, small_dir).repartition(4)
+    src, tgt = resolve_sides(pages)
+    shuffled = [s for s in _shuffled_types(reconcile.check_diff(pages, check, src, tgt)) if "body:" not in s]
+    assert len(shuffled) >= 2
+    assert not any("variant" in s for s in shuffled)
