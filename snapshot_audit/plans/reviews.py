@@ -52,23 +52,34 @@ def run_latest_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame
 # -- retirement model ------------------------------------------------------------
 
 NUMERIC_FEATURES = ["has_history", "log_recent_90", "log_writers", "log_age_days", "idle_days"]
-CATEGORICAL_FEATURES: list[str] = []
-# Idle days given to tables without any commit: beyond every logged table.
-NO_HISTORY_IDLE = 400.0
 ROWS_PER_TRAINING_PARTITION = 200_000
 DAY_S = 86400.0
 
 
-def table_features(metastore: DataFrame, lines: DataFrame) -> DataFrame:
-    """One feature row per catalog table, from the metastore and the commit log.
+def creation_times(descriptions: DataFrame) -> DataFrame:
+    """(_db, _t, created_at) of each table whose description names its creation time; NULL if that is unreadable.
+
+    Details follow the columns, so of equally named rows the last one is the detail.
+    """
+    found = descriptions.where(F.col("col_name") == "Created Time").groupBy(
+        F.col("db_name").alias("_db"), F.col("table_name").alias("_t")
+    ).agg(F.max_by("data_type", "pos").alias("created"))
+    # Spark parses no names of weekdays, so the text's other parts are put together.
+    parts = F.regexp_replace("created", r"^\w+ (\w+ +\d+ [\d:]+) UTC (\d+)$", "$1 $2 Z")
+    return found.select("_db", "_t", F.try_to_timestamp(parts, F.lit("MMM d HH:mm:ss yyyy X")).alias("created_at"))
+
+
+def table_features(metastore: DataFrame, descriptions: DataFrame, lines: DataFrame) -> DataFrame:
+    """One feature row per catalog table, from the metastore, the table descriptions and the commit log.
 
     Times are measured back from the latest commit anywhere in the log, so
     the features do not depend on when the job runs. Tables without any
-    commit get the idle time NO_HISTORY_IDLE.
+    commit are idle since their creation, or not at all if that is unknown, too.
     """
     cat = catalog_tables(metastore)
     history = scan_commit_history(lines)
-    history = attach_scalars(history, history.agg(F.max("commit_ts").alias("ref_ts")))
+    latest = history.agg(F.max("commit_ts").alias("ref_ts"))
+    history = attach_scalars(history, latest)
     back = (F.unix_seconds(F.col("ref_ts")) - F.unix_seconds(F.col("commit_ts"))) / F.lit(DAY_S)
     per_table = history.groupBy(*TABLE).agg(
         F.count(F.lit(1)).alias("commits"),
@@ -77,9 +88,13 @@ def table_features(metastore: DataFrame, lines: DataFrame) -> DataFrame:
         F.max(back).alias("age"),
         F.count_distinct("user_name").alias("writers"),
     )
+    described = attach_scalars(creation_times(descriptions), latest)
+    since_created = F.greatest(F.unix_seconds("ref_ts") - F.unix_seconds("created_at"), F.lit(0)) / F.lit(DAY_S)
+    # greatest() skips NULL, so an unknown creation time has to be kept apart.
+    described = described.select("_db", "_t", F.when(F.col("created_at").isNotNull(), since_created).alias("existed"))
     j = cat.join(
         per_table, (cat["database"] == per_table["db_name"]) & (cat["table"] == per_table["table_name"]), "left"
-    )
+    ).join(described, (cat["database"] == F.col("_db")) & (cat["table"] == F.col("_t")), "left")
 
     def log_count(c):
         return F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double"))
@@ -91,7 +106,7 @@ def table_features(metastore: DataFrame, lines: DataFrame) -> DataFrame:
         log_count("recent_90").alias("log_recent_90"),
         log_count("writers").alias("log_writers"),
         F.log1p(F.coalesce(F.col("age"), F.lit(0.0))).alias("log_age_days"),
-        F.coalesce(F.col("idle"), F.lit(NO_HISTORY_IDLE)).alias("idle_days"),
+        F.coalesce("idle", "existed", F.lit(0.0)).alias("idle_days"),
     )
 
 
@@ -113,16 +128,13 @@ def table_retirement_model(metastore: DataFrame, descriptions: DataFrame, lines:
                            reviews: DataFrame, folds: int = 5) -> DataFrame:
     """p_retire for every catalog table, out-of-fold for labelled tables.
 
-    ``descriptions`` is accepted for a uniform signature; the features that
-    carry signal come from the metastore and the commit log.
-
     Labels: latest decision 'retire' = 1, 'migrate' = 0, pending unlabelled.
     Labelled tables are split into ``folds`` folds by a hash of their
     identity; each fold is scored by a logistic regression trained on the
     other folds. Unlabelled tables are scored by the model trained on all
     labels. Training and scoring are Spark ML jobs over the feature table.
     """
-    feats = table_features(metastore, lines)
+    feats = table_features(metastore, descriptions, lines)
     labels = latest_review_decisions(reviews).where(F.col("decision").isin("retire", "migrate")).select(
         F.col("db_name").alias("_db"), F.col("table_name").alias("_t"),
         (F.col("decision") == "retire").cast("double").alias("label"),

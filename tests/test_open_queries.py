@@ -101,3 +101,12 @@ def test_retirement_model_held_out_auc(spark, data_root):
     auc = wins / (len(pos) * len(neg))
     assert auc >= 0.65
     assert all(0.0 <= r["p_retire"] <= 1.0 for r in scores.collect())
+
+
+def test_creation_times_come_from_the_details(spark):
+    # Made-up descriptions: a column named like the detail, another day format, no creation time.
+    rows = [("d", "t", 0, "Created Time", "string"), ("d", "t", 9, "Created Time", "Fri May 22 12:17:55 UTC 2026"),
+            ("d", "u", 9, "Created Time", "Thu Jul 09 01:02:03 UTC 2026"), ("d", "v", 9, "Created Time", "UNKNOWN"), ("d", "w", 9, "Owner", "x")]
+    described = spark.createDataFrame(rows, "db_name string, table_name string, pos int, col_name string, data_type string")
+    found = reviews.creation_times(described).selectExpr("_t", "unix_seconds(created_at)").collect()
+    assert {tuple(r) for r in found} == {("t", 1779452275), ("u", 1783558923), ("v", None)}
