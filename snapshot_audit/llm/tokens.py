@@ -189,10 +189,11 @@ def read_blocks(uri: str):
 
 
 def read_token_index(manifest: DataFrame) -> DataFrame:
-    """(id, start, n_tokens, ids_crc32) of every document, decoded from the files of ``manifest``.
+    """(id, start, n_tokens, ids_crc32, file) of every document, decoded from the files of ``manifest``.
 
     start counts the ids of all documents before it; the checksum is that of
-    all its ids as little-endian unsigned 32-bit integers.
+    all its ids as little-endian unsigned 32-bit integers; file is the URI of the
+    token file that holds it.
     """
 
     def run(batches):
@@ -211,18 +212,18 @@ def read_token_index(manifest: DataFrame) -> DataFrame:
                     rows += [d for d in open_docs if not d[3]]
                     open_docs = [d for d in open_docs if d[3]]
                     if len(rows) > 10000:
-                        yield table(rows)
+                        yield table(rows, uri)
                         rows = []
-                yield table(rows)
+                yield table(rows, uri)
 
-    def table(rows):
-        names = ["id", "start", "n_tokens", "ids_crc32"]
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1, 2, 4)], names)
+    def table(rows, uri):
+        columns = [pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1, 2, 4)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array([uri] * len(rows), pa.string())], ["id", "start", "n_tokens", "ids_crc32", "file"])
 
     # One row per file, so the running sum is small at any size of the corpus.
     placed = manifest.selectExpr("file", "sum(n_ids) OVER (ORDER BY part) - n_ids AS start")
     files = max(1, manifest.count())
-    return placed.repartition(files).mapInArrow(run, "id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return placed.repartition(files).mapInArrow(run, "id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, file string")
 
 
 def tokenize_to_files(docs: DataFrame, folder: str, tokenizer_file: str = TOKENIZER) -> DataFrame:
