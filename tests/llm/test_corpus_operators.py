@@ -121,7 +121,7 @@ def test_token_files_hold_what_the_tokenizer_says(spark, docs, rows, empty):
     start = 0
     for row in rows:
         ids = np.array([*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, tokens.END_ID], "<u4")
-        assert tuple(found[row[0]])[1:] == (start, len(ids), zlib.crc32(ids.tobytes()))
+        assert tuple(found[row[0]])[1:4] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert {f.rpartition(".")[2] for f in {r["file"] for r in found.values()}} == {"tok"}
     assert tokens.read_token_index(tokens.tokenize_to_files(empty, new_folder(spark, "tok"))).count() == 0
