@@ -10,6 +10,7 @@ copied to every task.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 
 def new_chunks():
@@ -23,12 +24,18 @@ def new_chunks():
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Whole numbers as bytes, four each."""
-    return values.astype("<i4").tobytes()
+    """Whole numbers below 2**31 as compressed bytes, their lowest bytes first, then the next ones.
+
+    Small numbers share their high bytes, which then take next to no space.
+    """
+    planes = np.ascontiguousarray(values.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return np.int64(len(values)).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(value: bytes) -> np.ndarray:
-    return np.frombuffer(value, "<i4")
+    size = int(np.frombuffer(value, "<i8", 1)[0])
+    planes = np.frombuffer(pa.decompress(value[8:], 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<i4").reshape(size)
 
 
 def expanded(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
