@@ -199,7 +199,8 @@ def kind_rows(eff: DataFrame, spec: KindSpec, keep: Sequence[str]) -> DataFrame:
     ``eff`` comes from ``effective_pages``, with typed rows of that kind or with bodies.
     """
     if isinstance(eff.schema["doc"].dataType, ArrayType):
-        return eff.where(~F.col("failed")).select(*keep, F.inline("doc"))
+        # Spark drops pages without rows before any filter here, so the rows themselves depend on failed.
+        return eff.select(*keep, F.inline(F.when(~F.col("failed"), F.col("doc"))))
     return normalize(page_records(eff), spec, list(keep))
 
 
