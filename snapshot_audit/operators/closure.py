@@ -2,62 +2,56 @@
 
 Each round joins the current frontier with the edge table and removes what
 was already visited (anti join), so every node is expanded once and cycles
-end. The number of rounds is the depth of the graph; each round's frontier is
-checked for emptiness with a one-row action and, when a shared checkpoint
-folder is configured, the visited set is checkpointed every few rounds so the
-plan stays small and a lost executor does not replay all rounds.
+end. The number of rounds is the depth of the graph. Each round's new nodes are
+materialised before the next round starts: a round refers to the frontier and to
+all visited nodes, so that plans which kept their history would double in size
+with every level and fill the driver's memory.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapshot_audit.session import cut_lineage
+from snapshot_audit.session import settled
 
-CHECKPOINT_EVERY = 4
+#: Rounds after which the visited nodes are materialised as one table.
+MERGE_EVERY = 8
 
 
-def reachable(start: DataFrame, edges: DataFrame, keys: list[str], with_depth: bool = False) -> DataFrame:
-    """Nodes reachable from ``start`` along ``edges`` within each key group.
+def _walk(start: DataFrame, edges: DataFrame, keys: list[str], place: Column, reached: Column) -> DataFrame:
+    """(keys..., node, depth) of all nodes found from ``start``.
 
-    ``start``: (keys..., node); ``edges``: (keys..., src, dst). Returns
-    (keys..., node[, depth]) with depth 0 for start nodes and the length of a
-    shortest path otherwise.
+    ``place`` is what an edge's ``src`` must equal, from a node of the frontier ``f``;
+    ``reached`` is the node that the edge ``e`` leads to.
     """
-    visited = start.select(*keys, "node").distinct().withColumn("depth", F.lit(0))
-    frontier = visited
+    edges = settled(edges.select(*keys, "src", "dst"))
+    frontier = visited = settled(start.select(*keys, "node").distinct().withColumn("depth", F.lit(0)))
     depth = 0
-    held = [edges.persist(StorageLevel.MEMORY_AND_DISK)]
     while True:
         depth += 1
-        step = frontier.alias("f").join(
-            edges.alias("e"),
-            [F.col(f"f.{k}") == F.col(f"e.{k}") for k in keys] + [F.col("f.node") == F.col("e.src")],
-        ).select(*[F.col(f"f.{k}").alias(k) for k in keys], F.col("e.dst").alias("node"))
+        same_keys = [F.col(f"f.{k}") == F.col(f"e.{k}") for k in keys]
+        step = frontier.alias("f").join(edges.alias("e"), [*same_keys, place == F.col("e.src")]).select(
+            *[F.col(f"f.{k}").alias(k) for k in keys], reached.alias("node")
+        )
         new = step.distinct().join(visited.select(*keys, "node"), [*keys, "node"], "left_anti")
-        new = new.withColumn("depth", F.lit(depth)).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(new)
-        if new.isEmpty():
-            break
-        visited = visited.unionByName(new)
-        if depth % CHECKPOINT_EVERY == 0:
-            visited = cut_lineage(visited)
-        frontier = new
-    visited = _release(visited, held)
-    return visited if with_depth else visited.drop("depth")
+        frontier = settled(new.withColumn("depth", F.lit(depth)))
+        if frontier.isEmpty():
+            return visited
+        visited = visited.unionByName(frontier)
+        if depth % MERGE_EVERY == 0:
+            visited = settled(visited)
+
 
+def reachable(start: DataFrame, edges: DataFrame, keys: list[str], with_depth: bool = False) -> DataFrame:
+    """Nodes reachable from ``start`` along ``edges`` within each key group.
 
-def _release(result: DataFrame, held: list[DataFrame]) -> DataFrame:
-    """Checkpoint the result and unpersist the per-round frames, when a shared
-    checkpoint folder is configured; otherwise keep them (the result still
-    reads from them)."""
-    cut = cut_lineage(result)
-    if cut is not result:
-        for frame in held:
-            frame.unpersist()
-    return cut
+    ``start``: (keys..., node); ``edges``: (keys..., src, dst). Returns
+    (keys..., node[, depth]) with depth 0 for start nodes and the length of a
+    shortest path otherwise.
+    """
+    visited = _walk(start, edges, keys, F.col("f.node"), F.col("e.dst"))
+    return visited if with_depth else visited.drop("depth")
 
 
 def pair_closure(pairs: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,29 +61,7 @@ def pair_closure(pairs: DataFrame, edges: DataFrame, keys: list[str]) -> DataFra
     ``edges`` is (keys..., src, dst). Shortest depth per (root, node).
     """
     start = pairs.select(*keys, F.struct("root", "node").alias("node"))
-    e = edges.alias("x")
-    # Expand pair edges lazily: (root, src) -> (root, dst) for every root.
-    visited = start.distinct().withColumn("depth", F.lit(0))
-    frontier = visited
-    depth = 0
-    held = [edges.persist(StorageLevel.MEMORY_AND_DISK)]
-    while True:
-        depth += 1
-        step = frontier.alias("f").join(
-            e,
-            [F.col(f"f.{k}") == F.col(f"x.{k}") for k in keys] + [F.col("f.node.node") == F.col("x.src")],
-        ).select(
-            *[F.col(f"f.{k}").alias(k) for k in keys],
-            F.struct(F.col("f.node.root").alias("root"), F.col("x.dst").alias("node")).alias("node"),
-        )
-        new = step.distinct().join(visited.select(*keys, "node"), [*keys, "node"], "left_anti")
-        new = new.withColumn("depth", F.lit(depth)).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(new)
-        if new.isEmpty():
-            break
-        visited = visited.unionByName(new)
-        if depth % CHECKPOINT_EVERY == 0:
-            visited = cut_lineage(visited)
-        frontier = new
-    visited = _release(visited, held)
+    # An edge leads from (root, src) to (root, dst) for every root.
+    reached = F.struct(F.col("f.node.root").alias("root"), F.col("e.dst").alias("node"))
+    visited = _walk(start, edges, keys, F.col("f.node.node"), reached)
     return visited.select(*keys, F.col("node.root").alias("root"), F.col("node.node").alias("node"), "depth")

@@ -17,6 +17,7 @@ from snapshot_audit.plans.captures import Capture, resolve_sides
 from snapshot_audit.plans.kinds import GROUPS, OBJECTS
 from snapshot_audit.plans.listings import effective_pages, listing_records, normalized, select_pages
 from snapshot_audit.plans.objects import USERS_ROOT, home_files_from, home_listing_pages, homes_from, user_homes
+from snapshot_audit.session import settled
 from snapshot_audit.sources import read_listing_pages
 
 CAP = ["workspace", "captured_at"]
@@ -67,7 +68,7 @@ def direct_members(pages: DataFrame, captures: list[Capture] | None = None) -> D
 
 def effective_group_members(pages: DataFrame) -> DataFrame:
     """Users in each group directly or through nested groups, with the shortest depth."""
-    members = direct_members(pages).where(F.col("group_name").isNotNull()).persist()
+    members = settled(direct_members(pages).where(F.col("group_name").isNotNull()).distinct())
     edges = members.where(F.col("member_kind") == "group").select(
         *CAP, F.col("group_name").alias("src"), F.col("member_name").alias("dst")
     ).distinct()

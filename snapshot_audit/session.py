@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC so that day, week and hour buckets and the
@@ -51,3 +52,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(spark) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once, with a plan that only reads the result.
+
+    The rows go to the shared checkpoint folder. Without one, executors keep
+    them, each part on two machines where there are several.
+    """
+    cut = cut_lineage(df)
+    return df.localCheckpoint(True, StorageLevel.MEMORY_AND_DISK_2) if cut is df else cut

@@ -78,6 +78,25 @@ def test_reachable_handles_cycles_and_depth(spark):
     assert not any(r[1] == "d" and r[2] != "d" for r in closure)
 
 
+def test_plans_do_not_grow_with_the_depth_of_the_graph(spark, monkeypatch, capsys):
+    """Each round's frontier is read from storage, whatever rounds came before."""
+    sizes, empty = [], type(spark.range(1)).isEmpty
+
+    def recorded(frame):
+        frame.explain()
+        sizes.append(len(capsys.readouterr().out))
+        return empty(frame)
+
+    monkeypatch.setattr(type(spark.range(1)), "isEmpty", recorded)
+    edges = spark.createDataFrame([("c", i, i + 1) for i in range(6)], "cap string, src int, dst int")
+    start = spark.createDataFrame([("c", 0)], "cap string, node int")
+    got = sorted(tuple(r) for r in reachable(start, edges, ["cap"], with_depth=True).collect())
+    assert got == [("c", i, i) for i in range(7)]
+    pairs = start.select("cap", F.col("node").alias("root"), "node")
+    assert pair_closure(pairs, edges, ["cap"]).count() == 7
+    assert len(sizes) == 14 and max(sizes) < 1000
+
+
 def test_bag_difference_on_any_table_with_ignored_columns(spark):
     a = spark.createDataFrame([("s", 1, "x"), ("s", 1, "x"), ("s", 2, None)], "workspace string, k int, v string")
     b = spark.createDataFrame([("t", 1, "x"), ("t", 2, None)], "workspace string, k int, v string")
