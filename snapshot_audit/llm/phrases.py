@@ -7,34 +7,42 @@ counted over the corpus, and only occurrences of frequent ones go on. Positions
 skip a number between pieces, so no phrase crosses a punctuation mark.
 
 The relation stays in chunks of documents. A chunk sends each of its different
-phrases once to be counted and gets back which of them are frequent.
+phrases once, packed and dealt out by hash, to where they are counted over the
+corpus, and gets back the numbers of those that are frequent. No row holds more
+than a small part of a chunk, so that memory does not depend on the corpus.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_audit.llm.chunks import new_chunks, packed, unpacked
 from snapshot_audit.llm.storage import stored
-from snapshot_audit.llm.words import flat, pieces
+from snapshot_audit.llm.words import flat, mix, pieces, word_hashes
 
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
+#: Text whose phrases are counted together, and the least number of such slices.
+SLICE_BYTES, LEAST_SLICES = 1 << 25, 32
+#: Positions of a chunk that are stored as one value.
+PART = 1 << 17
 #: Bytes that end a piece of text, and bytes that part words within it.
 STOPS, GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Tasks that rank the phrases of one language before the best of all are ranked.
 RANKERS = 64
 
-_WORDS = pa.schema([("chunk", pa.int64()), ("at", pa.binary()), ("codes", pa.binary()), ("lang", pa.list_(pa.string())), ("word", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
-_WORD_TYPES = "chunk bigint, at binary, codes binary, lang array<string>, word array<string>, n array<bigint>"
-_PAIRS = pa.schema([("chunk", pa.int64()), ("at", pa.binary()), ("codes", pa.binary()), ("head", pa.list_(pa.int64())), ("tail", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))])
-#: at holds the steps from one position to the next, nearly all 1, which compress well.
-_PAIR_TYPES = "chunk bigint, at binary, codes binary, head array<bigint>, tail array<bigint>, n array<bigint>"
+#: A part of a chunk's positions, its phrases that belong to a slice, or its number of words in a language.
+_SENT = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("codes", pa.binary()), ("slice", pa.int32()), ("left", pa.binary()), ("right", pa.binary()), ("n", pa.binary()), ("lang", pa.string()), ("total", pa.int64())])
+_SENT_TYPES = "chunk bigint, part int, codes binary, slice int, left binary, right binary, n binary, lang string, total bigint"
+#: The numbers of the phrases that a chunk sent to a slice, 0 for rare ones, or a frequent phrase.
+_KNOWN = pa.schema([("chunk", pa.int64()), ("slice", pa.int32()), ("numbers", pa.binary()), ("phrase", pa.int64()), ("word", pa.string()), ("head", pa.int64()), ("tail", pa.int64()), ("f", pa.int64())])
+_KNOWN_TYPES = "chunk bigint, slice int, numbers binary, phrase bigint, word string, head bigint, tail bigint, f bigint"
 
 
-def _occurrences(batch: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
+def _occurrences(batch: pa.RecordBatch, chunk: int, slices: int) -> pa.Table:
     """Positions and codes of all words of a batch; a code stands for a word of a language."""
     data, offsets = flat(batch.column("text"))
     kind = np.zeros(256, np.int8)
@@ -59,42 +67,102 @@ def _occurrences(batch: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
     langs = batch.column("lang").fill_null("und").dictionary_encode()
     several = max(1, len(langs.dictionary))
     keys, codes, n = np.unique(words.indices.to_numpy().astype(np.int64) * several + langs.indices.to_numpy()[text], return_inverse=True, return_counts=True)
-    return _row(_WORDS, chunk, at, codes, langs.dictionary.take(pa.array(keys % several)), words.dictionary.take(pa.array(keys // several)), pa.array(n))
+    word, lang = words.dictionary.take(pa.array(keys // several)), langs.dictionary.take(pa.array(keys % several))
+    # A word has no blanks, so the first one ends it. Sorted texts compress better.
+    named = pc.binary_join_element_wise(word, lang.cast(pa.large_string()), pa.scalar(" ", pa.large_string()))
+    order = pc.sort_indices(named).to_numpy().astype(np.int64)
+    named, hashes = named.take(pa.array(order)), word_hashes(word)[0][order]
 
+    def texts(own: np.ndarray) -> tuple[bytes, bytes]:
+        data, offsets = flat(named.take(pa.array(own)))
+        return packed(np.diff(offsets)), pa.compress(data.tobytes(), "zstd", asbytes=True)
 
-def _row(schema: pa.Schema, chunk: int, at: np.ndarray, codes: np.ndarray, *keys: pa.Array) -> pa.RecordBatch:
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(k)], pa.int32()), k.cast(schema.field(i + 3).type.value_type)) for i, k in enumerate(keys)]
-    return pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([packed(np.diff(at, prepend=0))]), pa.array([packed(codes)]), *lists], schema=schema)
+    totals = np.bincount(keys % several, n, several).astype(np.int64)
+    rows = [{"chunk": chunk, "lang": name, "total": int(total)} for name, total in zip(langs.dictionary.to_pylist(), totals) if total]
+    return _sent(chunk, at, _places(order)[codes], hashes, n[order], slices, texts, rows)
 
 
-def _longer(chunk: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Occurrences of phrases one word longer: two frequent ones at neighbouring positions."""
-    steps, codes = (unpacked(chunk.column(c)[0].as_py()) for c in ("at", "codes"))
-    at = np.cumsum(steps)
-    code, phrase = frequent.column("code").to_numpy(), frequent.column("phrase").to_numpy()
-    order = np.argsort(phrase)
-    place = np.full(max(codes.max(initial=-1), code.max(initial=-1)) + 1, -1)
-    place[code[order]] = np.arange(len(order))
-    known = place[codes]
-    at, known = at[known >= 0], known[known >= 0]
-    near = np.flatnonzero(at[1:] == at[:-1] + 1)
-    keys, codes, n = np.unique(known[near] * max(len(order), 1) + known[near + 1], return_inverse=True, return_counts=True)
-    phrase = phrase[order]
-    head, tail = (phrase[k] for k in (keys // max(len(order), 1), keys % max(len(order), 1)))
-    return pa.Table.from_batches([_row(_PAIRS, chunk.column("chunk")[0].as_py(), at[near], codes, *map(pa.array, (head, tail, n)))])
-
-
-def _counted(relation: DataFrame, keys: list[str], min_count: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """Frequent phrases of a relation (phrase, keys, f), and (asking, code, phrase) for every chunk that holds them.
-
-    Each chunk's different keys travel once: they are counted, filtered and
-    numbered where they meet.
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each index stands in ``order``."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _sent(chunk: int, at: np.ndarray, codes: np.ndarray, hashes: np.ndarray, n: np.ndarray, slices: int, key, rows: list[dict]) -> pa.Table:
+    """``rows``, the codes at all positions of a chunk, 0 for none, and what each slice must know of its phrases.
+
+    Codes number the phrases from 1 in the order in which they are sent.
     """
-    own = relation.select(F.col("chunk").alias("asking"), F.posexplode(F.arrays_zip(*keys, "n")).alias("code", "key")).select("asking", "code", "key.*")
-    same = Window.partitionBy(*keys)
-    often = own.withColumn("f", F.sum("n").over(same)).where(F.col("f") >= min_count).drop("n")
-    marks = stored(often.withColumn("row", F.monotonically_increasing_id()).withColumn("phrase", F.min("row").over(same)), name)
-    return marks.where("row = phrase").select("phrase", *keys, "f"), marks.select("asking", "code", "phrase")
+    where = (hashes % np.uint64(slices)).astype(np.int64)
+    order = np.argsort(where, kind="stable")
+    placed = np.zeros(at[-1] + 1 if len(at) else 0, np.int64)
+    placed[at] = _places(order)[codes] + 1
+    rows += [{"chunk": chunk, "part": i // PART, "codes": packed(placed[i : i + PART])} for i in range(0, len(placed), PART)]
+    bounds = np.searchsorted(where[order], np.arange(slices + 1))
+    for k in np.flatnonzero(np.diff(bounds)):
+        own = order[bounds[k] : bounds[k + 1]]
+        left, right = key(own)
+        rows.append({"chunk": chunk, "slice": int(k), "left": left, "right": right, "n": packed(n[own])})
+    return pa.Table.from_pylist(rows, schema=_SENT)
+
+
+def _joined(values: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int32), *(unpacked(v.as_py()) for v in values)])
+
+
+def _longer(chunk: pa.Table, known: pa.Table, slices: int) -> pa.Table:
+    """Occurrences of phrases one word longer: two frequent ones at neighbouring positions."""
+    if not len(chunk):
+        return _SENT.empty_table()
+    numbers = np.append(0, _joined(known.sort_by("slice").column("numbers"))).astype(np.int64)
+    phrases = numbers[_joined(chunk.sort_by("part").column("codes"))]
+    at = np.flatnonzero((phrases[:-1] > 0) & (phrases[1:] > 0))
+    keys, codes, n = np.unique(phrases[at] << 32 | phrases[at + 1], return_inverse=True, return_counts=True)
+
+    def pairs(own: np.ndarray) -> tuple[bytes, bytes]:
+        return packed(np.diff(keys[own] >> 32, prepend=0)), packed(keys[own] & 0xFFFFFFFF)
+
+    return _sent(chunk.column("chunk")[0].as_py(), at, codes, mix(keys.astype(np.uint64)), n, slices, pairs, [])
+
+
+def _frequent(sent: pa.Table, slices: int, min_count: int, words: bool) -> pa.Table:
+    """The frequent phrases of a slice, numbered, and the answers to all chunks that sent some."""
+    n = [unpacked(v.as_py()) for v in sent.column("n")]
+    left, right = ([v.as_py() for v in sent.column(c)] for c in ("left", "right"))
+    if words:
+        sizes = [unpacked(v) for v in left]
+        data = b"".join(pa.decompress(v, int(size.sum()), "zstd", asbytes=True) for v, size in zip(right, sizes))
+        offsets = np.append(0, np.cumsum(np.concatenate(sizes), dtype=np.int64))
+        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        different, codes = texts.dictionary, texts.indices.to_numpy()
+    else:
+        heads = np.concatenate([np.cumsum(unpacked(v), dtype=np.int64) for v in left])
+        different, codes = np.unique(heads << 32 | np.concatenate([unpacked(v) for v in right]), return_inverse=True)
+    f = np.bincount(codes, np.concatenate(n), len(different)).astype(np.int64)
+    often = np.flatnonzero(f >= min_count)
+    # The most frequent phrases get the smallest numbers, which compress best.
+    often = often[np.argsort(-f[often], kind="stable")]
+    own = np.arange(len(often)) * slices + sent.column("slice")[0].as_py() + 1
+    numbers = np.zeros(len(different), np.int64)
+    numbers[often] = own
+    found = {"phrase": own, "f": f[often]}
+    found |= {"word": different.take(pa.array(often)).cast(pa.string())} if words else {"head": different[often] >> 32, "tail": different[often] & 0xFFFFFFFF}
+    answers = np.split(numbers[codes], np.cumsum([len(x) for x in n])[:-1])
+    back = {"chunk": sent.column("chunk"), "slice": sent.column("slice"), "numbers": pa.array([packed(x) for x in answers], pa.binary())}
+    return pa.concat_tables([_table(found), _table(back)])
+
+
+def _table(columns: dict) -> pa.Table:
+    """Columns of _KNOWN; those not given are null."""
+    rows = len(next(iter(columns.values())))
+    return pa.table([columns[f.name] if f.name in columns else pa.nulls(rows, f.type) for f in _KNOWN], schema=_KNOWN)
+
+
+def _counted(relation: DataFrame, slices: int, min_count: int, name: str, words: bool = False) -> DataFrame:
+    """Frequent phrases of a relation, and the answers to its chunks."""
+    sent = relation.where("slice IS NOT NULL").select("chunk", "slice", "left", "right", "n")
+    return stored(sent.groupBy("slice").applyInArrow(lambda rows: _frequent(rows, slices, min_count, words), _KNOWN_TYPES), name)
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 4, min_count: int = 30, lang: str = "lang", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -106,22 +174,28 @@ def frequent_phrases(docs: DataFrame, max_words: int = 4, min_count: int = 30, l
     is frequent. Null texts are empty; null languages are ``und``.
     """
 
+    texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
+    slices = max(LEAST_SLICES, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES)
+
     def run(batches):
         chunks = new_chunks()
         for whole in batches:
             for batch in pieces(whole, "text", CHUNK_BYTES, whole.num_rows):
-                yield _occurrences(batch, next(chunks))
+                yield from _occurrences(batch, next(chunks), slices).to_batches()
 
-    texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    relation = stored(texts.mapInArrow(run, _WORD_TYPES), "words")
-    totals = relation.select(F.inline(F.arrays_zip("lang", "n"))).groupBy("lang").agg(F.sum("n").alias("n"))
-    words, marks = _counted(relation, ["lang", "word"], min_count, "frequent-words")
+    relation = stored(texts.mapInArrow(run, _SENT_TYPES), "words")
+    totals = relation.where("lang IS NOT NULL").groupBy("lang").agg(F.sum("total").alias("n"))
+    counted = _counted(relation, slices, min_count, "frequent-words", words=True)
+    word = F.substring_index("word", " ", 1)
+    words = counted.where("phrase IS NOT NULL").select("phrase", F.expr("substring(word, instr(word, ' ') + 1)").alias("lang"), word.alias("words"), "f")
     # Per phrase: f of its first k words and of its last k words, for every k up to its length.
-    known = [words.select("phrase", "lang", F.col("word").alias("words"), "f", F.array("f").alias("firsts"), F.array("f").alias("lasts"))]
+    known = [words.select("*", F.array("f").alias("firsts"), F.array("f").alias("lasts"))]
     for length in range(2, max_words + 1):
-        near = relation.select("chunk", "at", "codes").groupBy("chunk").cogroup(marks.groupBy("asking"))
-        relation = stored(near.applyInArrow(_longer, _PAIR_TYPES), f"phrases-of-{length}")
-        pairs, marks = _counted(relation, ["head", "tail"], min_count, f"frequent-{length}")
+        placed = relation.where("part IS NOT NULL").select("chunk", "part", "codes").groupBy("chunk")
+        answers = counted.where("chunk IS NOT NULL").select("chunk", "slice", "numbers").groupBy("chunk")
+        relation = stored(placed.cogroup(answers).applyInArrow(lambda own, back: _longer(own, back, slices), _SENT_TYPES), f"phrases-of-{length}")
+        counted = _counted(relation, slices, min_count, f"frequent-{length}")
+        pairs = counted.where("phrase IS NOT NULL").select("phrase", "head", "tail", "f")
         parts = known[-1]
         head = parts.select(F.col("phrase").alias("head"), "lang", F.col("words").alias("start"), "firsts")
         tail = parts.select(F.col("phrase").alias("tail"), F.substring_index("words", " ", -1).alias("end"), "lasts")

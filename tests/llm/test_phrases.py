@@ -74,6 +74,22 @@ def test_chunks_do_not_change_phrases(spark, rows, monkeypatch):
     assert set(map(tuple, phrases.collocations(docs).collect())) == whole
 
 
+def test_stored_rows_stay_small(spark, monkeypatch):
+    """A text of 60,000 different words is kept in many small rows, not in one."""
+    sizes, stored = [], phrases.stored
+
+    def measured(frame, name):
+        kept = stored(frame, name)
+        sizes.append(kept.select(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] or 0)
+        return kept
+
+    monkeypatch.setattr(phrases, "stored", measured)
+    text = " ".join(f"word{i}" for i in range(60000))
+    docs = spark.createDataFrame([(1, text, "en", "clash", 1)], SCHEMA)
+    assert phrases.collocations(docs, min_count=2).count() == 0
+    assert len(sizes) > 1 and max(sizes) < 250_000
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
