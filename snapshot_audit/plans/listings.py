@@ -67,7 +67,7 @@ def typed_rows_sql(spec: KindSpec) -> str:
     return f"transform({good}, rec -> named_struct({columns}))"
 
 
-def effective_pages(pages: DataFrame, with_doc: bool = True, typed: KindSpec | None = None) -> DataFrame:
+def effective_pages(pages: DataFrame, with_doc: bool = True, typed: KindSpec | None = None, kept: Column | None = None) -> DataFrame:
     """One row per page with its effective fetch and fetch statistics.
 
     Columns: the page key, ``page_id`` / ``fetched_at`` / ``doc`` (the parsed
@@ -76,12 +76,14 @@ def effective_pages(pages: DataFrame, with_doc: bool = True, typed: KindSpec | N
     ``first_fetched_at`` over all fetches of the page. Without ``with_doc`` the
     bodies are judged where they are read, ``doc`` is NULL, and only narrow rows
     are shuffled. With ``typed``, the kind of all ``pages``, ``doc`` holds the typed
-    rows of the good records in place of the body; ``kind_rows`` unnests them.
+    rows of the good records in place of the body; ``kind_rows`` unnests them. With
+    ``kept``, ``doc`` holds that value, derived from the body and the page key.
     """
     fetches = spread_small_input(pages).select(*PAGE_KEY, "page_id", "fetched_at", "status", parsed_body().alias("doc"))
     ok = F.col("doc").isNotNull()
     if typed or not with_doc:
         kept = F.expr(typed_rows_sql(typed)) if typed else F.lit(None)
+    if kept is not None:
         fetches = fetches.select(*PAGE_KEY, "page_id", "fetched_at", "status", ok.alias("ok"), kept.alias("doc"))
         ok = F.col("ok")
     agg = fetches.groupBy(*PAGE_KEY).agg(

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_audit.functions.json import json_type
 from snapshot_audit.plans.kinds import KINDS
-from snapshot_audit.plans.listings import PAGE_KEY, effective_pages, listing_records, page_records, quarantine, select_pages
+from snapshot_audit.plans.listings import (
+    PAGE_KEY,
+    effective_pages,
+    envelope_records,
+    listing_records,
+    page_records,
+    parsed_body,
+    quarantine,
+    select_pages,
+)
 from snapshot_audit.sources import read_listing_pages
 
 GROUP = ["workspace", "captured_at", "kind"]
@@ -61,21 +70,38 @@ def run_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_records(read_listing_pages(spark, data_dir))
 
 
+def record_digest(record: Column) -> Column:
+    """SHA-256 of a record and its page's capture, kind and listed path; equal JSON has equal canonical text."""
+    place = F.to_json(F.struct(*GROUP, "listed_path"))
+    return F.unhex(F.sha2(F.concat(place, F.to_json(record)), 256))
+
+
 def duplicate_records(pages: DataFrame) -> DataFrame:
     """Records occurring more than once within a capture, kind (and listed path).
 
     Records are compared as parsed JSON through the VARIANT's canonical text
-    (object keys in sorted order, no spacing). Copies of one record collapse
-    in the partial aggregate before the shuffle, so a record repeated across
-    a third of all pages costs one row per task.
+    (object keys in sorted order, no spacing). Only digests are shuffled and
+    counted, so that a task holds no bodies; the texts of repeated records are
+    then read from one page each. Copies of one record collapse in the partial
+    aggregate before the shuffle, so a record repeated across a third of all
+    pages costs one row per task.
     """
-    recs = listing_records(pages, list(KINDS))
-    keyed = recs.select(*GROUP, "listed_path", "page_no", F.to_json("rec").alias("record"))
-    per_page = keyed.groupBy(*GROUP, "listed_path", "record", "page_no").agg(F.count(F.lit(1)).alias("n"))
-    agg = per_page.groupBy(*GROUP, "listed_path", "record").agg(
-        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("pages")
+    digests = F.transform(envelope_records(F.col("doc"), F.col("kind")), record_digest)
+    eff = effective_pages(select_pages(pages, list(KINDS)), kept=digests).where(~F.col("failed"))
+    per_page = eff.select("page_id", "page_no", F.explode("doc").alias("digest")).groupBy("digest", "page_no").agg(
+        F.count(F.lit(1)).alias("n"), F.min("page_id").alias("page_id")
+    )
+    repeated = per_page.groupBy("digest").agg(
+        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("pages"), F.min("page_id").alias("page_id")
+    ).where(F.col("copies") > 1)
+    # Bodies pass by the table of repeated records; they are neither sorted nor kept.
+    holders = pages.join(repeated.select("page_id").distinct().hint("shuffle_hash"), "page_id", "left_semi")
+    records = holders.select(*GROUP, "listed_path", parsed_body().alias("doc")).select(
+        *GROUP, "listed_path", F.explode(envelope_records(F.col("doc"), F.col("kind"))).alias("rec")
     )
-    return agg.where(F.col("copies") > 1)
+    texts = records.select(*GROUP, "listed_path", F.to_json("rec").alias("record"), record_digest(F.col("rec")).alias("digest"))
+    found = repeated.drop("page_id").hint("shuffle_hash").join(texts, "digest").dropDuplicates(["digest"])
+    return found.select(*GROUP, "listed_path", "record", "copies", "pages")
 
 
 def run_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,3 +203,32 @@ def test_page_split_does_not_matter(spark):
     one = [page(1, SRC, "jobs", [job("a"), job("b")]), page(2, TGT, "jobs", [])]
     two = [page(1, SRC, "jobs", [job("a")], no=0), page(3, SRC, "jobs", [job("b")], no=1), page(2, TGT, "jobs", [])]
     assert sorted(diff(spark, one, "jobs")) == sorted(diff(spark, two, "jobs"))
+
+
+def test_repeated_records_are_counted_without_their_texts(spark, capsys):
+    """Overlapping pages with made-up users; the first fetch of page 1 is replaced by a later one."""
+    import json
+    from datetime import datetime
+
+    from snapshot_audit.plans.kinds import KINDS
+    from snapshot_audit.plans.quality import duplicate_records
+    from snapshot_audit.sources.tables import LISTING_PAGES_SCHEMA
+
+    def page(page_id, capture, number, minute, *records, status=200):
+        body = '{"%s": [%s]}' % (KINDS["users"].envelope, ", ".join(records))
+        return page_id, "w", datetime(2026, 1, capture), "users", None, number, datetime(2026, 2, 1, 0, minute), status, body
+
+    ann, turned, bob = '{"id": "1", "userName": "ann"}', '{"userName":"ann","id":"1"}', '{"id": "2", "userName": "bob"}'
+    rows = [
+        page(1, 1, 1, 0, bob, bob, bob),
+        page(2, 1, 1, 5, ann, bob, ann),
+        page(3, 1, 2, 1, turned),
+        page(4, 1, 3, 1, bob, status=500),
+        page(5, 2, 1, 1, ann, bob),
+    ]
+    found = duplicate_records(spark.createDataFrame(rows, LISTING_PAGES_SCHEMA))
+    [row] = found.collect()
+    assert (row.captured_at.day, json.loads(row.record), row.copies, row.pages) == (1, json.loads(ann), 3, 2)
+    found.explain()
+    grouped = [line.split("functions=")[0] for line in capsys.readouterr().out.splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("record#" in keys for keys in grouped)
