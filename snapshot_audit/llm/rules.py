@@ -11,6 +11,8 @@ themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ from snapshot_audit.llm.storage import stored
 GRAMS_PER_BUCKET = 20
 #: Added to each bucket's count, as a share of the mean count per bucket.
 SMOOTHING = 0.1
-#: Buckets whose ratios every task gets at most: those with at least this share of all uses.
-LOCAL_BUCKETS = 1 << 21
-#: Slots that the ids of trusted documents are hashed to, to leave most other texts where they are.
-SLOTS = 1 << 20
+#: Buckets whose ratios every task gets at once, two bytes for each; with more, texts are read again for the next ones.
+LOCAL_BUCKETS = 1 << 26
+#: Buckets whose ratios make up one array.
+PART = 1 << 16
+#: Bits that the ids of trusted documents are hashed to, to leave most other texts where they are.
+SLOTS = 1 << 26
 #: Texts below this mean log-likelihood ratio read unlike trusted text.
 LEAST_SCORE = -0.1
 WINDOW = 5
@@ -33,7 +37,7 @@ SPACE = "\t\n\x0b\x0c\r "
 def with_words(docs: DataFrame, text: str) -> DataFrame:
     """Add _words, the words set apart by ASCII white space; null and blank texts have none."""
     trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE))
-    words = F.filter(F.split(trimmed, "[ \\t-\\r]+", -1), lambda w: w != "")
+    words = F.when(trimmed != "", F.split(trimmed, "[ \\t-\\r]+", -1)).otherwise(F.array().cast("array<string>"))
     return docs.withColumn("_words", words)
 
 
@@ -78,21 +82,28 @@ def gram_buckets(docs: DataFrame, buckets: int, *keep: str) -> DataFrame:
     return hashed.select(*keep, F.expr(f"pmod(gram, {buckets}L)").alias("bucket"))
 
 
+def trusted_texts(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (id, _text) whose id is in ``trusted`` (id)."""
+    marks = trusted.where("id IS NOT NULL").distinct()
+    slot = F.expr(f"pmod(xxhash64(id), {SLOTS})").alias("slot")
+    # The trusted ids grow with the corpus, so only bits for them are broadcast; they spare most other texts the shuffle.
+    bits = marks.select(slot).groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")).alias("bits"))
+    marked = F.expr("slot div 64 = word AND getbit(bits, CAST(slot % 64 AS INT)) = 1")
+    near = texts.select("*", slot).join(F.broadcast(bits), marked, "left_semi")
+    return near.select("id", "_text").join(marks.hint("merge"), "id", "left_semi")
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(bucket, raw, ratio): uses and log-likelihood ratio, trusted over raw, in thousandths, of every bucket in use.
+    """(bucket, raw, ratio): uses and log-likelihood ratio, trusted over raw, in thousandths, of every bucket.
 
     ``trusted`` holds the ids of trusted documents. Without trusted text all
     ratios are 0. The table grows with the corpus and is stored, never collected.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("_text"))
-    slot = F.expr(f"pmod(xxhash64(id), {SLOTS})").alias("slot")
-    marks = trusted.select(F.col(id).alias("id")).where("id IS NOT NULL").distinct()
-    # The trusted ids grow with the corpus, so only their slots are broadcast; they spare most other texts the shuffle.
-    near = texts.select("*", slot).join(F.broadcast(marks.select(slot).distinct()), "slot", "left_semi")
-    good = near.join(marks.hint("merge"), "id", "left_semi")
-    uses = gram_buckets(texts, buckets).select("bucket", F.lit(1).alias("raw"), F.lit(0).alias("good")).union(
-        gram_buckets(good, buckets).select("bucket", F.lit(0), F.lit(1))
-    )
+    good = trusted_texts(texts, trusted.select(F.col(id).alias("id")))
+    # A row without uses for every bucket, so that each has its place in the arrays of ratios.
+    every = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket"), F.lit(0).alias("raw"), F.lit(0).alias("good"))
+    uses = every.union(gram_buckets(texts, buckets).select("bucket", F.lit(1), F.lit(0))).union(gram_buckets(good, buckets).select("bucket", F.lit(0), F.lit(1)))
     counts = stored(uses.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")), "buckets")
     total = counts.agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).first()
     if not total["good"]:
@@ -104,19 +115,25 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, id: str = "doc
 def mean_ratios(docs: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
     """(_id, _key, score) per different row of ``docs`` (_id, _key, _text) that has words.
 
-    The ratios of the most used buckets go to every task and are added up where
-    the text lies; only uses of the others are shuffled to meet theirs. Equal
-    rows add the same uses and sums, which leaves their mean as it is.
+    The ratios, of every bucket, go to the texts in arrays and are added up
+    there; no use of a bucket is shuffled. Equal rows add the same uses and sums,
+    which leaves their mean as it is.
     """
-    total = ratios.agg(F.sum("raw")).first()[0] or 0
-    # Buckets with 1 / LOCAL_BUCKETS of all uses each: there can't be more than LOCAL_BUCKETS.
-    often = F.col("raw") * LOCAL_BUCKETS >= total
-    local = F.broadcast(ratios.where(often).select("bucket", "ratio"))
-    used = gram_buckets(docs, buckets, "_id", "_key")
-    rare = used.join(local, "bucket", "left_anti").join(ratios.where(~often).select("bucket", "ratio").hint("merge"), "bucket")
-    sums = [part.groupBy("_id", "_key").agg(F.sum("ratio").alias("sum"), F.count("*").alias("n")) for part in (used.join(local, "bucket"), rare)]
-    both = sums[0].union(sums[1]).groupBy("_id", "_key").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"))
-    return both.select("_id", "_key", (F.col("sum") / (1000.0 * F.col("n"))).alias("score"))
+    width = min(PART, LOCAL_BUCKETS)
+    part = F.expr(f"bucket div {width}L").alias("part")
+    # A ratio is at most the logarithm of ten times the number of buckets, so thousandths fit 16 bits.
+    own = F.sort_array(F.collect_list(F.struct("bucket", "ratio")))["ratio"].cast("array<smallint>")
+    arrays = stored(ratios.groupBy(part).agg(own.alias("ratios")), "ratios")
+    used = gram_buckets(docs, buckets, "_id", "_key").select("_id", "_key", part, F.expr(f"CAST(bucket % {width}L AS INT)").alias("at"))
+    step = LOCAL_BUCKETS // width
+    sums = []
+    for first in range(0, -(-buckets // width), step):
+        local = F.col("part").between(first, first + step - 1)
+        found = used.where(local).join(F.broadcast(arrays.where(local)), "part").select("_id", "_key", F.expr("ratios[at]").alias("ratio"))
+        sums.append(found.groupBy("_id", "_key").agg(F.sum("ratio").alias("sum"), F.count("*").alias("n")))
+    if len(sums) > 1:
+        sums = [reduce(DataFrame.union, sums).groupBy("_id", "_key").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"))]
+    return sums[0].select("_id", "_key", (F.col("sum") / (1000.0 * F.col("n"))).alias("score"))
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE, id: str = "doc_id", text: str = "text") -> DataFrame:

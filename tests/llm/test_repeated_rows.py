@@ -83,3 +83,16 @@ def test_likelihood_scores_match_plain_counts(spark, monkeypatch, local):
     assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(expected, abs=1e-9)
     assert all(r["kept"] == (not r["base_failed"] and r["score"] >= rules.LEAST_SCORE) for r in found)
     assert rules.quality_rules(docs.where(F.lit(False)), docs).count() == 0
+
+
+def test_uses_of_words_are_scored_where_the_text_lies(spark, monkeypatch):
+    monkeypatch.setattr(rules, "LOCAL_BUCKETS", 20)
+    rows = [(i, " ".join(f"w{(i * k * k) % (7 + i % 40)}" for k in range(i % 50))) for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    buckets = rules.bucket_count(docs)
+    counts = rules.log_ratios(docs, docs.where("doc_id % 3 = 0"), buckets)
+    assert counts.count() == buckets > 40
+    assert counts.agg(F.sum("raw")).first()[0] == sum(max(0, 2 * len(text.split()) - 1) for _, text in rows)
+    keyed = docs.selectExpr("doc_id AS _id", "xxhash64(text) AS _key", "text AS _text")
+    plan = rules.mean_ratios(keyed, counts, buckets)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
