@@ -26,8 +26,8 @@ SMOOTHING = 0.1
 LOCAL_BUCKETS = 1 << 26
 #: Buckets whose ratios make up one array.
 PART = 1 << 16
-#: Bits that the ids of trusted documents are hashed to, to leave most other texts where they are.
-SLOTS = 1 << 26
+#: Different words and word pairs per task that counts them: the more text a task combines, the fewer counts are shuffled.
+GRAMS_PER_TASK = 1 << 23
 #: Texts below this mean log-likelihood ratio read unlike trusted text.
 LEAST_SCORE = -0.1
 WINDOW = 5
@@ -46,51 +46,62 @@ def with_hashes(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_hashes", F.expr("transform(_words, w -> xxhash64(w))"))
 
 
+def with_windows(docs: DataFrame) -> DataFrame:
+    """Add _windows, a hash per window of five neighbouring words of _hashes."""
+    own = ", ".join(f"_hashes[i + {k}]" for k in range(WINDOW))
+    return docs.withColumn("_windows", F.expr(f"transform(slice(_hashes, 1, greatest(size(_hashes) - {WINDOW - 1}, 0)), (h, i) -> xxhash64({own}))"))
+
+
 def repeated_words() -> Column:
-    """Words of _hashes inside a window of five words that occurs twice or more.
+    """Words inside a window of _windows that occurs twice or more.
 
-    Windows are sorted by hash, so that equal ones meet; the words they cover
+    Most texts repeat no window, which a set of them tells. In the others,
+    windows are sorted by hash, so that equal ones meet; the words they cover
     are counted from the sorted positions of the repeated ones.
     """
     return F.expr(f"""
-        CASE WHEN size(_hashes) <= {WINDOW} THEN 0L ELSE
-        transform(array(sort_array(transform(
-            sequence(0, size(_hashes) - {WINDOW}),
-            i -> named_struct('h', xxhash64(_hashes[i], _hashes[i + 1], _hashes[i + 2], _hashes[i + 3], _hashes[i + 4]), 'i', i)
-        ))), s -> transform(array(sort_array(transform(
+        CASE WHEN size(array_distinct(_windows)) = size(_windows) THEN 0L ELSE
+        transform(array(sort_array(transform(_windows, (h, i) -> named_struct('h', h, 'i', i)))), s -> transform(array(sort_array(transform(
             filter(s, (x, k) -> x.h = get(s, k - 1).h OR x.h = get(s, k + 1).h), x -> x.i
         ))), p -> aggregate(
             sequence(0, size(p)), 0L, (sum, k) -> sum + CASE WHEN k >= size(p) THEN 0 ELSE least({WINDOW}, coalesce(get(p, k + 1) - p[k], {WINDOW})) END
         ))[0])[0] END""")
 
 
-def grams() -> Column:
-    """Hashes of the words and word pairs of _hashes."""
-    return F.expr("concat(_hashes, transform(slice(_hashes, 2, greatest(size(_hashes) - 1, 0)), (h, i) -> xxhash64(_hashes[i], h)))")
+def grams(docs: DataFrame, *keep: str) -> DataFrame:
+    """One row per word and per pair of neighbouring words in the column _text: its hash gram, with the columns ``keep``.
+
+    Each word becomes a row with the word after it, so that plain columns are hashed and no arrays.
+    """
+    pairs = F.expr("arrays_zip(_words, slice(_words, 2, size(_words)))")
+    words = with_words(docs, "_text").select(*keep, F.inline(pairs).alias("_word", "_next"))
+    pair = F.expr("IF(_next IS NULL, NULL, xxhash64(xxhash64(_word), xxhash64(_next)))")
+    return words.select(*keep, F.stack(F.lit(2), F.xxhash64("_word"), pair).alias("gram")).where("gram IS NOT NULL")
 
 
 def bucket_count(docs: DataFrame, text: str = "text") -> int:
     """Number of buckets for a corpus, from an estimate of its different words and word pairs."""
-    hashed = with_hashes(with_words(docs.select(F.col(text).alias("_text")), "_text"))
-    different = hashed.select(F.explode(grams()).alias("gram")).agg(F.approx_count_distinct("gram", 0.02)).first()[0]
+    different = grams(docs.select(F.col(text).alias("_text"))).agg(F.approx_count_distinct("gram", 0.02)).first()[0]
     return max(1, different // GRAMS_PER_BUCKET)
 
 
 def gram_buckets(docs: DataFrame, buckets: int, *keep: str) -> DataFrame:
     """One row per use of a bucket in the column _text, with the columns ``keep``."""
-    hashed = with_hashes(with_words(docs, "_text")).select(*keep, F.explode(grams()).alias("gram"))
-    return hashed.select(*keep, F.expr(f"pmod(gram, {buckets}L)").alias("bucket"))
+    return grams(docs, *keep).select(*keep, F.expr(f"pmod(gram, {buckets}L)").alias("bucket"))
+
 
+def with_trust(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add good to ``texts`` (id, _text): 1 if the id is in ``trusted`` (id), else 0.
 
-def trusted_texts(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The rows of ``texts`` (id, _text) whose id is in ``trusted`` (id)."""
-    marks = trusted.where("id IS NOT NULL").distinct()
-    slot = F.expr(f"pmod(xxhash64(id), {SLOTS})").alias("slot")
-    # The trusted ids grow with the corpus, so only bits for them are broadcast; they spare most other texts the shuffle.
-    bits = marks.select(slot).groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")).alias("bits"))
-    marked = F.expr("slot div 64 = word AND getbit(bits, CAST(slot % 64 AS INT)) = 1")
-    near = texts.select("*", slot).join(F.broadcast(bits), marked, "left_semi")
-    return near.select("id", "_text").join(marks.hint("merge"), "id", "left_semi")
+    Texts stay where they are. Whole numbers travel to them as bits, 64
+    neighbouring ids to a row; ids of other types travel as they are.
+    """
+    whole = all(df.schema["id"].dataType.typeName() in ("byte", "short", "integer", "long") for df in (texts, trusted))
+    word, at = (F.expr("shiftright(CAST(id AS BIGINT), 6)"), F.expr("CAST(id & 63 AS INT)")) if whole else (F.col("id"), F.lit(0))
+    marks = trusted.where("id IS NOT NULL").select(word.alias("_word"), at.alias("_at"))
+    bits = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _at))").alias("_bits"))
+    marked = texts.select("*", word.alias("_word"), at.alias("_at")).join(F.broadcast(bits), "_word", "left")
+    return marked.select("id", "_text", F.expr("coalesce(CAST(getbit(_bits, _at) AS INT), 0)").alias("good"))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,10 +111,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, id: str = "doc
     ratios are 0. The table grows with the corpus and is stored, never collected.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("_text"))
-    good = trusted_texts(texts, trusted.select(F.col(id).alias("id")))
+    # Every task sends a count for each bucket that its text uses, so few tasks with much text each send least.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, buckets * GRAMS_PER_BUCKET // GRAMS_PER_TASK)
+    marked = with_trust(texts, trusted.select(F.col(id).alias("id"))).coalesce(tasks)
     # A row without uses for every bucket, so that each has its place in the arrays of ratios.
     every = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket"), F.lit(0).alias("raw"), F.lit(0).alias("good"))
-    uses = every.union(gram_buckets(texts, buckets).select("bucket", F.lit(1), F.lit(0))).union(gram_buckets(good, buckets).select("bucket", F.lit(0), F.lit(1)))
+    uses = every.union(gram_buckets(marked, buckets, "good").select("bucket", F.lit(1), "good"))
     counts = stored(uses.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")), "buckets")
     total = counts.agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).first()
     if not total["good"]:
@@ -147,7 +160,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     # Id and text together tell rows apart; ids alone may be null or repeated.
     keyed = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_key"), F.col(text).alias("_text"))
     scores = mean_ratios(keyed, log_ratios(docs, trusted, buckets, id, text), buckets)
-    texts = with_hashes(with_words(keyed, "_text"))
+    texts = with_windows(with_hashes(with_words(keyed, "_text")))
     lines = F.filter(F.split("_text", "\n", -1), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     measured = texts.select(
         F.col("_id").alias(id),

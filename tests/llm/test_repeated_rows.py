@@ -96,3 +96,25 @@ def test_uses_of_words_are_scored_where_the_text_lies(spark, monkeypatch):
     keyed = docs.selectExpr("doc_id AS _id", "xxhash64(text) AS _key", "text AS _text")
     plan = rules.mean_ratios(keyed, counts, buckets)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int", "string"])
+def test_trusted_texts_are_marked_where_they_lie(spark, kind):
+    ids = [None, -65, -64, -1, 0, 1, 63, 64, 64, 1 << 30]
+    texts = spark.createDataFrame([(i, f"t{i}") for i in ids], DOCS).selectExpr(f"CAST(doc_id AS {kind}) AS id", "text AS _text")
+    trusted = spark.createDataFrame([(i,) for i in (None, -65, -1, 63, 64, 64, 5)], "id bigint").select(F.col("id").cast(kind))
+    marked = rules.with_trust(texts, trusted)
+    assert Counter(r["_text"] for r in marked.where("good = 1").collect()) == Counter(["t-65", "t-1", "t63", "t64", "t64"])
+    assert marked.count() == len(ids)
+    shuffles = [line for line in marked._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("_text" not in line for line in shuffles)
+
+
+def test_few_tasks_count_the_uses_of_buckets(spark, monkeypatch):
+    plans = []
+    stored = rules.stored
+    monkeypatch.setattr(rules, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
+    docs = spark.createDataFrame([(i, f"w{i} x y") for i in range(100)], DOCS).repartition(100)
+    counts = rules.log_ratios(docs, docs.where("doc_id < 50"), 40)
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert counts.agg(F.sum("raw")).first()[0] == 500
