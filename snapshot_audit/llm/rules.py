@@ -48,8 +48,8 @@ def with_hashes(docs: DataFrame) -> DataFrame:
 
 def with_windows(docs: DataFrame) -> DataFrame:
     """Add _windows, a hash per window of five neighbouring words of _hashes."""
-    own = ", ".join(f"_hashes[i + {k}]" for k in range(WINDOW))
-    return docs.withColumn("_windows", F.expr(f"transform(slice(_hashes, 1, greatest(size(_hashes) - {WINDOW - 1}, 0)), (h, i) -> xxhash64({own}))"))
+    shifted = ", ".join(f"slice(_hashes, {k + 1}, greatest(size(_hashes) - {WINDOW - 1}, 0))" for k in range(WINDOW))
+    return docs.withColumn("_windows", F.expr(f"transform(arrays_zip({shifted}), window -> xxhash64(window))"))
 
 
 def repeated_words() -> Column:
